@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwind.operators.stack import literal_rows
+from tillwind.operators.stack import literal_rows, stack
 from tillwind.session import shuffle_width
 
 MIN_HOT_ROWS_SETTING = "spark.tillwind.minHotKeyRows"

@@ -55,7 +55,8 @@ class MonthlyArticleSales:
     """A stored table of lines, quantity and revenue for each month and article, fed batch by batch."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, Partitioning("sale_month", "format_string('%04d-%02d', year, month)"))
+        by_month = Partitioning("sale_month", "format_string('%04d-%02d', year, month)", small=True)
+        self.table = Table(spark, path, by_month)
 
     def merge(self, sales: DataFrame, batch: str) -> None:
         """Add a named batch of new or late till lines; only its months are rewritten, and only once."""

@@ -112,6 +112,8 @@ def heavy_accounts(orders: DataFrame, one_in: int = 200) -> DataFrame:
         .withColumn("branch", F.spark_partition_id() % 256)
         .groupBy("branch")
         .agg(F.expr(f"approx_top_k_accumulate(fk_customer, {tracked}) AS sketch"), F.expr("count(*) AS lines"))
+        # Grouped by a constant, an empty table gives no row; combining no sketches at all would fail.
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(lines) AS total_lines"))
     )
     return (

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwind.plans.customers import attribution, cohorts, integrity, predictions, recommendations, segments, view
 from tillwind.plans.customers.refresh import ConversionWeeks
 from tillwind.plans.customers.star import Star
+from tillwind.plans.customers.stretches import CLOSING_WEEK
 from tillwind.sources.batches import split_batches
 from tillwind.sources.tables import read_table, read_tables
 from tillwind.workspace import new_folder
 
 
-def customer_360(spark: SparkSession, data_dir: str, closing_week: str | None = view.CLOSING_WEEK) -> DataFrame:
+def customer_360(spark: SparkSession, data_dir: str, closing_week: str | None = CLOSING_WEEK) -> DataFrame:
     """Publish `customer360.customer360`: each conversion week by week, with first order, spend and revenue so far."""
     return view.publish_customer_360(Star.read(spark, data_dir), new_folder(spark, "customer-360"), closing_week)
 

@@ -9,7 +9,8 @@ from tillwind.functions.amounts import money_total
 from tillwind.operators.skew import HotKeys, find_hot_keys, salted_join
 from tillwind.operators.stack import stack
 from tillwind.plans.customers.star import Star, with_week
-from tillwind.plans.customers.view import CLOSING_WEEK, open_weeks, with_next_conversion
+from tillwind.plans.customers.stretches import CLOSING_WEEK, stretches_of, unfold, with_span, within_spans
+from tillwind.plans.customers.view import with_next_conversion
 from tillwind.sinks.table import Table, by_bucket
 from tillwind.workspace import checkpoint, run_together
 
@@ -33,8 +34,8 @@ class ConversionWeeks:
         if self.table.holds(batch):
             return
         payments = (
-            with_week(orders, self.star.dates, "fk_order_date", "order_week").where("order_week IS NOT NULL")
-            .groupBy("fk_customer", "order_week").agg(money_total("price_paid").alias("paid"))
+            self.star.in_weeks(orders, "fk_order_date")
+            .groupBy("fk_customer", "week").agg(money_total("price_paid").alias("paid"))
         )
         conversions = conversions.select("conversion_id", "fk_customer", "fk_conversion_date", "conversion_date")
         arrived = checkpoint(stack([conversions, payments]).where("fk_customer IS NOT NULL"))
@@ -45,10 +46,11 @@ class ConversionWeeks:
         )
 
         accounts = self.star.accounts.selectExpr("sk_customer AS fk_customer")
-        touched = arrived.select("fk_customer").distinct().join(accounts, "fk_customer")
-        known = self.received.read(buckets)
-        hot = find_hot_keys(known.where("conversion_id IS NOT NULL"), ["fk_customer"])
-        fresh = self._weeks(salted_join(known, touched, ["fk_customer"], "semi", hot), hot)
+        touched = accounts.join(arrived.select("fk_customer").distinct(), "fk_customer", "semi")
+        received = self.received.read(buckets)
+        conversions = received.where("conversion_id IS NOT NULL").select(*conversions.columns)
+        hot = find_hot_keys(conversions, ["fk_customer"])
+        fresh = self._weeks(touched, conversions, received.where("conversion_id IS NULL"), hot)
         kept = salted_join(self.table.rows_like(fresh, buckets), touched, ["fk_customer"], "anti", hot)
         self.table.replace_partitions(stack([fresh, kept]), buckets, batch)
 
@@ -56,17 +58,14 @@ class ConversionWeeks:
         """The table after the last finished batch."""
         return self.table.read().drop("bucket").withColumnRenamed("fk_customer", "sk_customer")
 
-    def _weeks(self, facts: DataFrame, hot: HotKeys) -> DataFrame:
-        conversions = with_next_conversion(facts.where("conversion_id IS NOT NULL").drop("paid"), self.star.dates, hot)
-        spans = with_week(conversions, self.star.dates, "fk_conversion_date", "conversion_week")
-        week = ["fk_customer", "order_week"]
-        paid = facts.where("conversion_id IS NULL").groupBy(*week).agg(F.expr("sum(paid) AS paid"))
-        so_far = Window.partitionBy("conversion_id").orderBy("week_counter")
-        return (
-            salted_join(open_weeks(spans, self.star, self.closing_week), paid, week, "left", hot)
-            .selectExpr(
-                "conversion_id", "order_week", "fk_customer",
-                "weeks_before + 1 AS week_counter", "coalesce(paid, 0) AS total_paid_in_week",
-            )
-            .withColumn("conversion_cumulative_revenue", F.sum("total_paid_in_week").over(so_far))
+    def _weeks(self, accounts: DataFrame, conversions: DataFrame, payments: DataFrame, hot: HotKeys) -> DataFrame:
+        star, paid = self.star, "total_paid_in_week"
+        conversions = with_week(conversions, star.dates, "fk_conversion_date", "conversion_week")
+        spans = with_span(with_next_conversion(conversions, star.dates, hot), star, self.closing_week)
+        stretches = stretches_of(payments, accounts, star, money_total("paid").alias(paid))
+        so_far = F.sum(paid).over(Window.partitionBy("fk_customer", "conversion_id").orderBy("week"))
+        covered = within_spans(spans, stretches, [paid], hot).withColumn("conversion_cumulative_revenue", so_far)
+        return unfold(covered, star, [paid]).selectExpr(
+            "conversion_id", "order_week", "fk_customer",
+            "week - first_week + 1 AS week_counter", paid, "conversion_cumulative_revenue",
         )

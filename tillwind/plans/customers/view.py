@@ -1,12 +1,11 @@
 """The customer-360 view and its parts.
 
 Written directly, the view joins conversions to themselves to find the next one, crosses all
-customers with all weeks, multiplies that by the first order's lines and sorts it for each person.
-Here each conversion generates just its own weeks, the running sums are taken before the lines
-multiply the rows, and no step needs all rows of one person or order in one task.
+customers with all weeks, and shuffles the result for each of its windows. Here each conversion
+generates just its own weeks, after the last shuffle, and no step needs all rows of a hot person
+or order in one task.
 """
 
-from bisect import bisect_left
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,17 +14,14 @@ from pyspark.sql import functions as F
 
 from tillwind.functions.amounts import MONEY
 from tillwind.operators.running import running_sum
-from tillwind.operators.series import fill_gaps, steps
 from tillwind.operators.skew import HotKeys, find_hot_keys, many_to_many_join, salted_join
-from tillwind.operators.stack import stack
 from tillwind.plans.customers.star import WEEKLY_TOTALS, Star, weekly_totals, with_product, with_week
+from tillwind.plans.customers.stretches import CLOSING_WEEK, stretches_of, unfold, with_span, within_spans
+from tillwind.session import shuffle_width
 from tillwind.sinks.table import Table
 from tillwind.sinks.views import publish_view
 from tillwind.workspace import checkpoint, run_together
 
-# The week after the last one reported: a customer's latest conversion stays open until just before it.
-CLOSING_WEEK = "2024-W01"
-
 PROFILE_COLUMNS = [
     "customer_id", "first_name", "last_name",
     "conversion_id", "conversion_number", "conversion_type", "conversion_date", "conversion_week",
@@ -34,9 +30,10 @@ PROFILE_COLUMNS = [
     "first_order_unit_price", "first_order_discount", "first_order_total_paid",
 ]
 
-_LINE_ORDER = [
-    "first_order_date", "first_order_week", "first_order_unit_price", "first_order_discount", "first_order_total_paid",
-]
+_SPEND = ["orders_placed", *WEEKLY_TOTALS]
+_LINE_DATES = ["first_order_date", "first_order_week"]
+_LINE_AMOUNTS = ["first_order_unit_price", "first_order_discount", "first_order_total_paid"]
+_LINE_ORDER = _LINE_DATES + _LINE_AMOUNTS
 
 
 def with_next_conversion(conversions: DataFrame, dates: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -60,82 +57,49 @@ def with_next_conversion(conversions: DataFrame, dates: DataFrame, hot: HotKeys
 def first_order_profile(star: Star) -> DataFrame:
     """Each conversion with its customer, its number among theirs and its weeks, once for each first-order line."""
     profiles = _Profiles.of(star)
-    return profiles.with_lines(profiles.conversions, profiles.lines).select(*PROFILE_COLUMNS)
+    return profiles.with_lines(profiles.lines).select(*PROFILE_COLUMNS)
 
 
 def week_history(star: Star) -> DataFrame:
     """Every account's totals in every week, with zeros where it ordered nothing."""
-    # Each account enters in week 1, so that its series starts there even if it never ordered.
-    enrolled = star.accounts.selectExpr("sk_customer AS fk_customer", "1 AS week", "true AS known")
-    lines = star.in_weeks(star.orders, "fk_order_date").withColumn("ordered", F.lit(True))
-    active = (
-        stack([enrolled, lines])
-        .groupBy("fk_customer", "week")
-        .agg(F.expr("any(known) AS known"), F.expr("any(ordered) AS ordered"), *weekly_totals())
-        .withColumn("known", F.first("known").over(Window.partitionBy("fk_customer").orderBy("week")))
-        .where("known")
-    )
-    return fill_gaps(active, ["fk_customer"], "week", last=len(star.weeks)).select(
-        F.expr("fk_customer AS sk_customer"),
-        star.weeks.label("week").alias("order_week"),
-        F.expr("IF(gap = 0 AND ordered, 1, 0) AS orders_placed"),
-        *[F.expr(f"IF(gap = 0, {name}, 0) AS {name}") for name in WEEKLY_TOTALS],
-    )
-
-
-def open_weeks(conversions: DataFrame, star: Star, closing_week: str | None) -> DataFrame:
-    """One row for each conversion and `order_week` from its `conversion_week` to before its `next_conversion_week`.
-
-    Without a next week it ends before `closing_week`, or with the calendar if that is None.
-    `weeks_before` counts the conversion's earlier weeks.
-    """
-    weeks = star.weeks
-    last = len(weeks) if closing_week is None else bisect_left(weeks.labels, closing_week)
-    return (
-        conversions
-        .withColumns({"_first": weeks.number("conversion_week"), "_next": weeks.number("next_conversion_week")})
-        .withColumn("_week", steps("_first", f"coalesce(_next - 1, {last})"))
-        .withColumns({"order_week": weeks.label("_week"), "weeks_before": F.expr("_week - _first")})
-        .drop("_first", "_next", "_week")
-    )
+    return unfold(_order_stretches(star), star, _SPEND).selectExpr("fk_customer AS sk_customer", "order_week", *_SPEND)
 
 
-def customer_360(star: Star, closing_week: str | None = CLOSING_WEEK) -> DataFrame:
+def customer_360(star: Star, closing_week: str | None = CLOSING_WEEK, whole_orders: bool = False) -> DataFrame:
     """Each conversion week by week until the next one, with first order, weekly spend and cumulative revenue.
 
     A first order of several lines repeats every week once for each line, and the cumulative
-    revenues count every such row. `attribution.attribute_orders` counts each payment once.
+    revenues count every such row. With `whole_orders`, the lines are summed into one first, dated
+    by the earliest, so that each week comes once.
     """
-    profiles = _Profiles.of(star)
-    spend = (
-        with_week(star.orders, star.dates, "fk_order_date", "order_week")
-        .groupBy("fk_customer", "order_week").agg(F.expr("1 AS orders_placed"), *weekly_totals())
+    profiles = _Profiles.of(star, whole_orders)
+    lines = running_sum(
+        profiles.lines, "line", "1", partition_by=["order_number"], order_by=_LINE_ORDER, hot=profiles.long_orders
     )
-    weeks = open_weeks(profiles.conversions.where("sk_customer IS NOT NULL"), star, closing_week)
-    weeks = salted_join(weeks, spend, ["fk_customer", "order_week"], "left", profiles.hot_accounts).withColumns(
-        {name: F.expr(f"coalesce({name}, 0)") for name in ["orders_placed", *WEEKLY_TOTALS]}
+    pairs = checkpoint(with_span(profiles.with_lines(lines).fillna({"line": 1}), star, closing_week))
+    hot_accounts, hot_people = run_together(
+        pairs.sparkSession, *[partial(find_hot_keys, pairs, [key]) for key in ("fk_customer", "customer_id")]
     )
 
-    # Both sums are taken up to the week's last line; each line then takes off the lines after it.
-    all_lines = f"CAST(total_paid_in_week * line_count AS {MONEY})"
-    weeks = running_sum(
-        weeks, "lifetime", all_lines,
-        partition_by=["customer_id"], order_by=["order_week", "conversion_id"], hot=profiles.hot_people,
+    # The stretches are dealt out as the windows need them, so that the many weekly rows aren't shuffled.
+    pair = ["customer_id", "conversion_id", "line"]
+    stretches = (
+        within_spans(pairs, _order_stretches(star), _SPEND, hot_accounts)
+        .repartition(shuffle_width(pairs.sparkSession), *(pair if hot_people else ["customer_id"]))
+        .withColumn("paid_so_far", F.sum("total_paid_in_week").over(Window.partitionBy(*pair).orderBy("week")))
     )
-    own_weeks = Window.partitionBy("customer_id", "conversion_id").orderBy("weeks_before")
-    weeks = weeks.withColumn("own", F.expr(f"sum({all_lines})").over(own_weeks))
-    lines = running_sum(
-        profiles.lines, "line", "1", partition_by=["order_number"], order_by=_LINE_ORDER, hot=profiles.long_orders
+    weeks = running_sum(
+        unfold(stretches, star, _SPEND), "lifetime_cumulative_revenue", "total_paid_in_week",
+        partition_by=["customer_id"], order_by=["week", "conversion_id", "line"], hot=hot_people,
     )
-    later_lines = "total_paid_in_week * (line_count - coalesce(line, 1))"
-    return profiles.with_lines(weeks, lines).selectExpr(
+    own_revenue = "paid_so_far * line_count - total_paid_in_week * (line_count - line)"
+    return weeks.selectExpr(
         *PROFILE_COLUMNS,
-        "weeks_before * line_count + 1 AS week_counter",
+        "(week - first_week) * line_count + 1 AS week_counter",
         "order_week",
-        "orders_placed",
-        *WEEKLY_TOTALS,
-        f"CAST(own - {later_lines} AS {MONEY}) AS conversion_cumulative_revenue",
-        f"CAST(lifetime - {later_lines} AS {MONEY}) AS lifetime_cumulative_revenue",
+        *_SPEND,
+        f"CAST({own_revenue} AS {MONEY}) AS conversion_cumulative_revenue",
+        "lifetime_cumulative_revenue",
     )
 
 
@@ -158,13 +122,11 @@ class _Profiles:
 
     conversions: DataFrame
     lines: DataFrame
-    hot_accounts: HotKeys
-    hot_people: HotKeys
     shared_orders: HotKeys
     long_orders: HotKeys
 
     @classmethod
-    def of(cls, star: Star) -> "_Profiles":
+    def of(cls, star: Star, whole_orders: bool = False) -> "_Profiles":
         orders = star.orders.where("order_number IS NOT NULL")
         hot_accounts, shared_orders, long_orders = run_together(
             orders.sparkSession,
@@ -177,6 +139,11 @@ class _Profiles:
             lambda: checkpoint(_described(star, hot_accounts)),
             lambda: checkpoint(_first_order_lines(star, orders, long_orders)),
         )
+        if whole_orders:
+            lines = lines.groupBy("order_number", "first_order_number").agg(
+                *[F.min(column).alias(column) for column in _LINE_DATES],
+                *[F.sum(column).alias(column) for column in _LINE_AMOUNTS],
+            )
         counts = lines.groupBy("order_number").agg(F.expr("count(*) AS line_count"))
         counted = salted_join(described, counts, ["order_number"], "left", shared_orders).fillna({"line_count": 1})
         # A conversion's rank among its person's rows is one more than the lines of the conversions before it.
@@ -184,10 +151,17 @@ class _Profiles:
         numbered = running_sum(
             counted, "reached", "line_count", partition_by=["customer_id"], order_by=["conversion_id"], hot=hot_people
         ).withColumn("conversion_number", F.expr("reached - line_count + 1"))
-        return cls(numbered.drop("reached"), lines, hot_accounts, hot_people, shared_orders, long_orders)
+        return cls(numbered.drop("reached"), lines, shared_orders, long_orders)
+
+    def with_lines(self, lines: DataFrame) -> DataFrame:
+        skew = (self.shared_orders, self.long_orders)
+        return many_to_many_join(self.conversions, lines, ["order_number"], "left", *skew)
+
 
-    def with_lines(self, rows: DataFrame, lines: DataFrame) -> DataFrame:
-        return many_to_many_join(rows, lines, ["order_number"], "left", self.shared_orders, self.long_orders)
+def _order_stretches(star: Star) -> DataFrame:
+    lines = star.in_weeks(star.orders, "fk_order_date")
+    ordered = F.expr("int(count(fk_order_date) > 0) AS orders_placed")
+    return stretches_of(lines, star.accounts.selectExpr("sk_customer AS fk_customer"), star, ordered, *weekly_totals())
 
 
 def _described(star: Star, hot_accounts: HotKeys) -> DataFrame:

@@ -26,7 +26,7 @@ class FeedLoader:
 
     def __init__(self, spark: SparkSession, output: str, feed: Feed):
         self.feed = feed
-        self.readings = Table(spark, f"{output}/{feed.table}", BY_POLL_DATE)
+        self.readings = Table(spark, f"{output}/{feed.name}_readings", BY_POLL_DATE)
         self.quarantine = Table(spark, f"{output}/{feed.name}_quarantine")
         self.ledger = Table(spark, f"{output}/{feed.name}_finished_polls")
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwind.session import shuffle_width
 from tillwind.sources.files import Folder
 from tillwind.workspace import cached
 
@@ -37,11 +38,13 @@ class Sink(Protocol):
 class Partitioning(NamedTuple):
     """One folder for each value of `column`, which the table derives from its rows by `expression`.
 
-    The values are few and plain: days, months or bucket numbers.
+    The values are few and plain: days, months or bucket numbers. `small` says that a partition
+    can't outgrow one task, because the calendar and the catalogue bound its rows.
     """
 
     column: str
     expression: str
+    small: bool = False
 
 
 def by_bucket(spark: SparkSession, key: str) -> Partitioning:
@@ -63,8 +66,8 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self._folder = Folder(spark, self.path)
+        self._folder = Folder(spark, path)
+        self.path = self._folder.path
         self._state = _Commit(partitioning=partitioning)
         commits = [name for name in self._folder.names("commits") if name.endswith(".json")]
         if commits:
@@ -121,9 +124,9 @@ class Table:
 
     def partitions_of(self, frame: DataFrame) -> set[str]:
         """The partitions into which the rows of `frame` fall."""
-        if self._state.partitioning is None:
+        if self.partitioning is None:
             return {_WHOLE_TABLE}
-        column, expression = self._state.partitioning
+        column, expression, _ = self.partitioning
         values = frame.selectExpr(f"coalesce(CAST({expression} AS STRING), '{_NULL_PARTITION}')").distinct()
         return {f"{column}={value}" for (value,) in values.collect()}
 
@@ -158,16 +161,18 @@ class Table:
         self.merge(changes, lambda rows: rows.groupBy(*keys).agg(*sums), batch)
 
     def clustered(self, frame: DataFrame) -> DataFrame:
-        """`frame` shuffled so that each partition gets few files, and a hot one still many tasks."""
-        if self._state.partitioning is None:
+        """`frame` shuffled so that each partition gets few files, and a large one still many tasks."""
+        if self.partitioning is None:
             return frame
-        return self._with_partition(frame).hint("rebalance", self._state.partitioning.column)
+        frame, column = self._with_partition(frame), self.partitioning.column
+        if self.partitioning.small:
+            return frame.repartition(shuffle_width(self.spark), column)
+        return frame.hint("rebalance", column)
 
     def _with_partition(self, frame: DataFrame) -> DataFrame:
-        partitioning = self._state.partitioning
-        if partitioning is None or partitioning.column in frame.columns:
+        if self.partitioning is None or self.partitioning.column in frame.columns:
             return frame
-        return frame.withColumn(partitioning.column, F.expr(partitioning.expression))
+        return frame.withColumn(self.partitioning.column, F.expr(self.partitioning.expression))
 
     def _commit(self, frame: DataFrame, replaced: Collection[str], batch: str | None) -> None:
         state = self._state

@@ -13,6 +13,7 @@ class Folder:
         self._path_class = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+        self.path: str = self._system.makeQualified(self._path).toString()
 
     def names(self, subfolder: str = ".") -> list[str]:
         """The names in a subfolder, none if it is missing."""

@@ -2,39 +2,40 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillwind.functions.amounts import money_total, total
 from tillwind.operators.ranking import top_with_ties
 from tillwind.operators.stack import stack
 from tillwind.plans.bakery.audit import BY_SALE_MONTH, LINE_COLUMNS, LINE_RULES
 from tillwind.plans.bakery.reports import LINE_REVENUE
-from tillwind.sinks.table import Table
-from tillwind.streaming.runner import start
+from tillwind.sinks.table import Partitioning, Table
+from tillwind.streaming.runner import Running, start
 from tillwind.workspace import cached
 
+BY_SALE_YEAR = Partitioning("sale_year", "year(sale_date)")
 
-def start_top_articles(sales: DataFrame, output: str, places: int = 3, every: str | None = None) -> StreamingQuery:
+
+def start_top_articles(sales: DataFrame, output: str, places: int = 3, every: str | None = None) -> Running:
     """Keep the table `board` of each day's best-selling articles.
 
     A refund can push a leader off the board, so the `totals` of all articles are kept beside it.
     """
 
     def handle(lines: DataFrame, batch: str) -> None:
-        totals = Table(lines.sparkSession, f"{output}/totals", BY_SALE_MONTH)
-        board = Table(lines.sparkSession, f"{output}/board", BY_SALE_MONTH)
+        totals = Table(lines.sparkSession, f"{output}/totals", BY_SALE_YEAR)
+        board = Table(lines.sparkSession, f"{output}/board", BY_SALE_YEAR)
         changes = lines.groupBy("sale_date", "article").agg(
             total("quantity").alias("quantity"), money_total(LINE_REVENUE).alias("revenue")
         )
         totals.accumulate(changes, ["sale_date", "article"], batch)
-        months = totals.last_written()
-        leaders = top_with_ties(totals.read(months), ["sale_date"], "quantity", places, "quantity_rank")
-        board.replace_partitions(leaders, months, batch)
+        years = totals.last_written()
+        leaders = top_with_ties(totals.read(years), ["sale_date"], "quantity", places, "quantity_rank")
+        board.replace_partitions(leaders, years, batch)
 
     return start(sales.dropna(subset=["sale_date", "article"]), handle, f"{output}/progress", every)
 
 
-def start_quality_counters(sales: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_quality_counters(sales: DataFrame, output: str, every: str | None = None) -> Running:
     """Keep the table `counters` of all, bad and repeated lines for each sale day.
 
     The distinct lines `seen` so far are stored by month, so a copy is known however late it comes.

@@ -4,20 +4,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillwind.functions.amounts import money_total
 from tillwind.operators.series import number_runs
 from tillwind.plans.customers.star import WEEKLY_TOTALS, weekly_totals, with_product, with_week
 from tillwind.sinks.table import Table, by_bucket
 from tillwind.streaming.joins import start_join
-from tillwind.streaming.runner import start
+from tillwind.streaming.runner import Running, start
 from tillwind.workspace import run_together
 
 
 def start_conversion_orders(
     conversions: DataFrame, orders: DataFrame, products: DataFrame, output: str, every: str | None = None
-) -> StreamingQuery:
+) -> Running:
     """Append each conversion with each line of its first order to `conversion_orders`, whichever arrives first."""
     own = ["conversion_id", "fk_customer", "conversion_date", "conversion_channel"]
     line = ["order_number", "order_date", "price_paid"]
@@ -33,7 +32,7 @@ def start_conversion_orders(
     )
 
 
-def start_week_totals(orders: DataFrame, dates: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_week_totals(orders: DataFrame, dates: DataFrame, output: str, every: str | None = None) -> Running:
     """Keep `customer_weeks`: weekly spend and revenue so far, which a late line corrects in all later weeks.
 
     Lines without a customer or a known week go to `set_aside`.
@@ -59,9 +58,7 @@ def start_week_totals(orders: DataFrame, dates: DataFrame, output: str, every: s
     return start(with_week(orders, dates, "fk_order_date", "order_week"), handle, f"{output}/progress", every)
 
 
-def start_order_streaks(
-    orders: DataFrame, output: str, max_pause_days: int = 14, every: str | None = None
-) -> StreamingQuery:
+def start_order_streaks(orders: DataFrame, output: str, max_pause_days: int = 14, every: str | None = None) -> Running:
     """Keep `streaks`: each customer's runs of orders without a longer pause. A late line may join two.
 
     The streaks are all the state there is: a new order day is a streak of its own until it is merged.

@@ -9,12 +9,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillwind.operators.skew import find_hot_keys, many_to_many_join
 from tillwind.operators.stack import stack
 from tillwind.sinks.table import Table
-from tillwind.streaming.runner import start
+from tillwind.streaming.runner import Running, start
 from tillwind.workspace import cached, run_together
 
 
@@ -27,7 +26,7 @@ def start_join(
     output: str,
     name: str,
     every: str | None = None,
-) -> StreamingQuery:
+) -> Running:
     """Append `shape` of every pair to the table `name` under `output`, once, when its second row arrives.
 
     The streams share no columns but `on`. `rising` is an integer one of these that grows roughly

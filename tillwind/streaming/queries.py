@@ -2,84 +2,54 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwind.plans.weather.readings import CURRENT, FEEDS, FORECAST, HISTORY
-from tillwind.sinks.table import Table
-from tillwind.sources.batches import replay, replay_all
-from tillwind.sources.tables import read_table
-from tillwind.streaming import bakery, customers, weather
-from tillwind.streaming.runner import finish
-from tillwind.workspace import new_folder
+from tillwind.streaming.jobs import STREAM_JOBS, backfill
 
 
 def stream_weather_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading of the three feeds, flattened as it lands and stored exactly once."""
-    output = new_folder(spark, "stream-weather")
-    streams = replay_all(spark, data_dir, *[feed.responses for feed in FEEDS])
-    finish(weather.start_append(dict(zip(FEEDS, streams, strict=True)), output))
-    return Table(spark, f"{output}/readings").read()
+    return backfill(STREAM_JOBS["weather_append"], spark, data_dir)
 
 
 def stream_history_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history readings without those that overlapping polls deliver again; revisions stay."""
-    output = new_folder(spark, "stream-history")
-    finish(weather.start_history_dedupe(replay(spark, data_dir, HISTORY.responses), output))
-    return Table(spark, f"{output}/readings").read().drop("reading_date")
+    return backfill(STREAM_JOBS["history_dedupe"], spark, data_dir)
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest weather reading at each postal code."""
-    output = new_folder(spark, "stream-conditions")
-    finish(weather.start_latest_conditions(replay(spark, data_dir, CURRENT.responses), output))
-    return Table(spark, f"{output}/conditions").read().drop("bucket")
+    return backfill(STREAM_JOBS["latest_conditions"], spark, data_dir)
 
 
 def stream_city_weather_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's temperature and wind over sliding six-hour windows, without stale readings."""
-    output = new_folder(spark, "stream-windows")
-    finish(*weather.start_city_windows(replay(spark, data_dir, CURRENT.responses), output))
-    return Table(spark, f"{output}/windows").read().drop("window_date")
+    return backfill(STREAM_JOBS["city_weather_windows"], spark, data_dir)
 
 
 def stream_forecast_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each forecast that a current reading shows to be three degrees off or more."""
-    output = new_folder(spark, "stream-misses")
-    finish(weather.start_forecast_misses(*replay_all(spark, data_dir, FORECAST.responses, CURRENT.responses), output))
-    return Table(spark, f"{output}/misses").read()
+    return backfill(STREAM_JOBS["forecast_misses"], spark, data_dir)
 
 
 def stream_top_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of each day's three best-selling articles, corrected for late lines and refunds."""
-    output = new_folder(spark, "stream-board")
-    finish(bakery.start_top_articles(replay(spark, data_dir, "bakery_sales"), output))
-    return Table(spark, f"{output}/board").read().drop("sale_month")
+    return backfill(STREAM_JOBS["top_articles"], spark, data_dir)
 
 
 def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The till audit's counts of bad and repeated lines for each sale day."""
-    output = new_folder(spark, "stream-audit")
-    finish(bakery.start_quality_counters(replay(spark, data_dir, "bakery_sales"), output))
-    return Table(spark, f"{output}/counters").read()
+    return backfill(STREAM_JOBS["quality_counters"], spark, data_dir)
 
 
 def stream_conversion_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions paired with the lines of their first order, with the product's name."""
-    output = new_folder(spark, "stream-conversions")
-    conversions, orders = replay_all(spark, data_dir, "conversions", "order_facts")
-    products = read_table(spark, data_dir, "product_dimension")
-    finish(customers.start_conversion_orders(conversions, orders, products, output))
-    return Table(spark, f"{output}/conversion_orders").read()
+    return backfill(STREAM_JOBS["conversion_orders"], spark, data_dir)
 
 
 def stream_customer_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's weekly spend and revenue so far."""
-    output = new_folder(spark, "stream-weeks")
-    dates = read_table(spark, data_dir, "date_dimension")
-    finish(customers.start_week_totals(replay(spark, data_dir, "order_facts"), dates, output))
-    return Table(spark, f"{output}/customer_weeks").read().drop("bucket")
+    return backfill(STREAM_JOBS["customer_week_totals"], spark, data_dir)
 
 
 def stream_customer_order_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's streaks of orders no more than 14 days apart."""
-    output = new_folder(spark, "stream-streaks")
-    finish(customers.start_order_streaks(replay(spark, data_dir, "order_facts"), output))
-    return Table(spark, f"{output}/streaks").read().drop("bucket")
+    return backfill(STREAM_JOBS["customer_order_streaks"], spark, data_dir)

@@ -14,30 +14,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 BatchHandler = Callable[[DataFrame, str], None]
 
+Running = list[StreamingQuery]
+"""The started queries that make up one job."""
+
 
 def start(
     stream: DataFrame, handle: BatchHandler, progress: str, every: str | None = None, mode: str = "append"
-) -> StreamingQuery:
+) -> Running:
     """Hand each micro-batch with its name to `handle`, resuming from what the folder `progress` records.
 
     With an interval such as `1 minute` in `every`, the job runs until it is stopped; without, it
     works off what has arrived and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(lambda rows, number: handle(rows, f"micro-batch-{number}"))
         .option("checkpointLocation", progress)
         .trigger(**trigger)
-        .start()
     )
+    return [writer.start()]
 
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait for the jobs to end; if one fails, stop the others and raise its error."""
+def finish(queries: Running) -> None:
+    """Wait for a job to end; if one of its queries fails, stop the others and raise its error."""
+    waiting = queries
     try:
-        for query in queries:
-            query.awaitTermination()
+        while waiting:
+            waiting = [query for query in waiting if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()

@@ -1,22 +1,20 @@
 """Live weather tables from streams of landed answers."""
 
-from collections.abc import Mapping
 from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillwind.functions.amounts import ratio
 from tillwind.functions.clock import HOUR, from_epoch
 from tillwind.operators.ranking import winners
 from tillwind.operators.stack import stack
 from tillwind.plans.weather.loads import BY_READING_DATE
-from tillwind.plans.weather.readings import CURRENT, FORECAST, HISTORY, Feed, located_readings, readings, unpack
+from tillwind.plans.weather.readings import CURRENT, FORECAST, HISTORY, located_readings, readings, unpack
 from tillwind.sinks.table import Partitioning, Table, by_bucket
 from tillwind.streaming.joins import start_join
-from tillwind.streaming.runner import BatchHandler, start
+from tillwind.streaming.runner import BatchHandler, Running, start
 from tillwind.workspace import cached, run_together
 
 READING_COLUMNS = [
@@ -25,13 +23,15 @@ READING_COLUMNS = [
 ]
 
 
-def start_append(responses: Mapping[Feed, DataFrame], output: str, every: str | None = None) -> StreamingQuery:
+def start_append(
+    current: DataFrame, forecasts: DataFrame, history: DataFrame, output: str, every: str | None = None
+) -> Running:
     """Append each loadable reading of the feeds to `readings` exactly once, and each reject to `quarantine`."""
     unpacked = stack(
         unpack(answers, feed).selectExpr(
             f"'{feed.name}' AS feed", *READING_COLUMNS, f"{feed.loadable} AS loadable", "reason", "body"
         )
-        for feed, answers in responses.items()
+        for feed, answers in [(CURRENT, current), (FORECAST, forecasts), (HISTORY, history)]
     )
 
     def handle(rows: DataFrame, batch: str) -> None:
@@ -48,7 +48,7 @@ def start_append(responses: Mapping[Feed, DataFrame], output: str, every: str |
     return start(unpacked, handle, f"{output}/progress", every)
 
 
-def start_history_dedupe(history: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_history_dedupe(history: DataFrame, output: str, every: str | None = None) -> Running:
     """Append to `readings` each history reading when it is first seen; a revised hour is a new reading.
 
     The table is its own memory: a micro-batch is compared with the stored days that it speaks of.
@@ -64,7 +64,7 @@ def start_history_dedupe(history: DataFrame, output: str, every: str | None = No
     return start(located_readings(history, HISTORY).select(*columns), handle, f"{output}/progress", every)
 
 
-def start_latest_conditions(current: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_latest_conditions(current: DataFrame, output: str, every: str | None = None) -> Running:
     """Keep `conditions`: for each postal code its newest reading, and how many there have been."""
     newest = "max_by(struct(response_id, city, reading_time, weather, temperature), struct(dt, response_id)) AS newest"
     conditions = (
@@ -76,9 +76,7 @@ def start_latest_conditions(current: DataFrame, output: str, every: str | None =
     return start(conditions, upsert, f"{output}/progress", every, mode="update")
 
 
-def start_city_windows(
-    current: DataFrame, output: str, stale_hours: int = 2, every: str | None = None
-) -> list[StreamingQuery]:
+def start_city_windows(current: DataFrame, output: str, stale_hours: int = 2, every: str | None = None) -> Running:
     """Keep `windows`: each city's temperature and wind over six hours of reading time, starting every two.
 
     Readings that were more than `stale_hours` old when they were polled go to `stale` instead.
@@ -105,14 +103,14 @@ def start_city_windows(
         Table(rows.sparkSession, f"{output}/stale").append(rows, batch)
 
     return [
-        start(windows, upsert, f"{output}/progress", every, mode="update"),
-        start(reported.where(is_stale), set_aside, f"{output}/stale_progress", every),
+        *start(windows, upsert, f"{output}/progress", every, mode="update"),
+        *start(reported.where(is_stale), set_aside, f"{output}/stale_progress", every),
     ]
 
 
 def start_forecast_misses(
     forecasts: DataFrame, current: DataFrame, output: str, degrees: Decimal = Decimal(3), every: str | None = None
-) -> StreamingQuery:
+) -> Running:
     """Append to `misses` each forecast that is at least `degrees` off a current reading in its place and hour."""
     predicted = located_readings(forecasts, FORECAST).where("lead_seconds >= 0").selectExpr(
         "postal_code", "dt AS hour", "response_id AS forecast_response_id", "position", "temperature AS predicted"
@@ -132,10 +130,15 @@ def start_forecast_misses(
 
 
 def _upsert_counted(path: str, partitioning: Partitioning, keys: list[str]) -> BatchHandler:
-    """Stores an aggregate's updated rows; of two rows for a key, the newer has counted more `readings`."""
+    """Stores an aggregate's updated rows; of two rows for a key, the newer has counted more `readings`.
+
+    A repeated micro-batch isn't skipped but merged again, which changes nothing: the state store
+    saves a batch only when its rows are read.
+    """
 
     def handle(updates: DataFrame, batch: str) -> None:
-        # The state store saves a batch only when its rows are read, so a repeated one is merged again, harmlessly.
+        # The shuffle sheds the aggregate's sort order, with which Spark 4.1 fails to cache a micro-batch.
+        updates = updates.repartition(*keys)
         Table(updates.sparkSession, path, partitioning).merge(updates, lambda rows: winners(rows, keys, ["readings"]))
 
     return handle
