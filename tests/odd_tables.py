@@ -13,6 +13,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,12 +31,16 @@ BROKEN_BODIES = [
 CLOCK_CHANGE = datetime(2023, 3, 12, 2, 30)
 
 
+def frame_of(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Rows as a frame. Through Arrow they become part of the plan, and no Python worker has to deliver them."""
+    return spark.createDataFrame(_arrow_table(rows, schema), StructType.fromDDL(schema))
+
+
 def write_table(folder: Path, name: str, rows: list[tuple], file: str | None = None) -> None:
     """Store rows as the input table `name`, or as one more `file` of it."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     path = folder / f"{name}.parquet" / (file or "")
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+    pq.write_table(_arrow_table(rows, SCHEMAS[name]), path)
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
@@ -68,6 +73,11 @@ def reading(moment: datetime, kelvin: float = 280.0, weather: str = "Clear", **m
     }
 
 
+def _arrow_table(rows: list[tuple], schema: str) -> pa.Table:
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], columns)
+
+
 def _soiled(dice: random.Random, rows: list[tuple], keep: int = 0, repeat: bool = True) -> list[tuple]:
     """The rows shuffled, with nulls outside the first `keep` columns, and some of them twice."""
     rows = [(*row[:keep], *[None if dice.random() < 0.03 else value for value in row[keep:]]) for row in rows]
@@ -83,7 +93,7 @@ def _sales(dice: random.Random) -> list[tuple]:
     for ticket in range(500):
         moment = dice.choice(days) + timedelta(days=dice.randrange(9), hours=dice.randrange(3))
         moment += timedelta(microseconds=dice.choice([0, 0, 0, 1]))
-        time = dice.choice([f"{moment:%H:%M:%S}"] * 20 + ["24:00:00", "7:00:00", "07:00:00\n", ""])
+        time = dice.choice([f"{moment:%H:%M:%S}"] * 20 + ["24:00:00", "7:00:00", "07:00:00\n", "", "12:00:00"])
         articles = dice.choices(["Traditional Baguette"] * 5 + ARTICLES, k=dice.choice([1, 2, 3, 9]))
         for article in articles + (rare[: 30 if ticket == 0 else 6] if ticket < 7 else []):
             quantity = dice.choice([1] * 12 + [2, 2, 3, 0, -1, -1, -2, 40])

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows
+from tests.odd_tables import frame_of
 from tillwind.operators.schema import SchemaMismatch
 from tillwind.plans.bakery import audit, jobs, reports
 from tillwind.sinks.export import read_with_positions
@@ -28,7 +29,7 @@ def sales(spark, odd_data):
 def till(spark):
     def lines(*sold):
         full = [(at, at.date(), f"{at:%X}", ticket, article, quantity, PRICE) for at, ticket, article, quantity in sold]
-        return spark.createDataFrame(full, SCHEMAS["bakery_sales"])
+        return frame_of(spark, full, SCHEMAS["bakery_sales"])
 
     return lines
 
@@ -50,6 +51,12 @@ def test_a_refund_takes_the_latest_sale_of_the_last_seven_days(till):
     assert rows(matched) == [(11, 2), (12, 2), (13, None), (14, None)]
 
 
+def test_variant_spellings_point_to_the_most_frequent_one(till):
+    names = ["Café Bun", "Café Bun", "café bun", " Café  Bun", "Cafe\u0301 Bun", "Cafe Bun", "Roll", None]
+    found = audit.article_spellings(till(*[(NOON, 1, name, 1) for name in names]))
+    assert set(rows(found)) == {(variant, 1, "Café Bun") for variant in names[2:5]}
+
+
 def test_the_report_replaces_its_ten_results(spark, odd_data, empty_data, tmp_path):
     first = dict(rows(jobs.run_report(spark, table_path(odd_data, "bakery_sales"), str(tmp_path))))
     assert len(first) == 10 and all(first.values())

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tests.compare import rows
+from tests.odd_tables import frame_of
 from tillwind.plans.customers.refresh import ConversionWeeks
 from tillwind.plans.customers.star import Star
 from tillwind.plans.customers.view import customer_360, publish_customer_360
@@ -31,7 +32,7 @@ def star(spark):
         "product_dimension": [(1, "Box")],
         "date_dimension": [(week, day, f"2023-W{week}" if week < 54 else "2024-W01") for week, day in DAYS.items()],
     }
-    return Star(*[spark.createDataFrame(content, SCHEMAS[name]) for name, content in tables.items()])
+    return Star(*[frame_of(spark, content, SCHEMAS[name]) for name, content in tables.items()])
 
 
 def figures(view):

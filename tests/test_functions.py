@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tests.compare import rows
+from tests.odd_tables import frame_of
 from tillwind.functions import amounts, clock, text
 from tillwind.operators.documents import decode_json
 
@@ -33,7 +34,7 @@ LOST_HOUR = datetime(2023, 3, 12, 2, 30)
 )
 def test_function(spark, function, kind, cases):
     cases = {**cases, None: None}
-    values = spark.createDataFrame([(value,) for value in cases], f"value {kind}")
+    values = frame_of(spark, [(value,) for value in cases], f"value {kind}")
     assert dict(rows(values.select("value", function("value")))) == cases
 
 
@@ -44,7 +45,7 @@ def test_only_one_whole_json_object_is_decoded(spark):
         None, "", "null", "1", '"a"', "[]", '[{"a":1}]', '{"a":1', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}',
         '{"a":1}}', '{"a":1}]}', "{'a':1}", '{"a":1,}', '{"b":NaN}', '{"b":tru,"a":1}', '{"b":01}', '{"b":"\n"}',
     ]
-    bodies = spark.createDataFrame([(body,) for body in [*sound, *malformed]], "body string")
+    bodies = frame_of(spark, [(body,) for body in [*sound, *malformed]], "body string")
     decoded = decode_json(bodies, "body", "a int")
     assert decoded.count() == len(sound) + len(malformed)
     assert dict(rows(decoded.where("document IS NOT NULL").select("body", "document.a"))) == sound

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tests.compare import assert_matches_sql, rows
-from tests.odd_tables import reading
+from tests.odd_tables import frame_of, reading
 from tillwind.operators.quality import RejectedInput
 from tillwind.plain_sql import statement
 from tillwind.plans.deaths.register import store_records
@@ -26,7 +26,7 @@ POLL = datetime(2023, 11, 27, 23, 59, 50)
 def answers(spark):
     def landed(*polled):
         full = [(number, at, "A1A1A1", None, None, None, None, json.dumps(body)) for number, at, body in polled]
-        return spark.createDataFrame(full, WEATHER_RESPONSE)
+        return frame_of(spark, full, WEATHER_RESPONSE)
 
     return landed
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, connect, rows
+from tests.odd_tables import frame_of
 from tillwind.plain_sql import statement
 from tillwind.plans.bakery.demand import forecast_month
 from tillwind.plans.customers.predictions import predict_churn, predict_conversion_revenue
@@ -149,8 +150,8 @@ def test_recommendations_beat_the_best_sellers(spark, data, tmp_path):
 def test_recommendations_fall_back_on_popularity_and_end_with_the_catalogue(spark):
     purchases = [(1, 10), (1, 20), (2, 10), (2, 20), (3, 10), (4, 30), (5, 30), (6, 30), (7, 10), (7, 20), (7, 30)]
     found = recommend(
-        spark.createDataFrame(purchases, "fk_customer bigint, sk_product bigint"),
-        spark.createDataFrame([(10,), (20,), (30,), (40,)], "sk_product bigint"),
+        frame_of(spark, purchases, "fk_customer bigint, sk_product bigint"),
+        frame_of(spark, [(10,), (20,), (30,), (40,)], "sk_product bigint"),
     )
     assert rows(found.where("fk_customer IN (3, 7)")) == [(3, 1, 20), (3, 2, 30), (3, 3, 40), (7, 1, 40)]
 

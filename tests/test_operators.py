@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows
+from tests.odd_tables import frame_of
 from tillwind.functions.geo import point
 from tillwind.operators import components, proximity
 from tillwind.operators.itemsets import frequent_itemsets
@@ -91,13 +92,13 @@ def test_global_rank_leaves_gaps_after_ties(skewed):
 
 
 def test_a_mass_of_copies_is_expanded_by_several_tasks(spark):
-    counted = spark.createDataFrame([("many", 400_001), (None, 2), ("none", 0)], "name string, copies bigint")
+    counted = frame_of(spark, [("many", 400_001), (None, 2), ("none", 0)], "name string, copies bigint")
     assert rows(count_copies(expand_copies(counted))) == rows(counted.where("copies > 0"))
     assert largest_share(expand_copies(counted)) < 0.3
 
 
 def test_gaps_are_filled_up_to_the_last_step(spark):
-    series = spark.createDataFrame([("a", 1), ("a", 3), (None, 4)], "key string, step int")
+    series = frame_of(spark, [("a", 1), ("a", 3), (None, 4)], "key string, step int")
     assert rows(fill_gaps(series, ["key"], "step")) == [("a", 1, 0), ("a", 2, 1), ("a", 3, 0), (None, 4, 0)]
     assert rows(fill_gaps(series, ["key"], "step", last=4).where("step = 4")) == [("a", 4, 1), (None, 4, 0)]
 
@@ -105,7 +106,7 @@ def test_gaps_are_filled_up_to_the_last_step(spark):
 @pytest.mark.parametrize("weight", [0.2, 0.99])
 def test_smoothing_follows_the_recurrence_through_a_long_series(spark, weight):
     values = [(day * 37) % 101 if day % 1500 < 1400 else 0 for day in range(1, 5000)]
-    series = spark.createDataFrame([("a", *day) for day in enumerate(values)], "key string, day int, value int")
+    series = frame_of(spark, [("a", *day) for day in enumerate(values)], "key string, day int, value int")
     found = smooth_exponentially(series, ["key"], "day", "value", weight).sort("day").toPandas().level
     expected = accumulate(values, lambda level, value: weight * value + (1 - weight) * level)
     assert list(found) == pytest.approx(list(expected), rel=1e-9, abs=0)
@@ -117,7 +118,7 @@ def test_frequent_itemsets_equal_counting_all_subsets(spark, max_size, min_count
     baskets = [dice.sample(range(14), dice.choice([1, 2, 3, 6])) for _ in range(100)]
     baskets += [list(range(16))] * 2 + [[1, 2, 3, 4, 5, 6, 7]] * 50
     members = [(number, item) for number, items in enumerate(baskets) for item in items]
-    frame = spark.createDataFrame(members + members[:9] + [(None, 1), (999, None)], "basket int, item int")
+    frame = frame_of(spark, members + members[:9] + [(None, 1), (999, None)], "basket int, item int")
     found = frequent_itemsets(frame, "basket", "item", max_size=max_size, min_count=min_count, min_share=min_share)
 
     subsets = Counter(s for items in baskets for size in range(max_size) for s in combinations(sorted(items), size + 1))
@@ -138,7 +139,7 @@ def test_components_of_a_long_chain_a_star_and_loners(spark, monkeypatch):
     chain = random.Random(5).sample(range(600), 600)
     edges = [*zip(chain, chain[1:]), *[(leaf, 900) for leaf in range(600, 1000)], (1001, 1000), (1000, 1001)]
     found = components.connected_components(
-        spark.range(1004).toDF("node"), spark.createDataFrame(edges, "a bigint, b bigint")
+        spark.range(1004).toDF("node"), frame_of(spark, edges, "a bigint, b bigint")
     )
     groups = [range(600), range(600, 1000), range(1000, 1002), [1002], [1003]]
     assert_same_rows(rows(found), [(node, group[0], len(group)) for group in groups for node in group])
@@ -164,7 +165,7 @@ def places(spark, monkeypatch):
     positions += [(10, 179.999), (10, -179.999), (89.999, 0), (89.999, 180), (-40, 20)]
     positions = [tuple(Decimal(f"{degrees:.7f}") for degrees in position) for position in positions]
     schema = "id int, latitude decimal(10,7), longitude decimal(10,7)"
-    frame = spark.createDataFrame([(number, *position) for number, position in enumerate(positions)], schema)
+    frame = frame_of(spark, [(number, *position) for number, position in enumerate(positions)], schema)
     return positions, frame.select("id", point().alias("point"))
 
 

@@ -11,7 +11,7 @@ from urllib.error import HTTPError
 import pytest
 
 from tests.compare import rows
-from tests.odd_tables import reading
+from tests.odd_tables import frame_of, reading
 from tillwind.catalog import QUERIES
 from tillwind.plans.deaths.register import pull_register
 from tillwind.plans.pull import live_services, pull_sources
@@ -24,9 +24,9 @@ RUN = datetime(2023, 11, 27, 6)
 
 @pytest.fixture
 def locations(spark):
-    positions = [("A", "-0.1", "46.4"), ("B", "-0.1", "46.4"), ("C", "0", "0.0000001"), ("D", "2", "2"), ("E", "3", "3")]
+    positions = [("A", "-0.1", "46.4"), ("B", "-0.1", "46.4"), ("C", 0, "0.0000001"), ("D", 2, 2), ("E", 3, 3)]
     places = [(code, Decimal(east), Decimal(north), None, None) for code, east, north in positions]
-    return spark.createDataFrame([*places, ("F", None, Decimal(1), None, None)], LOCATION)
+    return frame_of(spark, [*places, ("F", None, Decimal(1), None, None)], LOCATION)
 
 
 def test_failed_requests_cost_only_their_own_rows(locations, tmp_path):
@@ -71,7 +71,8 @@ def test_the_register_is_pulled_past_its_record_cap(spark, tmp_path):
 
 def test_pulled_answers_feed_the_loads_and_a_dead_source_stops_no_other(spark, locations, tmp_path):
     (tmp_path / "lat=46.4000000&lon=-0.1000000").write_text(json.dumps(reading(RUN)))
-    services = live_services({f"TILLWIND_{name}_URL": f"file://{tmp_path}/{{request}}" for name in ("CURRENT", "DEATHS")})
+    url = f"file://{tmp_path}/{{request}}"
+    services = live_services({"TILLWIND_CURRENT_URL": url, "TILLWIND_DEATHS_URL": url})
     landing = f"{tmp_path}/landing"
     with pytest.raises(RuntimeError, match="no usable page"):
         pull_sources(locations, services, landing, RUN)

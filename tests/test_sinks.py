@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.compare import rows
+from tests.odd_tables import frame_of
 from tillwind.sinks.database import Connection, DatabaseTable, ReadRange
 from tillwind.sinks.table import Partitioning, Table
 from tillwind.workspace import shared_folder
@@ -16,7 +17,7 @@ BY_TENS = Partitioning("tens", "key DIV 10")
 
 @pytest.fixture
 def frame(spark):
-    return lambda *pairs: spark.createDataFrame(list(pairs), "key bigint, amount bigint")
+    return lambda *pairs: frame_of(spark, list(pairs), "key bigint, amount bigint")
 
 
 def test_replace_and_append(spark, frame, tmp_path):
@@ -28,7 +29,9 @@ def test_replace_and_append(spark, frame, tmp_path):
     table.append(frame((2, 2)))
     for _ in range(2):
         table.append(frame((3, 3)), batch="monday")
+        table.compact()
     assert rows(Table(spark, str(tmp_path)).read()) == [(2, 2), (2, 2), (3, 3)]
+    assert len(table.folders()) == 1
     with pytest.raises(ValueError, match="differ from those stored"):
         table.append(frame((4, 4)).drop("amount"))
 
@@ -78,7 +81,7 @@ def test_a_database_table_keeps_nulls_spaces_and_repeats(spark):
     connection = Connection(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     table = DatabaseTable(spark, connection, "things", {"a": 3, "b": 3}, batch_rows=2, read_range=ReadRange("n", 0, 9))
     things = [("x ", "é", 1), ("x ", "é", 1), (None, "", -50), ("\U0001f950", None, None), (None, None, 50)]
-    frame = spark.createDataFrame(things, "a string, b string, n int")
+    frame = frame_of(spark, things, "a string, b string, n int")
     table.append(frame)
     table.append(frame)
     assert rows(table.read()) == rows(frame.union(frame))

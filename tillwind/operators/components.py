@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillwind.operators.skew import find_hot_keys, salted_join
 from tillwind.workspace import checkpoint
 
-# The edges that one task contracts at a time, which bounds its memory.
+# The edges that one task works on at a time, which bounds its memory.
 EDGES_PER_CHUNK = 2_000_000
 
 

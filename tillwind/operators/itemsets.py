@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillwind.operators.skew import salted_join
 from tillwind.operators.stack import stack
-from tillwind.workspace import checkpoint
+from tillwind.workspace import checkpoint, run_together
 
 _MASK_BITS = 63
 
@@ -48,60 +48,68 @@ def frequent_itemsets(
 
     slot = F.array_position(F.lit(longest), F.col("basket")) if longest else F.lit(0)
     members = members.withColumn("slot", slot.cast("int"))
-    singles = checkpoint(
+    singles = _with_ids(
         members.groupBy("item")
         .agg(F.expr("count(*) AS count"), F.expr("bit_or(IF(slot > 0, shiftleft(1L, slot - 1), 0L)) AS mask"))
         .where(f"count >= {min_count}")
+        .withColumn("items", F.array("item"))
     )
-    levels = [singles.selectExpr("array(item) AS items", "count")]
-    conditional = (
-        salted_join(members.where("slot = 0"), singles.drop("count"), ["item"])
-        .groupBy("basket").agg(F.expr("sort_array(collect_list(struct(item, mask))) AS rest"))
-        .selectExpr("slice(rest, 1, 0) AS prefix", "rest", "1L AS weight")
+    unfolded = (
+        salted_join(members.where("slot = 0"), singles.select("item", "id"), ["item"])
+        .groupBy("basket").agg(F.expr("sort_array(collect_list(id)) AS rest"), F.expr("1L AS weight"))
     )
+    levels, conditional = [singles], _grow(unfolded, new_prefix="head")
     for size in range(2, max_size + 1):
-        conditional = _grow(conditional)
         if size == max_size:
-            levels.append(_as_sets(_frequent_extensions(conditional, min_count)))
+            levels.append(_frequent_extensions(conditional, levels, min_count))
             break
         conditional = checkpoint(conditional)
-        found = checkpoint(_frequent_extensions(conditional, min_count))
-        levels.append(_as_sets(found))
-        viable = found.groupBy("prefix").agg(F.expr("collect_list(extension) AS viable")).where("size(viable) > 1")
-        if viable.isEmpty():
-            break
-        conditional = salted_join(conditional, viable, ["prefix"]).selectExpr(
-            "prefix", "array_intersect(rest, viable) AS rest", "weight"
+        levels.append(_with_ids(_frequent_extensions(conditional, levels, min_count)))
+        branches = (
+            levels[-1].groupBy("prefix")
+            .agg(F.expr("map_from_entries(collect_list(struct(extension, id))) AS children"))
+            .where("size(children) > 1")
         )
-    return Itemsets(levels, baskets)
+        if branches.isEmpty():
+            break
+        viable = F.expr("array_intersect(rest, map_keys(children))")
+        conditional = _grow(salted_join(conditional, branches, ["prefix"]).withColumn("rest", viable), "children[head]")
+    return Itemsets([level.selectExpr("sort_array(items) AS items", "count") for level in levels], baskets)
 
 
 def _count_baskets(members: DataFrame) -> tuple[int, list]:
     """The number of baskets, and the ids of as many of the longest as a mask has bits."""
     sizes = members.groupBy("basket").count()
-    longest = sizes.orderBy(F.desc("count"), "basket").limit(_MASK_BITS).collect()
-    return sizes.count(), [row.basket for row in longest]
+    longest = sizes.orderBy(F.desc("count"), "basket").limit(_MASK_BITS)
+    count, longest = run_together(members.sparkSession, sizes.count, longest.collect)
+    return count, [row.basket for row in longest]
+
+
+def _with_ids(sets: DataFrame) -> DataFrame:
+    """Give each set an `id`, so that conditional baskets hold only integers; the checkpoint fixes the ids."""
+    return checkpoint(sets.withColumn("id", F.monotonically_increasing_id()))
 
 
-def _grow(conditional: DataFrame) -> DataFrame:
-    """Move each item of the rest in turn into the prefix, keeping the items after it."""
+def _grow(conditional: DataFrame, new_prefix: str) -> DataFrame:
+    """Move each `head` of the rest in turn into the prefix, keep the items after it, and merge equal results."""
     return (
         conditional.where("size(rest) > 1")
         .selectExpr("*", "posexplode(slice(rest, 1, size(rest) - 1)) AS (index, head)")
-        .selectExpr("array_append(prefix, head) AS prefix", "slice(rest, index + 2, size(rest)) AS rest", "weight")
+        .selectExpr(f"{new_prefix} AS prefix", "slice(rest, index + 2, size(rest)) AS rest", "weight")
         .groupBy("prefix", "rest").agg(F.expr("sum(weight) AS weight"))
     )
 
 
-def _frequent_extensions(conditional: DataFrame, min_count: int) -> DataFrame:
-    in_longest = "bit_count(aggregate(prefix, extension.mask, (mask, member) -> mask & member.mask))"
+def _frequent_extensions(conditional: DataFrame, levels: list[DataFrame], min_count: int) -> DataFrame:
+    prefixes = levels[-1].selectExpr("id AS prefix", "items AS prefix_items", "mask AS prefix_mask")
     return (
         conditional.selectExpr("prefix", "explode(rest) AS extension", "weight")
         .groupBy("prefix", "extension").agg(F.expr("sum(weight) AS weight"))
-        .selectExpr("prefix", "extension", f"weight + {in_longest} AS count")
+        .join(prefixes, "prefix")
+        .join(levels[0].selectExpr("id AS extension", "item", "mask AS item_mask"), "extension")
+        .selectExpr(
+            "prefix", "extension", "array_append(prefix_items, item) AS items", "prefix_mask & item_mask AS mask",
+            "weight + bit_count(prefix_mask & item_mask) AS count",
+        )
         .where(f"count >= {min_count}")
     )
-
-
-def _as_sets(extensions: DataFrame) -> DataFrame:
-    return extensions.selectExpr("array_append(prefix.item, extension.item) AS items", "count")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwind.operators.skew import HotKeys, find_hot_keys, row_salt
+from tillwind.session import shuffle_width
 from tillwind.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -91,6 +92,8 @@ def _scan(
         .select("_part", F.expr(f"{function}(_total)").over(earlier_blocks).alias("_carry"))
         .where("_carry IS NOT NULL")
     )
-    scanned = blocks.withColumn("_local", aggregate.over(so_far.partitionBy(*keys, "_block")))
+    # Hashing would put some blocks together in one task and leave other tasks idle.
+    dealt = blocks.repartitionById(shuffle_width(frame.sparkSession), "_block")
+    scanned = dealt.withColumn("_local", aggregate.over(so_far.partitionBy(*keys, "_block")))
     result = F.expr(_WITH_CARRY[function]).cast(scanned.schema["_local"].dataType)
     return scanned.join(F.broadcast(carries), "_part", "left").select(*frame.columns, result.alias(name))

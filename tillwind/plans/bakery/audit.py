@@ -2,10 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwind.functions.clock import hour_of_day
 from tillwind.operators import quality
+from tillwind.operators.ranking import winners
 from tillwind.operators.running import preceding_max, running_sum
 from tillwind.operators.skew import find_hot_keys, salted_join
 from tillwind.operators.stack import stack
@@ -108,4 +110,46 @@ def quantity_outliers(sales: DataFrame, spreads: int = 3) -> DataFrame:
     )
     # No fence lies below this, and most lines do, so they are dropped at the scan.
     suspects = sold.where(f"quantity > {1 + spreads}")
-    return salted_join(suspects, fences, ["article"]).where("quantity > upper_fence").select(*LINE_COLUMNS, "upper_fence")
+    outliers = salted_join(suspects, fences, ["article"]).where("quantity > upper_fence")
+    return outliers.select(*LINE_COLUMNS, "upper_fence")
+
+
+def price_slips(sales: DataFrame, factor: int = 10) -> DataFrame:
+    """The lines priced at least `factor` times above or below their article's `usual_price` of that month.
+
+    The usual price is the one on most lines, the lowest on a tie. A slipped decimal point passes
+    all other checks and distorts revenue more than any of their findings.
+    """
+    month = ["article", "month"]
+    priced = sales.where("unit_price > 0").withColumn("month", F.trunc("sale_date", "month"))
+    prices = priced.groupBy(*month, "unit_price").agg(F.expr("count(*) AS lines"))
+    usual = winners(prices, month, ["lines", "-unit_price"]).selectExpr(*month, "unit_price AS usual_price")
+    return (
+        salted_join(priced, usual, month)
+        .where(f"unit_price >= usual_price * {factor} OR unit_price * {factor} <= usual_price")
+        .select(*LINE_COLUMNS, "usual_price")
+    )
+
+
+def clock_drift(sales: DataFrame) -> DataFrame:
+    """For each sale day, how many lines carry a timestamp that is how many seconds off their date and time."""
+    rung_up = F.expr("try_cast(concat(sale_date, ' ', sale_time) AS TIMESTAMP_NTZ)")
+    return (
+        sales.where(hour_of_day("sale_time").isNotNull())
+        .select("sale_date", (F.col("sale_datetime") - rung_up).cast("bigint").alias("drift_seconds"))
+        .where("drift_seconds != 0")
+        .groupBy("sale_date", "drift_seconds").agg(F.expr("count(*) AS lines"))
+    )
+
+
+def article_spellings(sales: DataFrame) -> DataFrame:
+    """The article names that differ from a more frequent `usual_spelling` only in case, spaces or Unicode form.
+
+    The reports compare names exactly, so such variants split an article's sales.
+    """
+    same_name = Window.partitionBy(F.expr("collate(replace(article, ' ', ''), 'UNICODE_CI')"))
+    return (
+        sales.where("article IS NOT NULL").groupBy("article").agg(F.expr("count(*) AS lines"))
+        .withColumn("usual_spelling", F.first("article").over(same_name.orderBy(F.desc("lines"), "article")))
+        .where("article != usual_spelling")
+    )

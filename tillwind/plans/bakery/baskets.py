@@ -38,7 +38,8 @@ def frequent_sets(
 
 def pair_affinity(sales: DataFrame, min_tickets: int = 5) -> DataFrame:
     """The pairs of articles that share at least `min_tickets` tickets, with confidence both ways and lift."""
-    found = frequent_itemsets(sales.where("quantity > 0"), "ticket_number", "article", max_size=2, min_count=min_tickets)
+    bought = sales.where("quantity > 0")
+    found = frequent_itemsets(bought, "ticket_number", "article", max_size=2, min_count=min_tickets)
     singles, pairs = found.levels
     return (
         pairs.selectExpr("items[0] AS article_a", "items[1] AS article_b", "count AS tickets")

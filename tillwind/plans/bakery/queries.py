@@ -76,6 +76,21 @@ def quantity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.quantity_outliers(_sales(spark, data_dir))
 
 
+def audit_price_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The till lines priced ten times above or below what their article usually cost that month."""
+    return audit.price_slips(_sales(spark, data_dir))
+
+
+def audit_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which till timestamps disagree with the lines' date and time, and by how much."""
+    return audit.clock_drift(_sales(spark, data_dir))
+
+
+def audit_article_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article names that are variants of a more frequent spelling."""
+    return audit.article_spellings(_sales(spark, data_dir))
+
+
 def bakery_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bakery's revenue so far at every moment of sale."""
     return reports.running_revenue(_sales(spark, data_dir))

@@ -8,7 +8,8 @@ held (ticket_number, articles) AS (
     WHERE len(articles) < 5 AND (len(articles) = 0 OR article > articles[-1])
     QUALIFY count(*) OVER (PARTITION BY articles, article) >= (SELECT greatest(5, count(*) / 500) FROM baskets)
 )
-SELECT articles, len(articles)::INT AS set_size, count(*) AS tickets, count(*) / (SELECT count(*) FROM baskets) AS support
+SELECT articles, len(articles)::INT AS set_size, count(*) AS tickets,
+       count(*) / (SELECT count(*) FROM baskets) AS support
 FROM held
 WHERE len(articles) > 0
 GROUP BY articles

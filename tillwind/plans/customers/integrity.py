@@ -7,7 +7,7 @@ from tillwind.functions.amounts import total
 from tillwind.operators.components import connected_components, star_edges
 from tillwind.operators.skew import find_hot_keys, salted_join
 from tillwind.operators.stack import constant_rows, stack
-from tillwind.plans.customers.star import Star
+from tillwind.plans.customers.star import Star, with_week
 from tillwind.workspace import checkpoint
 
 # Each foreign key of the star, and the column that it points to.
@@ -57,6 +57,22 @@ def dangling_keys(star: Star) -> DataFrame:
     )
 
 
+def misdated_facts(star: Star) -> DataFrame:
+    """For each fact table, how many rows a date key books in one week although their date lies in another."""
+    facts = stack(
+        [
+            star.conversions.selectExpr("'conversions' AS fact", "fk_conversion_date AS key", "conversion_date AS day"),
+            star.orders.selectExpr("'order_facts' AS fact", "fk_order_date AS key", "order_date AS day"),
+        ]
+    )
+    days = star.dates.groupBy(F.expr("calendar_date AS day")).agg(F.expr("min(year_week) AS dated_week"))
+    return (
+        with_week(facts.groupBy("fact", "key", "day").count(), star.dates, "key", "booked_week")
+        .join(days, "day").where("booked_week != dated_week")
+        .groupBy("fact", "booked_week", "dated_week").agg(F.expr("sum(count) AS misdated_rows"))
+    )
+
+
 def reconcile_first_orders(star: Star) -> DataFrame:
     """The `issue`s of each conversion's first order, each with the number of `lines` that show it.
 

@@ -47,6 +47,11 @@ def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.dangling_keys(Star.read(spark, data_dir))
 
 
+def misdated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversions and order lines that the weekly figures book in another week than their date's."""
+    return integrity.misdated_facts(Star.read(spark, data_dir))
+
+
 def first_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversions whose first order is missing, has several lines, or disagrees with them or itself."""
     return integrity.reconcile_first_orders(Star.read(spark, data_dir))

@@ -1,19 +1,32 @@
-WITH links (link, keys, targets) AS (
-    VALUES
-    ('conversions.fk_customer', (SELECT list(fk_customer) FROM conversions), (SELECT list(sk_customer) FROM customer_dimension)),
-    ('conversions.fk_product', (SELECT list(fk_product) FROM conversions), (SELECT list(sk_product) FROM product_dimension)),
-    ('conversions.fk_conversion_date', (SELECT list(fk_conversion_date) FROM conversions), (SELECT list(sk_date) FROM date_dimension)),
-    ('conversions.order_number', (SELECT list(order_number) FROM conversions), (SELECT list(order_number) FROM order_facts)),
-    ('order_facts.fk_customer', (SELECT list(fk_customer) FROM order_facts), (SELECT list(sk_customer) FROM customer_dimension)),
-    ('order_facts.fk_product', (SELECT list(fk_product) FROM order_facts), (SELECT list(sk_product) FROM product_dimension)),
-    ('order_facts.fk_order_date', (SELECT list(fk_order_date) FROM order_facts), (SELECT list(sk_date) FROM date_dimension))
-),
-orphans AS (
-    SELECT *
-    FROM (SELECT link, unnest(keys) AS key FROM links)
-    ANTI JOIN (SELECT link, unnest(targets) AS key FROM links) USING (link, key)
+WITH keys (link, key, known) AS (
+    SELECT 'conversions.fk_customer', fk_customer, fk_customer IN (SELECT sk_customer FROM customer_dimension)
+    FROM conversions
+    UNION ALL
+    SELECT 'conversions.fk_product', fk_product, fk_product IN (SELECT sk_product FROM product_dimension)
+    FROM conversions
+    UNION ALL
+    SELECT 'conversions.fk_conversion_date', fk_conversion_date,
+           fk_conversion_date IN (SELECT sk_date FROM date_dimension)
+    FROM conversions
+    UNION ALL
+    SELECT 'conversions.order_number', order_number, order_number IN (SELECT order_number FROM order_facts)
+    FROM conversions
+    UNION ALL
+    SELECT 'order_facts.fk_customer', fk_customer, fk_customer IN (SELECT sk_customer FROM customer_dimension)
+    FROM order_facts
+    UNION ALL
+    SELECT 'order_facts.fk_product', fk_product, fk_product IN (SELECT sk_product FROM product_dimension)
+    FROM order_facts
+    UNION ALL
+    SELECT 'order_facts.fk_order_date', fk_order_date, fk_order_date IN (SELECT sk_date FROM date_dimension)
+    FROM order_facts
 )
-SELECT link, total_rows, null_rows, count(key) AS orphan_rows, count(DISTINCT key) AS orphan_keys
-FROM (SELECT link, coalesce(len(keys), 0) AS total_rows, coalesce(len(keys) - list_count(keys), 0) AS null_rows FROM links)
-LEFT JOIN orphans USING (link)
-GROUP BY ALL
+SELECT link, count(keys.link) AS total_rows, count(keys.link) - count(key) AS null_rows,
+       count(key) FILTER (known IS NOT TRUE) AS orphan_rows,
+       count(DISTINCT key) FILTER (known IS NOT TRUE) AS orphan_keys
+FROM unnest([
+    'conversions.fk_customer', 'conversions.fk_product', 'conversions.fk_conversion_date', 'conversions.order_number',
+    'order_facts.fk_customer', 'order_facts.fk_product', 'order_facts.fk_order_date'
+]) AS links (link)
+LEFT JOIN keys USING (link)
+GROUP BY link

@@ -1,7 +1,8 @@
 WITH active AS (SELECT fk_customer, week, min(week) OVER (PARTITION BY fk_customer) AS first_week FROM ${weekly_spend}),
 compared AS (
     SELECT week, first_week, was_active
-    FROM active FULL JOIN (SELECT fk_customer, week + 1 AS week, true AS was_active FROM active) USING (fk_customer, week)
+    FROM active
+    FULL JOIN (SELECT fk_customer, week + 1 AS week, true AS was_active FROM active) USING (fk_customer, week)
 )
 SELECT year_week AS order_week,
        count(first_week) AS active_customers,

@@ -33,6 +33,11 @@ def death_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.audit_pages(_pages(spark, data_dir))
 
 
+def yearly_deaths_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much records repeated on overlapping pages inflate each year's deaths."""
+    return yearly.overcount(_records(spark, data_dir))
+
+
 def place_yearly_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place's yearly deaths with running total, five-year mean and peak month."""
     return yearly.yearly_figures(_records(spark, data_dir), by=["place"])

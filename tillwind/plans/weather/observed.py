@@ -87,6 +87,26 @@ def precipitation_spells(history: DataFrame) -> DataFrame:
     )
 
 
+def temperature_spikes(history: DataFrame, degrees: int = 10) -> DataFrame:
+    """The observations at least `degrees` above, or below, both the hour before and the hour after."""
+    series = Window.partitionBy("postal_code").orderBy("dt")
+    return (
+        observations(history, "temperature")
+        .select(
+            "postal_code",
+            from_epoch("dt").alias("reading_time"),
+            "temperature",
+            F.max("temperature").over(series.rangeBetween(-HOUR, -HOUR)).alias("hour_before"),
+            F.max("temperature").over(series.rangeBetween(HOUR, HOUR)).alias("hour_after"),
+        )
+        .dropna()
+        .where(
+            f"""temperature >= greatest(hour_before, hour_after) + {degrees}
+                OR temperature <= least(hour_before, hour_after) - {degrees}"""
+        )
+    )
+
+
 def best_timeline(responses: Mapping[Feed, DataFrame]) -> DataFrame:
     """For each postal code and hour, the most recent reading of the most trusted feed that has one."""
     shown = ["response_id", "weather", "temperature", "humidity"]

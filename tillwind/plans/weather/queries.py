@@ -114,6 +114,11 @@ def precipitation_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return observed.precipitation_spells(read_table(spark, data_dir, HISTORY.responses))
 
 
+def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observed temperatures ten degrees off both neighbouring hours, which are likely sensor faults."""
+    return observed.temperature_spikes(read_table(spark, data_dir, HISTORY.responses))
+
+
 def weather_best_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """One hourly timeline for each postal code: history before current readings before forecasts."""
     return observed.best_timeline(_all_feeds(spark, data_dir))

@@ -42,7 +42,7 @@ class FeedLoader:
             polls = [poll.queried_at for poll in self.unfinished_polls(responses).take(wanted)]
             if polls or not self.ledger.exists:
                 listed = ", ".join(f"TIMESTAMP_NTZ '{poll}'" for poll in polls) or "NULL"
-                self._load_polls(responses.where(f"queried_at IN ({listed})"), f"queried_at IN ({listed})")
+                self._load_polls(responses.where(f"queried_at IN ({listed})"))
             if len(polls) < wanted:
                 return
             max_polls = max_polls and max_polls - wanted
@@ -59,10 +59,12 @@ class FeedLoader:
             "responses - coalesce(fruitful, 0) AS empty_responses",
         )
 
-    def _load_polls(self, responses: DataFrame, of_these_polls: str) -> None:
+    def _load_polls(self, responses: DataFrame) -> None:
         def append_new_answers(table: Table, rows: DataFrame) -> None:
-            stored = table.rows_like(rows).where(of_these_polls).select("response_id").distinct()
-            table.append(rows.join(stored, "response_id", "anti"))
+            if table.exists:
+                stored = table.read(table.partitions_of(responses)).select("response_id").distinct()
+                rows = rows.join(stored, "response_id", "anti").select(*rows.columns)
+            table.append(rows)
 
         with cached(unpack(responses, self.feed)) as unpacked:
             readings = unpacked.where(self.feed.loadable).drop("reason", "body", "dt", "lead_seconds")

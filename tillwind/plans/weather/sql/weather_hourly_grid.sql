@@ -5,6 +5,7 @@ grid AS (
     GROUP BY postal_code
 )
 SELECT grid.*, temperature, date_diff('hour', seen_at, reading_time)::INT AS hours_stale,
-       CASE WHEN row_number() OVER series >= 24 THEN avg(temperature) OVER (series ROWS 23 PRECEDING) END::DOUBLE AS mean_24h
+       CASE WHEN row_number() OVER series >= 24 THEN avg(temperature) OVER (series ROWS 23 PRECEDING) END::DOUBLE
+           AS mean_24h
 FROM grid ASOF JOIN seen ON grid.postal_code = seen.postal_code AND reading_time >= seen_at
 WINDOW series AS (PARTITION BY grid.postal_code ORDER BY reading_time)

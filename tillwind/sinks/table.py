@@ -130,6 +130,13 @@ class Table:
         values = frame.selectExpr(f"coalesce(CAST({expression} AS STRING), '{_NULL_PARTITION}')").distinct()
         return {f"{column}={value}" for (value,) in values.collect()}
 
+    def split_at(self, frame: DataFrame) -> tuple[set[str], set[str]]:
+        """The stored partitions before the earliest into which `frame` falls, and those from that one on."""
+        stored = set(self._state.folders)
+        earliest = min(self.partitions_of(frame), default=None) if stored else None
+        onwards = {partition for partition in stored if earliest is not None and partition >= earliest}
+        return stored - onwards, onwards
+
     def replace(self, frame: DataFrame) -> None:
         """Make `frame` the whole content of the table."""
         self._commit(frame, set(self._state.folders), None)
@@ -160,6 +167,10 @@ class Table:
         sums = [F.expr(f"sum({column}) AS {column}") for column in changes.columns if column not in keys]
         self.merge(changes, lambda rows: rows.groupBy(*keys).agg(*sums), batch)
 
+    def compact(self) -> None:
+        """Rewrite a table that has grown by many appends into few files; its rows and batches stay."""
+        self.replace(self.clustered(self.read()))
+
     def clustered(self, frame: DataFrame) -> DataFrame:
         """`frame` shuffled so that each partition gets few files, and a large one still many tasks."""
         if self.partitioning is None:

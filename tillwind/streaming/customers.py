@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from tillwind.functions.amounts import money_total
 from tillwind.operators.series import number_runs
+from tillwind.operators.stack import stack
 from tillwind.plans.customers.star import WEEKLY_TOTALS, weekly_totals, with_product, with_week
-from tillwind.sinks.table import Table, by_bucket
+from tillwind.sinks.table import Partitioning, Table
 from tillwind.streaming.joins import start_join
 from tillwind.streaming.runner import Running, start
 from tillwind.workspace import run_together
 
+BY_TEN_WEEKS = Partitioning("weeks", "left(order_week, 7)")
+BY_QUARTER_OF_END = Partitioning("quarter", "trunc(last_order_date, 'quarter')")
+
 
 def start_conversion_orders(
     conversions: DataFrame, orders: DataFrame, products: DataFrame, output: str, every: str | None = None
@@ -35,23 +39,31 @@ def start_conversion_orders(
 def start_week_totals(orders: DataFrame, dates: DataFrame, output: str, every: str | None = None) -> Running:
     """Keep `customer_weeks`: weekly spend and revenue so far, which a late line corrects in all later weeks.
 
-    Lines without a customer or a known week go to `set_aside`.
+    The weeks before a micro-batch's earliest aren't rewritten. Lines without a customer or a known
+    week go to `set_aside`.
     """
     week = ["fk_customer", "order_week"]
     placed = "fk_customer IS NOT NULL AND order_week IS NOT NULL"
     so_far = Window.partitionBy("fk_customer").orderBy("order_week")
 
-    def combine(rows: DataFrame) -> DataFrame:
-        summed = rows.groupBy(*week).agg(*[F.expr(f"sum({name}) AS {name}") for name in ["lines", *WEEKLY_TOTALS]])
-        return summed.withColumn("cumulative_revenue", F.sum("total_paid_in_week").over(so_far))
+    def upsert(changes: DataFrame, batch: str) -> None:
+        table = Table(changes.sparkSession, f"{output}/customer_weeks", BY_TEN_WEEKS)
+        earlier, onwards = table.split_at(changes)
+        # What was paid before the rewritten weeks enters as a week without a label, which sorts first.
+        brought_forward = table.rows_like(changes, earlier).select("fk_customer", "total_paid_in_week")
+        weeks = (
+            stack([changes, table.rows_like(changes, onwards), brought_forward])
+            .groupBy(*week).agg(*[F.expr(f"sum({name}) AS {name}") for name in ["lines", *WEEKLY_TOTALS]])
+            .withColumn("cumulative_revenue", F.sum("total_paid_in_week").over(so_far))
+        )
+        table.replace_partitions(weeks.where("order_week IS NOT NULL"), onwards, batch)
 
     def handle(lines: DataFrame, batch: str) -> None:
         spark = lines.sparkSession
-        weeks = Table(spark, f"{output}/customer_weeks", by_bucket(spark, "fk_customer"))
         changes = lines.where(placed).groupBy(*week).agg(F.expr("count(*) AS lines"), *weekly_totals())
         run_together(
             spark,
-            partial(weeks.merge, changes, combine, batch),
+            partial(upsert, changes, batch),
             partial(Table(spark, f"{output}/set_aside").append, lines.where(f"NOT ({placed})"), batch),
         )
 
@@ -61,7 +73,8 @@ def start_week_totals(orders: DataFrame, dates: DataFrame, output: str, every: s
 def start_order_streaks(orders: DataFrame, output: str, max_pause_days: int = 14, every: str | None = None) -> Running:
     """Keep `streaks`: each customer's runs of orders without a longer pause. A late line may join two.
 
-    The streaks are all the state there is: a new order day is a streak of its own until it is merged.
+    The streaks are all the state there is: a new order day is a streak of its own until it is
+    merged. Those that ended too early to be continued by a micro-batch aren't read.
     """
 
     def handle(lines: DataFrame, batch: str) -> None:
@@ -71,8 +84,10 @@ def start_order_streaks(orders: DataFrame, output: str, max_pause_days: int = 14
         changes = days.selectExpr(
             "fk_customer", "order_date AS first_order_date", "order_date AS last_order_date", "lines", "revenue"
         )
-        streaks = Table(lines.sparkSession, f"{output}/streaks", by_bucket(lines.sparkSession, "fk_customer"))
-        streaks.merge(changes, partial(_merge_streaks, max_pause_days=max_pause_days), batch)
+        table = Table(lines.sparkSession, f"{output}/streaks", BY_QUARTER_OF_END)
+        _, in_reach = table.split_at(lines.selectExpr(f"date_sub(order_date, {max_pause_days}) AS last_order_date"))
+        streaks = _merge_streaks(table.rows_like(changes, in_reach).union(changes), max_pause_days)
+        table.replace_partitions(streaks, in_reach, batch)
 
     return start(orders.dropna(subset=["fk_customer", "order_date"]), handle, f"{output}/progress", every)
 
