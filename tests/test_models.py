@@ -152,6 +152,7 @@ def test_recommendations_fall_back_on_popularity_and_end_with_the_catalogue(spar
     found = recommend(
         frame_of(spark, purchases, "fk_customer bigint, sk_product bigint"),
         frame_of(spark, [(10,), (20,), (30,), (40,)], "sk_product bigint"),
+        min_lift=1.5,
     )
     assert rows(found.where("fk_customer IN (3, 7)")) == [(3, 1, 20), (3, 2, 30), (3, 3, 40), (7, 1, 40)]
 

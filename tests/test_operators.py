@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows
 from tests.odd_tables import frame_of
 from tillwind.functions.geo import point
-from tillwind.operators import components, proximity
+from tillwind.operators import components, proximity, skew
 from tillwind.operators.itemsets import frequent_itemsets
 from tillwind.operators.quality import count_copies, expand_copies
 from tillwind.operators.ranking import global_rank
@@ -55,6 +55,16 @@ def test_salted_join_equals_the_plain_join_and_splits_its_hot_keys(spark, skewed
     assert largest_share(salted.checkpoint()) < 0.3 < largest_share(plain.checkpoint())
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [(10_000, True), (100, False)])
+def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, skewed, monkeypatch, capsys, limit, broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
+    lookup = spark.range(100).selectExpr("id AS key", "-id AS found")
+    joined = skew.lookup_join(skewed, lookup, ["key"], "left")
+    joined.explain()
+    assert ("SortMergeJoin" not in capsys.readouterr().out) == broadcast
+    assert_same_rows(rows(joined), rows(skewed.join(lookup, "key", "left")))
+
+
 def test_joins_that_would_return_copied_rows_are_refused(skewed):
     with pytest.raises(ValueError, match="can't be salted"):
         salted_join(skewed, skewed, ["key"], "full")

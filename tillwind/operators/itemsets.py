@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwind.operators.skew import salted_join
+from tillwind.operators.skew import lookup_join, salted_join
 from tillwind.operators.stack import stack
 from tillwind.workspace import checkpoint, run_together
 
@@ -55,7 +55,7 @@ def frequent_itemsets(
         .withColumn("items", F.array("item"))
     )
     unfolded = (
-        salted_join(members.where("slot = 0"), singles.select("item", "id"), ["item"])
+        lookup_join(members.where("slot = 0"), singles.select("item", "id"), ["item"])
         .groupBy("basket").agg(F.expr("sort_array(collect_list(id)) AS rest"), F.expr("1L AS weight"))
     )
     levels, conditional = [singles], _grow(unfolded, new_prefix="head")

@@ -74,10 +74,12 @@ def _scan(
     if keys and not (find_hot_keys(frame, keys) if hot is None else hot):
         return frame.withColumn(name, aggregate.over(so_far.partitionBy(*keys)))
 
+    # The number of blocks is fixed: Spark would merge them by compressed size, and so gather masses of copies.
     # Range bounds are sampled anew in every execution; the checkpoint fixes them for both readers.
+    tasks = shuffle_width(frame.sparkSession)
     blocks = checkpoint(
         frame.withColumn("_tie", row_salt(frame))
-        .repartitionByRange(*keys, *order_by, "_tie")
+        .repartitionByRange(tasks, *keys, *order_by, "_tie")
         .withColumn("_block", F.spark_partition_id())
         .drop("_tie")
     ).withColumn("_part", F.struct(*keys, "_block"))
@@ -93,7 +95,7 @@ def _scan(
         .where("_carry IS NOT NULL")
     )
     # Hashing would put some blocks together in one task and leave other tasks idle.
-    dealt = blocks.repartitionById(shuffle_width(frame.sparkSession), "_block")
+    dealt = blocks.repartitionById(tasks, "_block")
     scanned = dealt.withColumn("_local", aggregate.over(so_far.partitionBy(*keys, "_block")))
     result = F.expr(_WITH_CARRY[function]).cast(scanned.schema["_local"].dataType)
     return scanned.join(F.broadcast(carries), "_part", "left").select(*frame.columns, result.alias(name))

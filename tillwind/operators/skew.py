@@ -17,6 +17,8 @@ from tillwind.session import shuffle_width
 MIN_HOT_ROWS_SETTING = "spark.tillwind.minHotKeyRows"
 MIN_HOT_ROWS = 2000
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 _SIGHTINGS = 20
 _SALTS_PER_TASK = 4
 
@@ -98,6 +100,17 @@ def salted_join(
     return hot.scatter(rows, "_salt").join(hot.replicate(lookup, "_salt"), [*on, "_salt"], how).drop("_salt")
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to a checkpointed `lookup` that should be small: broadcast if it measures so, else salted.
+
+    Left alone, Spark learns the size of an aggregate only after it has shuffled all of `rows`.
+    """
+    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how)
+
+
 def many_to_many_join(
     left: DataFrame,
     right: DataFrame,

@@ -9,7 +9,7 @@ from tillwind.functions.clock import hour_of_day
 from tillwind.operators import quality
 from tillwind.operators.ranking import winners
 from tillwind.operators.running import preceding_max, running_sum
-from tillwind.operators.skew import find_hot_keys, salted_join
+from tillwind.operators.skew import find_hot_keys, lookup_join, salted_join
 from tillwind.operators.stack import stack
 from tillwind.sinks.table import Partitioning, Table
 from tillwind.workspace import cached, checkpoint, run_together
@@ -73,13 +73,17 @@ def match_refunds(sales: DataFrame, within_days: int = 7) -> DataFrame:
     deal = ["article", "unit_price", "units"]
     line = ["ticket_number", "sale_datetime", "article", "quantity", "unit_price"]
     lines = sales.selectExpr(*line, "abs(CAST(quantity AS BIGINT)) AS units")
-    timeline = stack([lines.where("quantity < 0"), lines.where("quantity > 0").dropna()])
+    sold = lines.where("quantity > 0").dropna()
+    if hot := find_hot_keys(lines, deal):
+        # A deal this frequent is sold many times in one moment, and only the highest ticket of these can match.
+        sold = sold.groupBy(*deal, "quantity", "sale_datetime").agg(F.expr("max(ticket_number) AS ticket_number"))
     looked_back = preceding_max(
-        timeline,
+        stack([sold, lines.where("quantity < 0")]),
         "sale",
         "IF(quantity > 0, struct(sale_datetime, ticket_number), NULL)",
         partition_by=deal,
         order_by=["sale_datetime", F.desc("quantity")],
+        hot=hot,
     )
     recent = f"sale.sale_datetime >= sale_datetime - INTERVAL {within_days} DAYS"
     return looked_back.where("quantity < 0").selectExpr(
@@ -110,7 +114,7 @@ def quantity_outliers(sales: DataFrame, spreads: int = 3) -> DataFrame:
     )
     # No fence lies below this, and most lines do, so they are dropped at the scan.
     suspects = sold.where(f"quantity > {1 + spreads}")
-    outliers = salted_join(suspects, fences, ["article"]).where("quantity > upper_fence")
+    outliers = lookup_join(suspects, checkpoint(fences), ["article"]).where("quantity > upper_fence")
     return outliers.select(*LINE_COLUMNS, "upper_fence")
 
 
@@ -122,13 +126,11 @@ def price_slips(sales: DataFrame, factor: int = 10) -> DataFrame:
     """
     month = ["article", "month"]
     priced = sales.where("unit_price > 0").withColumn("month", F.trunc("sale_date", "month"))
-    prices = priced.groupBy(*month, "unit_price").agg(F.expr("count(*) AS lines"))
+    prices = checkpoint(priced.groupBy(*month, "unit_price").agg(F.expr("count(*) AS lines")))
     usual = winners(prices, month, ["lines", "-unit_price"]).selectExpr(*month, "unit_price AS usual_price")
-    return (
-        salted_join(priced, usual, month)
-        .where(f"unit_price >= usual_price * {factor} OR unit_price * {factor} <= usual_price")
-        .select(*LINE_COLUMNS, "usual_price")
-    )
+    far_off = f"unit_price >= usual_price * {factor} OR unit_price * {factor} <= usual_price"
+    slips = checkpoint(prices.join(usual, month).where(far_off))
+    return lookup_join(priced, slips, [*month, "unit_price"]).select(*LINE_COLUMNS, "usual_price")
 
 
 def clock_drift(sales: DataFrame) -> DataFrame:

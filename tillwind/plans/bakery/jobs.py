@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwind.functions.amounts import money_total, total
 from tillwind.operators import quality
 from tillwind.operators.schema import require_schema
 from tillwind.operators.stack import constant_rows, stack
@@ -60,15 +59,7 @@ class MonthlyArticleSales:
 
     def merge(self, sales: DataFrame, batch: str) -> None:
         """Add a named batch of new or late till lines; only its months are rewritten, and only once."""
-        changes = (
-            sales.dropna(subset=["sale_date", "article"])
-            .groupBy(*reports.sale_month(), "article")
-            .agg(
-                F.expr("count(*) AS lines"),
-                total("quantity").alias("quantity"),
-                money_total(reports.LINE_REVENUE).alias("revenue"),
-            )
-        )
+        changes = reports.named_article_sales(sales, *reports.sale_month())
         self.table.accumulate(changes, ["year", "month", "article"], batch)
 
     def read(self) -> DataFrame:

@@ -19,11 +19,31 @@ def sale_month() -> list[Column]:
     return [F.expr("year(sale_date) AS year"), F.expr("month(sale_date) AS month")]
 
 
+def article_sales(sales: DataFrame, *period: Column | str) -> DataFrame:
+    """The `lines`, `quantity` and `revenue` of each article in each period; a sum of nothing but nulls is null.
+
+    Quantities are first summed for each price. The pass over the lines then adds only integers,
+    which takes half the time of multiplying decimals in it.
+    """
+    by_price = sales.groupBy(*period, "article", "unit_price").agg(
+        F.expr("count(*) AS lines"), F.expr("sum(quantity) AS quantity")
+    )
+    return by_price.groupBy(*by_price.columns[: len(period)], "article").agg(
+        F.expr("sum(lines) AS lines"),
+        F.expr("sum(quantity) AS quantity"),
+        F.expr(f"CAST(sum({LINE_REVENUE}) AS {MONEY}) AS revenue"),
+    )
+
+
+def named_article_sales(sales: DataFrame, *period: Column | str) -> DataFrame:
+    """The `article_sales` of the lines that have a date and an article, with 0 for a sum of nulls."""
+    summed = article_sales(sales.dropna(subset=["sale_date", "article"]), *period)
+    return summed.fillna(0, ["quantity", "revenue"])
+
+
 def top_articles(sales: DataFrame, places: int = 3) -> DataFrame:
     """Each month's best-selling articles by quantity with their revenue, ties kept, sorted by month and rank."""
-    monthly = sales.groupBy(*sale_month(), "article").agg(
-        F.expr("sum(quantity) AS quantity"), F.expr(f"CAST(sum({LINE_REVENUE}) AS {MONEY}) AS revenue")
-    )
+    monthly = article_sales(sales, *sale_month()).drop("lines")
     ranked = top_with_ties(monthly, ["year", "month"], "quantity", places, "highest_quantity")
     return ranked.orderBy("year", "month", "highest_quantity")
 

@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 from tillwind.operators.itemsets import frequent_itemsets
 from tillwind.operators.models import report_quality
 from tillwind.operators.series import steps
-from tillwind.operators.skew import salted_join
+from tillwind.operators.skew import lookup_join
 from tillwind.operators.stack import stack
+from tillwind.session import shuffle_width
 from tillwind.sinks.table import Table
 from tillwind.workspace import checkpoint
 
-# A pair of products counts as related from this many common buyers on.
+# Two products are related if they have this many common buyers, and this many times more than chance would give.
 MIN_COMMON_BUYERS = 2
+MIN_LIFT = 2.0
 
 
-def recommend(purchases: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:
+def recommend(purchases: DataFrame, products: DataFrame, count: int = 5, min_lift: float = MIN_LIFT) -> DataFrame:
     """For each customer in the distinct `purchases`, the `count` best products they haven't bought, by `position`.
 
-    A product scores the sum of its cosine similarities to the customer's purchases. Where too few
-    score, the most widely bought products fill the list.
+    A product scores the sum of its cosine similarities to the related ones that the customer has
+    bought. Where too few score, the most widely bought products fill the list.
     """
     found = frequent_itemsets(purchases, "fk_customer", "sk_product", max_size=2, min_count=MIN_COMMON_BUYERS)
     singles, pairs = found.levels
@@ -30,15 +32,20 @@ def recommend(purchases: DataFrame, products: DataFrame, count: int = 5) -> Data
         pairs.selectExpr("stack(2, items[0], items[1], items[1], items[0]) AS (sk_product, related)", "count")
         .join(buyers, "sk_product")
         .join(buyers.selectExpr("sk_product AS related", "buyers AS related_buyers"), "related")
+        .where(f"count * {found.baskets}D >= {min_lift}D * buyers * related_buyers")
         .selectExpr("sk_product", "related", "count / sqrt(buyers) / sqrt(related_buyers) AS score")
     )
-    scored = salted_join(purchases, similar, ["sk_product"]).selectExpr("fk_customer", "related AS sk_product", "score")
+    # The join multiplies the purchases, so they are spread by rows and not by their small size in bytes.
+    dealt = purchases.repartition(shuffle_width(purchases.sparkSession), "fk_customer")
+    scored = lookup_join(dealt, checkpoint(similar), ["sk_product"]).selectExpr(
+        "fk_customer", "related AS sk_product", "score"
+    )
 
     most_bought = Window.orderBy(F.desc_nulls_last("buyers"), "sk_product")
     catalogue = products.join(buyers, "sk_product", "left").withColumn("popularity", F.row_number().over(most_bought))
     # Among the first n + count products by popularity, a buyer of n lacks at least count.
     fallback = (
-        purchases.groupBy("fk_customer").agg(F.expr("count(*) AS owned"))
+        dealt.groupBy("fk_customer").agg(F.expr("count(*) AS owned"))
         .select("fk_customer", steps(1, f"owned + {count}").alias("popularity"))
         .join(catalogue.select("sk_product", "popularity"), "popularity")
     )

@@ -59,6 +59,9 @@ def with_span(conversions: DataFrame, star: Star, closing_week: str | None) -> D
 def within_spans(spans: DataFrame, stretches: DataFrame, totals: Sequence[str], hot: HotKeys) -> DataFrame:
     """Each span with its customer's stretches, cut to it. A stretch that loses its first week loses its totals."""
     cut = {name: F.expr(f"IF(week >= first_week, {name}, 0)") for name in totals}
+    if hot:
+        # Should Spark broadcast the stretches, the salt has no effect and the spans multiply where they lie.
+        spans = spans.repartition(shuffle_width(spans.sparkSession), *spans.columns)
     return (
         salted_join(spans, stretches, ["fk_customer"], hot=hot)
         .where("week <= last_week AND until >= first_week")

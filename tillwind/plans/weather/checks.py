@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tillwind.operators.documents import decode_json
 from tillwind.operators.series import fill_gaps
+from tillwind.operators.skew import lookup_join
 from tillwind.operators.stack import stack
 from tillwind.plans.weather.loads import WEATHER_WIDTHS
 from tillwind.plans.weather.readings import Feed, readings, rejects, unpack
 from tillwind.workspace import checkpoint
 
-MAX_BROADCAST_POLLS = 200_000
-
 
 def all_rejects(responses: Mapping[Feed, DataFrame]) -> DataFrame:
     """The bodies and readings of every `feed` that can't be loaded, with reason and raw body."""
@@ -67,11 +66,10 @@ def poll_coverage(locations: DataFrame, responses: Mapping[Feed, DataFrame]) ->
     )
     polls = attempts.select(*poll).distinct()
     polls = checkpoint(polls.withColumn("number", F.row_number().over(Window.orderBy(*poll))))
-    if (count := polls.count()) <= MAX_BROADCAST_POLLS:
-        polls = F.broadcast(polls)
     listed = attempts.join(codes, "postal_code", "semi")
-    answered = stack([codes.withColumn("number", F.lit(0)), listed.join(polls, poll).select("postal_code", "number")])
-    missing = fill_gaps(answered, ["postal_code"], "number", last=count).where("gap > 0").join(polls, "number")
+    answered = stack([codes.withColumn("number", F.lit(0)), lookup_join(listed, polls, poll)])
+    gaps = fill_gaps(answered.select("postal_code", "number"), ["postal_code"], "number", last=polls.count())
+    missing = lookup_join(gaps.where("gap > 0"), polls, ["number"])
     return stack(
         [
             missing.selectExpr(*poll, "postal_code", "'missing' AS status", "0L AS responses"),

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwind.sources.files import Folder
-from tillwind.sources.tables import SCHEMAS, table_path
+from tillwind.sources.tables import RESPONSE_TABLES, SCHEMAS, table_path
 from tillwind.workspace import new_folder, run_together
 
 BATCHES = 3
@@ -26,10 +26,12 @@ def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     """The Parquet files arriving in `folder` as a stream with the declared schema of `table`.
 
     A micro-batch takes a few files for each core at most, so a backlog is worked off in even steps.
+    Where it takes fewer files than there are cores, JSON bodies are spread before they are decoded.
     """
-    limit = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", min(files_per_batch or limit, limit)).parquet(folder)
+    cores = spark.sparkContext.defaultParallelism
+    files = min(files_per_batch or math.inf, _FILES_PER_CORE * cores)
+    stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files).parquet(folder)
+    return stream.repartition(cores, "response_id") if table in RESPONSE_TABLES and files < cores else stream
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = BATCHES) -> DataFrame:

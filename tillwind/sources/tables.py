@@ -27,6 +27,8 @@ SCHEMAS = {
     "history_responses": WEATHER_RESPONSE,
 }
 
+RESPONSE_TABLES = {name for name in SCHEMAS if name.endswith("_responses")}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table lies: one Parquet file or a folder of them."""
@@ -40,7 +42,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     with fewer splits than there are cores is spread over them.
     """
     table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return spread(table, "response_id") if name.endswith("_responses") else table
+    return spread(table, "response_id") if name in RESPONSE_TABLES else table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwind.functions.amounts import money_total, total
 from tillwind.operators.ranking import top_with_ties
 from tillwind.operators.stack import stack
 from tillwind.plans.bakery.audit import BY_SALE_MONTH, LINE_COLUMNS, LINE_RULES
-from tillwind.plans.bakery.reports import LINE_REVENUE
+from tillwind.plans.bakery.reports import named_article_sales
 from tillwind.sinks.table import Partitioning, Table
 from tillwind.streaming.runner import Running, start
 from tillwind.workspace import cached
@@ -24,15 +23,12 @@ def start_top_articles(sales: DataFrame, output: str, places: int = 3, every: st
     def handle(lines: DataFrame, batch: str) -> None:
         totals = Table(lines.sparkSession, f"{output}/totals", BY_SALE_YEAR)
         board = Table(lines.sparkSession, f"{output}/board", BY_SALE_YEAR)
-        changes = lines.groupBy("sale_date", "article").agg(
-            total("quantity").alias("quantity"), money_total(LINE_REVENUE).alias("revenue")
-        )
-        totals.accumulate(changes, ["sale_date", "article"], batch)
+        totals.accumulate(named_article_sales(lines, "sale_date"), ["sale_date", "article"], batch)
         years = totals.last_written()
         leaders = top_with_ties(totals.read(years), ["sale_date"], "quantity", places, "quantity_rank")
         board.replace_partitions(leaders, years, batch)
 
-    return start(sales.dropna(subset=["sale_date", "article"]), handle, f"{output}/progress", every)
+    return start(sales.select("sale_date", "article", "quantity", "unit_price"), handle, f"{output}/progress", every)
 
 
 def start_quality_counters(sales: DataFrame, output: str, every: str | None = None) -> Running:

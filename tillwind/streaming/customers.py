@@ -89,7 +89,8 @@ def start_order_streaks(orders: DataFrame, output: str, max_pause_days: int = 14
         streaks = _merge_streaks(table.rows_like(changes, in_reach).union(changes), max_pause_days)
         table.replace_partitions(streaks, in_reach, batch)
 
-    return start(orders.dropna(subset=["fk_customer", "order_date"]), handle, f"{output}/progress", every)
+    dated = orders.select("fk_customer", "order_date", "price_paid").dropna(subset=["fk_customer", "order_date"])
+    return start(dated, handle, f"{output}/progress", every)
 
 
 def _merge_streaks(streaks: DataFrame, max_pause_days: int) -> DataFrame:
