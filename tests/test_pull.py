@@ -61,10 +61,11 @@ def test_failed_requests_cost_only_their_own_rows(locations, tmp_path):
 def test_the_register_is_pulled_past_its_record_cap(spark, tmp_path):
     def fetch(url, headers, timeout):
         offset, limit = (int(part.split("=")[1]) for part in url.split("&"))
+        limit = min(limit, 5)
         return json.dumps({"result": {"limit": limit, "records": [{"_id": n} for n in range(23)][offset:][:limit]}})
 
-    landing = f"{tmp_path}/death_responses.parquet"
-    pull_register(spark, HttpService("{request}", fetch=fetch), landing, RUN, page_records=5, pages_at_once=2)
+    service, landing = HttpService("{request}", tasks=2, fetch=fetch), f"{tmp_path}/death_responses.parquet"
+    pull_register(spark, service, landing, RUN, page_records=100, pages_at_once=2)
     audit = QUERIES["death_pull_audit"](spark, str(tmp_path))
     assert rows(audit.selectExpr("sum(records)", "sum(repeated_records)", "count(*)")) == [(23, 0, 6)]
 

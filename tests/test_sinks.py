@@ -36,6 +36,12 @@ def test_replace_and_append(spark, frame, tmp_path):
         table.append(frame((4, 4)).drop("amount"))
 
 
+def test_micro_batches_are_taken_once_by_a_table_opened_anew_each_time(spark, frame, tmp_path):
+    for number in [0, 0, 1, 2, 2, 3, 4, 5, 1]:
+        Table(spark, str(tmp_path)).append(frame((number, 1)), number)
+    assert rows(Table(spark, str(tmp_path)).read()) == [(number, 1) for number in range(6)]
+
+
 def test_replacing_deletes_nothing_and_names_what_is_superseded(spark, frame, tmp_path):
     (tmp_path / "notes.txt").write_text("not the table's")
     table = Table(spark, str(tmp_path), BY_TENS)

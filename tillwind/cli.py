@@ -52,7 +52,8 @@ def bakery_clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def customer_360(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild and publish the view customer360.customer360."""
-    return publish_customer_360(Star.read(spark, args.data), f"{args.output}/customer360", args.closing_week)
+    star = Star.read(spark, args.data)
+    return publish_customer_360(star, f"{args.output}/customer360", args.closing_week, args.whole_orders)
 
 
 def load_deaths(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -109,7 +110,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(query).add_argument("name", choices=QUERIES, metavar="NAME")
     for command in (bakery_report, bakery_audit, bakery_clean, ingest, pull_live):
         add(command)
-    add(customer_360).add_argument("--closing-week", default=CLOSING_WEEK, help="the first week left out")
+    options = add(customer_360)
+    options.add_argument("--closing-week", default=CLOSING_WEEK, help="the week before which open conversions end")
+    options.add_argument("--whole-orders", action="store_true", help="sum a first order's lines into one")
     add(load_deaths).add_argument("--strict", **strict)
     add(load_weather).add_argument("--max-polls", type=int, help="stop after this many polls of each feed")
     options = add(load_feed)

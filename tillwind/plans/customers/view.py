@@ -107,12 +107,13 @@ def publish_customer_360(
     star: Star,
     path: str,
     closing_week: str | None = CLOSING_WEEK,
+    whole_orders: bool = False,
     namespace: str = "customer360",
     view: str = "customer360",
 ) -> DataFrame:
     """Store the customer-360 rows at `path`, publish them as `namespace.view`, and read through the view."""
     table = Table(star.conversions.sparkSession, path)
-    table.replace(customer_360(star, closing_week))
+    table.replace(customer_360(star, closing_week, whole_orders))
     return publish_view(table, namespace, view)
 
 

@@ -9,6 +9,7 @@ retention job what may go. A table has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple, Protocol
@@ -24,6 +25,9 @@ from tillwind.workspace import cached
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 
+Batch = str | int | None
+"""What makes a change happen only once: the name of a delivery, or the rising number of a stream's micro-batch."""
+
 
 class Sink(Protocol):
     """Where a load job puts its rows: a `Table` or a `DatabaseTable`."""
@@ -59,6 +63,19 @@ class _Commit:
     partitioning: Partitioning | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     batches: list[str] = field(default_factory=list)
+    micro_batch: int = -1
+
+
+def _commit_file(number: int) -> str:
+    return f"commits/{number:08d}.json"
+
+
+def _latest_commit(folder: Folder) -> int:
+    """Commits are numbered from 1 without gaps, so the last is found without listing a stream's many thousands."""
+    beyond = 1
+    while folder.has(_commit_file(beyond)):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not folder.has(_commit_file(n))) - 1
 
 
 class Table:
@@ -69,9 +86,8 @@ class Table:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._state = _Commit(partitioning=partitioning)
-        commits = [name for name in self._folder.names("commits") if name.endswith(".json")]
-        if commits:
-            self._state = _Commit(**json.loads(self._folder.read_text(f"commits/{max(commits)}")))
+        if latest := _latest_commit(self._folder):
+            self._state = _Commit(**json.loads(self._folder.read_text(_commit_file(latest))))
             self._state.partitioning = self._state.partitioning and Partitioning(*self._state.partitioning)
 
     @property
@@ -84,9 +100,9 @@ class Table:
         """How the table is divided: as it was created, or as it will be if it doesn't exist yet."""
         return self._state.partitioning
 
-    def holds(self, batch: str | None) -> bool:
-        """Whether the named batch has been committed."""
-        return batch in self._state.batches
+    def holds(self, batch: Batch) -> bool:
+        """Whether the batch has been committed."""
+        return batch <= self._state.micro_batch if isinstance(batch, int) else batch in self._state.batches
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders with the current rows of the table, or of some of its partitions."""
@@ -141,17 +157,17 @@ class Table:
         """Make `frame` the whole content of the table."""
         self._commit(frame, set(self._state.folders), None)
 
-    def append(self, frame: DataFrame, batch: str | None = None) -> None:
+    def append(self, frame: DataFrame, batch: Batch = None) -> None:
         """Add rows, unless they come as a `batch` that the table already holds."""
         if not self.holds(batch):
             self._commit(frame, (), batch)
 
-    def replace_partitions(self, frame: DataFrame, partitions: Collection[str], batch: str | None = None) -> None:
+    def replace_partitions(self, frame: DataFrame, partitions: Collection[str], batch: Batch = None) -> None:
         """Make `frame` the content of `partitions`; the files of all others stay as they are."""
         if not self.holds(batch):
             self._commit(self.clustered(frame), partitions, batch)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch = None) -> None:
         """Upsert: rewrite the partitions that `changes` touch as `combine` of their stored and new rows."""
         if self.holds(batch):
             return
@@ -162,7 +178,7 @@ class Table:
             touched = self.partitions_of(changes)
             self.replace_partitions(combine(self.rows_like(changes, touched).union(changes)), touched, batch)
 
-    def accumulate(self, changes: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
+    def accumulate(self, changes: DataFrame, keys: Sequence[str], batch: Batch = None) -> None:
         """Merge by adding up, for each key, the stored and the new values of all other columns."""
         sums = [F.expr(f"sum({column}) AS {column}") for column in changes.columns if column not in keys]
         self.merge(changes, lambda rows: rows.groupBy(*keys).agg(*sums), batch)
@@ -185,7 +201,7 @@ class Table:
             return frame
         return frame.withColumn(self.partitioning.column, F.expr(self.partitioning.expression))
 
-    def _commit(self, frame: DataFrame, replaced: Collection[str], batch: str | None) -> None:
+    def _commit(self, frame: DataFrame, replaced: Collection[str], batch: Batch) -> None:
         state = self._state
         frame = self._with_partition(frame)
         folders = {name: list(changes) for name, changes in state.folders.items() if name not in replaced}
@@ -199,7 +215,8 @@ class Table:
         for partition in written:
             folders.setdefault(partition, []).append(change)
 
-        batches = state.batches if batch is None else [*state.batches, batch]
-        commit = _Commit(state.number + 1, frame.schema.jsonValue(), state.partitioning, folders, batches)
-        self._folder.create_text(f"commits/{commit.number:08d}.json", json.dumps(asdict(commit)))
+        batches = [*state.batches, batch] if isinstance(batch, str) else state.batches
+        micro_batch = batch if isinstance(batch, int) else state.micro_batch
+        commit = _Commit(state.number + 1, frame.schema.jsonValue(), state.partitioning, folders, batches, micro_batch)
+        self._folder.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
         self._state = commit

@@ -15,12 +15,15 @@ class Folder:
         self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
         self.path: str = self._system.makeQualified(self._path).toString()
 
-    def names(self, subfolder: str = ".") -> list[str]:
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._system.exists(self._child(name))
+
+    def names(self, subfolder: str) -> list[str]:
         """The names in a subfolder, none if it is missing."""
-        path = self._child(subfolder)
-        if not self._system.exists(path):
+        if not self.has(subfolder):
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(path)]
+        return [status.getPath().getName() for status in self._system.listStatus(self._child(subfolder))]
 
     def count_data_files(self) -> int:
         """How many files directly in the folder Spark would read; 0 if the path is itself a file."""

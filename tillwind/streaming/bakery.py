@@ -20,10 +20,10 @@ def start_top_articles(sales: DataFrame, output: str, places: int = 3, every: st
     A refund can push a leader off the board, so the `totals` of all articles are kept beside it.
     """
 
-    def handle(lines: DataFrame, batch: str) -> None:
+    def handle(lines: DataFrame, batch: int) -> None:
         totals = Table(lines.sparkSession, f"{output}/totals", BY_SALE_YEAR)
         board = Table(lines.sparkSession, f"{output}/board", BY_SALE_YEAR)
-        totals.accumulate(named_article_sales(lines, "sale_date"), ["sale_date", "article"], batch)
+        totals.accumulate(named_article_sales(lines, "sale_date").drop("lines"), ["sale_date", "article"], batch)
         years = totals.last_written()
         leaders = top_with_ties(totals.read(years), ["sale_date"], "quantity", places, "quantity_rank")
         board.replace_partitions(leaders, years, batch)
@@ -37,7 +37,7 @@ def start_quality_counters(sales: DataFrame, output: str, every: str | None = No
     The distinct lines `seen` so far are stored by month, so a copy is known however late it comes.
     """
 
-    def handle(lines: DataFrame, batch: str) -> None:
+    def handle(lines: DataFrame, batch: int) -> None:
         counters = Table(lines.sparkSession, f"{output}/counters")
         seen = Table(lines.sparkSession, f"{output}/seen", BY_SALE_MONTH)
         earlier = seen.rows_like(lines, seen.partitions_of(lines))

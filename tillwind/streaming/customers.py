@@ -46,7 +46,7 @@ def start_week_totals(orders: DataFrame, dates: DataFrame, output: str, every: s
     placed = "fk_customer IS NOT NULL AND order_week IS NOT NULL"
     so_far = Window.partitionBy("fk_customer").orderBy("order_week")
 
-    def upsert(changes: DataFrame, batch: str) -> None:
+    def upsert(changes: DataFrame, batch: int) -> None:
         table = Table(changes.sparkSession, f"{output}/customer_weeks", BY_TEN_WEEKS)
         earlier, onwards = table.split_at(changes)
         # What was paid before the rewritten weeks enters as a week without a label, which sorts first.
@@ -58,7 +58,7 @@ def start_week_totals(orders: DataFrame, dates: DataFrame, output: str, every: s
         )
         table.replace_partitions(weeks.where("order_week IS NOT NULL"), onwards, batch)
 
-    def handle(lines: DataFrame, batch: str) -> None:
+    def handle(lines: DataFrame, batch: int) -> None:
         spark = lines.sparkSession
         changes = lines.where(placed).groupBy(*week).agg(F.expr("count(*) AS lines"), *weekly_totals())
         run_together(
@@ -77,7 +77,7 @@ def start_order_streaks(orders: DataFrame, output: str, max_pause_days: int = 14
     merged. Those that ended too early to be continued by a micro-batch aren't read.
     """
 
-    def handle(lines: DataFrame, batch: str) -> None:
+    def handle(lines: DataFrame, batch: int) -> None:
         days = lines.groupBy("fk_customer", "order_date").agg(
             F.expr("count(*) AS lines"), money_total("price_paid").alias("revenue")
         )

@@ -37,7 +37,7 @@ def start_join(
     def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         return rows.where("is_left").select(*left.columns), rows.where("NOT is_left").select(*right.columns)
 
-    def handle(rows: DataFrame, batch: str) -> None:
+    def handle(rows: DataFrame, batch: int) -> None:
         spark = rows.sparkSession
         pairs, waiting = Table(spark, f"{output}/{name}"), Table(spark, f"{output}/waiting")
         with cached(rows):

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-BatchHandler = Callable[[DataFrame, str], None]
+BatchHandler = Callable[[DataFrame, int], None]
 
 Running = list[StreamingQuery]
 """The started queries that make up one job."""
@@ -21,7 +21,7 @@ Running = list[StreamingQuery]
 def start(
     stream: DataFrame, handle: BatchHandler, progress: str, every: str | None = None, mode: str = "append"
 ) -> Running:
-    """Hand each micro-batch with its name to `handle`, resuming from what the folder `progress` records.
+    """Hand each micro-batch with its number to `handle`, resuming from what the folder `progress` records.
 
     With an interval such as `1 minute` in `every`, the job runs until it is stopped; without, it
     works off what has arrived and ends.
@@ -29,7 +29,7 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda rows, number: handle(rows, f"micro-batch-{number}"))
+        .foreachBatch(handle)
         .option("checkpointLocation", progress)
         .trigger(**trigger)
     )

@@ -34,7 +34,7 @@ def start_append(
         for feed, answers in [(CURRENT, current), (FORECAST, forecasts), (HISTORY, history)]
     )
 
-    def handle(rows: DataFrame, batch: str) -> None:
+    def handle(rows: DataFrame, batch: int) -> None:
         spark = rows.sparkSession
         with cached(rows):
             loadable = rows.where("loadable").select("feed", *READING_COLUMNS)
@@ -55,7 +55,7 @@ def start_history_dedupe(history: DataFrame, output: str, every: str | None = No
     """
     columns = ["postal_code", "reading_time", "weather", "temperature", "humidity"]
 
-    def handle(rows: DataFrame, batch: str) -> None:
+    def handle(rows: DataFrame, batch: int) -> None:
         table = Table(rows.sparkSession, f"{output}/readings", BY_READING_DATE)
         with cached(rows.distinct()) as arrived:
             unseen = arrived.join(table.rows_like(arrived, table.partitions_of(arrived)), columns, "anti")
@@ -99,7 +99,7 @@ def start_city_windows(current: DataFrame, output: str, stale_hours: int = 2, ev
     by_day = Partitioning("window_date", "CAST(window_start AS DATE)")
     upsert = _upsert_counted(f"{output}/windows", by_day, ["province", "city", "window_start"])
 
-    def set_aside(rows: DataFrame, batch: str) -> None:
+    def set_aside(rows: DataFrame, batch: int) -> None:
         Table(rows.sparkSession, f"{output}/stale").append(rows, batch)
 
     return [
@@ -136,7 +136,7 @@ def _upsert_counted(path: str, partitioning: Partitioning, keys: list[str]) -> B
     saves a batch only when its rows are read.
     """
 
-    def handle(updates: DataFrame, batch: str) -> None:
+    def handle(updates: DataFrame, batch: int) -> None:
         # The shuffle sheds the aggregate's sort order, with which Spark 4.1 fails to cache a micro-batch.
         updates = updates.repartition(*keys)
         Table(updates.sparkSession, path, partitioning).merge(updates, lambda rows: winners(rows, keys, ["readings"]))
