@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
+from functools import cache
 
 import pytest
 
@@ -10,36 +11,35 @@ from tests.conftest import large_scale_plans
 from tillwind import plain_sql
 from tillwind.catalog import QUERIES
 
+CASES = [
+    (tables, name)
+    for tables in ("sample", "odd", "empty")
+    for name in QUERIES
+    if name in plain_sql.names() or tables == "empty"
+]
+
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_root, odd_data, empty_data):
-    """The checks of all selected queries on one data folder; they run side by side because each is mostly latency."""
-    data = {"sample": str(data_root / "sf0.001"), "odd": odd_data, "empty": empty_data}[request.param]
+    """Gives the checks of all selected queries on one set of tables, run side by side as each is mostly latency."""
+    folders = {"sample": str(data_root / "sf0.001"), "odd": odd_data, "empty": empty_data}
+    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_query"]
 
-    def check(name):
-        result = QUERIES[name](spark, data)
+    def check(tables, name):
+        result = QUERIES[name](spark, folders[tables])
         if name in plain_sql.names():
-            assert_matches_sql(result, plain_sql.statement(name), data)
+            assert_matches_sql(result, plain_sql.statement(name), folders[tables])
         else:
-            assert request.param != "empty" or rows(result) == []
+            assert rows(result) == []
 
-    selected = [
-        item.callspec.params["name"]
-        for item in request.session.items
-        if item.originalname == "test_query" and item.callspec.params["outcomes"] == request.param
-    ]
-    with large_scale_plans(spark) if request.param == "odd" else nullcontext(), ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(check, name) for name in selected}
+    @cache
+    def check_all(tables):
+        with large_scale_plans(spark) if tables == "odd" else nullcontext(), ThreadPoolExecutor(6) as pool:
+            return {case["name"]: pool.submit(check, **case) for case in selected if case["tables"] == tables}
 
-
-CASES = [
-    (data, name)
-    for data in ("sample", "odd", "empty")
-    for name in QUERIES
-    if name in plain_sql.names() or data == "empty"
-]
+    return check_all
 
 
-@pytest.mark.parametrize(("outcomes", "name"), CASES, indirect=["outcomes"], scope="module")
-def test_query(outcomes, name):
-    outcomes[name].result()
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query(outcomes, tables, name):
+    outcomes(tables)[name].result()

@@ -9,6 +9,7 @@ import pytest
 from tests.compare import rows
 from tests.odd_tables import frame_of
 from tillwind.sinks.database import Connection, DatabaseTable, ReadRange
+from tillwind.sinks.export import read_with_positions, write_sorted
 from tillwind.sinks.table import Partitioning, Table
 from tillwind.workspace import shared_folder
 
@@ -83,6 +84,17 @@ def test_a_table_keeps_its_partitioning_and_refuses_an_overtaken_writer(spark, f
         overtaken.append(frame((2, 2)))
 
 
+@pytest.mark.parametrize("source", ["computed", "json"])
+def test_a_sorted_export_needs_no_parquet_source(spark, frame, tmp_path, source):
+    pairs = frame((2, 0), (1, 0), (2, 0))
+    if source == "json":
+        pairs.write.json(f"{tmp_path}/lines")
+        pairs = spark.read.schema(pairs.schema).json(f"{tmp_path}/lines")
+    table = Table(spark, f"{tmp_path}/export")
+    write_sorted(pairs, ["key"], table)
+    assert rows(read_with_positions(table)) == [(1, 1, 0), (2, 2, 0), (3, 2, 0)]
+
+
 def test_a_database_table_keeps_nulls_spaces_and_repeats(spark):
     connection = Connection(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     table = DatabaseTable(spark, connection, "things", {"a": 3, "b": 3}, batch_rows=2, read_range=ReadRange("n", 0, 9))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ MAX_FILES = 100_000
 
 def write_sorted(frame: DataFrame, order: Sequence[Column | str], table: Table) -> None:
     """Replace `table` by the rows in `order`. Tied rows are spread over as many files as they need."""
-    salted = frame.withColumn("_tie", row_salt(frame))
+    salted = frame.withColumn("_tie", _tie_break(frame))
     files = [MAX_FILES] if shuffle_width(frame.sparkSession) > MAX_FILES else []
     table.replace(salted.repartitionByRange(*files, *order, "_tie").drop("_tie").sortWithinPartitions(*order))
 
@@ -33,3 +34,14 @@ def read_with_positions(table: Table) -> DataFrame:
     return rows.join(F.broadcast(starts), "_file").selectExpr(
         "coalesce(_before, 0) + _row + 1 AS position", *stored.columns
     )
+
+
+def _tie_break(frame: DataFrame) -> Column:
+    """A row's place in its source file tells even identical neighbours apart, and is the same on a retry."""
+    try:
+        source = frame.metadataColumn("_metadata")
+    except AnalysisException:
+        return row_salt(frame)
+    if "row_index" not in frame.select(source).schema[0].dataType.names:
+        return row_salt(frame)
+    return F.xxhash64(source.file_path, source.row_index)
