@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
@@ -32,12 +33,12 @@ class LinearModel:
     penalty: float = 1e-3
 
     def train(self, examples: DataFrame, output: str) -> str:
-        """Fit the model, store it in a new folder under `output`, and return that folder."""
+        """Fit the model, store it in a new, dated folder under `output`, and return that folder."""
         # One featureless example of each outcome is a weak prior that keeps the fit defined on any data.
         prior = constant_rows(examples.sparkSession, "explode(array(0D, 1D)) AS label")
         labelled = stack([examples.withColumn("label", F.expr(f"CAST({self.label} AS DOUBLE)")), prior])
         learner = GeneralizedLinearRegression(family=self.family, regParam=self.penalty, maxIter=12, tol=1e-2)
-        path = f"{output}/model/{uuid.uuid4().hex}"
+        path = f"{output}/model/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
         learner.fit(self._with_features(labelled).select("label", "features")).save(path)
         return path
 

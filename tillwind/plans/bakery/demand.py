@@ -18,6 +18,9 @@ BULK_QUANTITY = 10
 # How far around the same time of year the past is looked at, as a standard deviation in days.
 SEASON_DAYS = 20
 
+# Growth is compounded over this many years at most, so that a wildly misdated line can't swamp an article.
+GROWTH_YEARS = 5
+
 # Daily sales are skewed counts. Their median, which has the least absolute error, lies about this far below their mean.
 MEDIAN_SHORTFALL = 0.5
 
@@ -98,8 +101,9 @@ def train_demand_model(history: DataFrame, target: date) -> DataFrame:
         )
         .first()
     )
+    growth_since = f"pow({bakery.growth}D, least({years_back}, {GROWTH_YEARS}))"
     return daily.groupBy("article").agg(
-        F.expr(f"sum(demand * {nearness} * pow({bakery.growth}D, {years_back})) / {bakery.weight}D AS daily_rate"),
+        F.expr(f"sum(demand * {nearness} * {growth_since}) / {bakery.weight}D AS daily_rate"),
         F.lit(bakery.weekday_factors).alias("weekday_factors"),
         F.expr("sum(quantity) AS training_quantity"),
         F.lit(bakery.first_day).cast("date").alias("trained_since"),

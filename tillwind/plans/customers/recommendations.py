@@ -33,7 +33,8 @@ def recommend(purchases: DataFrame, products: DataFrame, count: int = 5, min_lif
         .join(buyers, "sk_product")
         .join(buyers.selectExpr("sk_product AS related", "buyers AS related_buyers"), "related")
         .where(f"count * {found.baskets}D >= {min_lift}D * buyers * related_buyers")
-        .selectExpr("sk_product", "related", "count / sqrt(buyers) / sqrt(related_buyers) AS score")
+        # Whole millionths add up alike in any order, so ties fall the same way in every run.
+        .selectExpr("sk_product", "related", "bigint(1E6 * count / sqrt(buyers) / sqrt(related_buyers)) AS score")
     )
     # The join multiplies the purchases, so they are spread by rows and not by their small size in bytes.
     dealt = purchases.repartition(shuffle_width(purchases.sparkSession), "fk_customer")

@@ -119,7 +119,7 @@ class Table:
         return {partition for partition, changes in self._state.folders.items() if changes[-1].startswith(prefix)}
 
     def superseded_folders(self) -> list[str]:
-        """The changes of which the current state reads nothing: replaced ones and unfinished ones."""
+        """The changes of which the current state reads nothing. Ask while no writer runs: unfinished ones count."""
         used = {change for changes in self._state.folders.values() for change in changes}
         return [f"{self.path}/data/{change}" for change in sorted(set(self._folder.names("data")) - used)]
 
