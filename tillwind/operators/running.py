@@ -1,9 +1,9 @@
 """Running aggregates over groups of any size, up to the whole table.
 
-A window sends each group to one task. Where a group is too large for that, the ordered rows are
-cut into blocks of even size; every block is scanned on its own and then corrected by what the
-earlier blocks of its group add up to. Rows that tie in the order come one after another, as in a
-`ROWS` frame.
+A window sends each group to one task, and that is how ordinary groups are handled. Only the rows
+of groups too large for one task are cut into ordered blocks of even size; every block is scanned
+on its own and then corrected by what the earlier blocks of its group add up to. Rows that tie in
+the order come one after another, as in a `ROWS` frame.
 """
 
 from collections.abc import Sequence
@@ -71,9 +71,25 @@ def _scan(
 ) -> DataFrame:
     aggregate = F.expr(f"{function}({value})")
     so_far = Window.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, frame_end)
-    if keys and not (find_hot_keys(frame, keys) if hot is None else hot):
-        return frame.withColumn(name, aggregate.over(so_far.partitionBy(*keys)))
+    if not keys:
+        return _scan_in_blocks(frame, name, function, aggregate, order_by, keys, so_far)
+    hot = find_hot_keys(frame, keys) if hot is None else hot
+    ordinary = frame.where(~hot.holds()).withColumn(name, aggregate.over(so_far.partitionBy(*keys)))
+    if not hot:
+        return ordinary
+    oversized = _scan_in_blocks(frame.where(hot.holds()), name, function, aggregate, order_by, keys, so_far)
+    return ordinary.unionByName(oversized)
 
+
+def _scan_in_blocks(
+    frame: DataFrame,
+    name: str,
+    function: str,
+    aggregate: Column,
+    order_by: Order,
+    keys: Sequence[str],
+    so_far: WindowSpec,
+) -> DataFrame:
     # The number of blocks is fixed: Spark would merge them by compressed size, and so gather masses of copies.
     # Range bounds are sampled anew in every execution; the checkpoint fixes them for both readers.
     tasks = shuffle_width(frame.sparkSession)

@@ -33,6 +33,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.ways)
 
+    def holds(self) -> Column:
+        """Whether the row's key is one of them."""
+        listed = ", ".join(f"{key}L" for key in self.ways)
+        return F.expr(f"{self.key_hash} IN ({listed})" if self else "false")
+
     def with_ways(self, frame: DataFrame) -> DataFrame:
         """Add `_ways`, the number of parts into which the row's key is split."""
         listed = [{"_hash": key, "_ways": ways} for key, ways in self.ways.items()]

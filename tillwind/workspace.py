@@ -41,6 +41,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: far smaller on disk, and later readers skip the columns they don't need."""
+    spark = frame.sparkSession
+    folder = new_folder(spark, purpose)
+    frame.write.parquet(folder, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` on the executors while several actions read it; lost blocks are recomputed."""
