@@ -24,6 +24,7 @@ from tillwind.llm.prefix_index import candidate_families, profile_sets
 from tillwind.llm.shingles import Similarity, shingle_sets
 from tillwind.operators.components import connected_components
 from tillwind.operators.skew import find_hot_keys, lookup_join, salted_join
+from tillwind.operators.stack import stack
 from tillwind.workspace import run_together, stored
 
 # What one side of a tile holds on average at most.
@@ -99,12 +100,13 @@ def _join(docs: DataFrame, similarity: Similarity, counter_bits: int, all_links:
     leaders = texts.where("node = leader").dropDuplicates(["family"]).drop("node")
     members = _relate_to_leaders(texts, leaders, similarity)
     groups = stored(_groups(members), "family-groups")
-    tiles, cells = run_together(
+    families = groups.groupBy("family").agg(F.expr("collect_list(struct(*)) AS groups"))
+    answers, cells = run_together(
         docs.sparkSession,
-        lambda: stored(_tiles(pairs, leaders, groups, similarity, all_links), "tiles"),
+        lambda: stored(_compare_leaders(pairs, families.join(leaders, "family"), similarity), "leader-answers"),
         lambda: stored(_cells(members, groups), "cells"),
     )
-    filled = tiles
+    filled = tiles = stored(_tiles(answers, families, similarity, all_links), "tiles")
     for side in "ab":
         sets_of_side = cells.selectExpr(f"cell AS cell_{side}", f"sets AS sets_{side}")
         filled = salted_join(filled, sets_of_side, [f"cell_{side}"], hot=find_hot_keys(tiles, [f"cell_{side}"]))
@@ -112,7 +114,11 @@ def _join(docs: DataFrame, similarity: Similarity, counter_bits: int, all_links:
         partial(_derive_links, similarity, all_links), _LINK_SCHEMA
     )
     if not all_links:
-        links = links.select("a", "b").unionByName(members.where("core").selectExpr("node AS a", "leader AS b"))
+        links = stack([
+            members.where("core").selectExpr("node AS a", "leader AS b"),
+            answers.where("linked").selectExpr("leader_a AS a", "leader_b AS b"),
+            links.select("a", "b"),
+        ])
     return profiles, sets, links
 
 
@@ -170,21 +176,22 @@ def _cells(members: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.groupBy(cell).agg(F.expr("collect_list(struct(node, size, delta)) AS sets"))
 
 
-def _tiles(pairs: DataFrame, leaders: DataFrame, groups: DataFrame, similarity: Similarity, all_links: bool) -> DataFrame:
-    """The pairs of cells whose links the answer for their leaders leaves open, with the `delta` of those leaders."""
-    families = groups.groupBy("family").agg(F.expr("collect_list(struct(*)) AS groups"))
+def _compare_leaders(pairs: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each pair of families: their leaders and groups, the leaders' `delta`, and whether those are `linked`."""
     compared = pairs
     for side in "ab":
-        described = families.join(leaders, "family").selectExpr(
-            *[f"{name} AS {name}_{side}" for name in ("family", "groups", "size", "text")]
-        )
+        described = families.selectExpr(*[f"{name} AS {name}_{side}" for name in families.columns])
         compared = salted_join(compared, described, [f"family_{side}"], hot=find_hot_keys(pairs, [f"family_{side}"]))
+    linked = similarity.allows(F.size("delta").cast("long"), F.col("size_a").cast("long") + F.col("size_b"))
+    return _with_delta(compared, similarity).withColumn("linked", linked)
+
+
+def _tiles(answers: DataFrame, families: DataFrame, similarity: Similarity, all_links: bool) -> DataFrame:
+    """The pairs of cells whose links the answer for their leaders leaves open, with the `delta` of those leaders."""
     distance = F.size("delta").cast("long")
-    leaders_linked = similarity.allows(distance, F.col("size_a").cast("long") + F.col("size_b"))
-    between = _with_delta(compared, similarity).select("groups_a", "groups_b", "delta", leaders_linked.alias("linked"))
     within = families.selectExpr("groups AS groups_a", "groups AS groups_b", "array() AS delta", "true AS linked")
     open_pairs = (
-        between.unionByName(within)
+        answers.select(*within.columns).unionByName(within)
         .selectExpr("*", "explode(groups_a) AS a")
         .selectExpr("*", "explode(groups_b) AS b")
         .where("a.family != b.family OR a.core < b.core OR a.core = b.core AND a.sets > 1")
