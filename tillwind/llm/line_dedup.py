@@ -1,7 +1,7 @@
 """Removing the lines that many documents share, with levelled sorted runs of line hashes.
 
 A run is a Parquet table of line hashes with the number of documents seen to hold them, bucketed and sorted by hash,
-so joining it is a merge and it is never shuffled again. Each new batch is merge-anti-joined with the hashes that
+so a batch joins it by merging and never shuffles it. Each new batch is merge-anti-joined with the hashes that
 have already reached the limit, and adds the others as a run of level 0. When a level has `fan_in` runs they are
 compacted into one of the next, so a batch meets a logarithmic number of runs.
 
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tillwind.llm.corpus import document_key, pack, unpack
 from tillwind.llm.expressions import ascii_lower, lines, or_empty, strip, without_lines
 from tillwind.operators.skew import lookup_join, salted_join
-from tillwind.operators.stack import literal_rows, stack
 from tillwind.session import shuffle_width
 from tillwind.sources.files import Folder
 from tillwind.workspace import new_folder, stored
@@ -73,7 +72,7 @@ class LineRuns:
 
     def remove_from(self, docs: DataFrame, hashed: DataFrame) -> DataFrame:
         """Take the lines that have reached the limit out of `docs`, whose `hash_lines` are given."""
-        known = stack([literal_rows(self._spark, [], _RUN_SCHEMA), *map(self._open, self.runs)])
+        known = self._spark.read.schema(_RUN_SCHEMA).parquet(*[f"{self._folder.path}/{run.name}" for run in self.runs])
         repeated = known.where(F.col("documents") >= self.min_documents).select("line_hash")
         dropped = (
             lookup_join(hashed, repeated, ["line_hash"], "semi")
@@ -88,9 +87,11 @@ class LineRuns:
 
     def _compact(self, runs: list[Run]) -> list[Run]:
         while len(runs) >= self._fan_in and runs[-self._fan_in].level == runs[-1].level:
-            merged = stack(map(self._open, runs[-self._fan_in :])).groupBy("line_hash")
-            compacted = self._write(merged.agg(F.max("documents").alias("documents")), runs[-1].level + 1)
-            runs = [*runs[: -self._fan_in], compacted]
+            merged, *newer = [self._open(run).hint("merge") for run in runs[-self._fan_in :]]
+            for run in newer:
+                merged = merged.withColumnRenamed("documents", "before").join(run, "line_hash", "full")
+                merged = merged.selectExpr("line_hash", "greatest(before, documents) AS documents")
+            runs = [*runs[: -self._fan_in], self._write(merged, runs[-1].level + 1)]
         return runs
 
     # Spark knows buckets only through its catalog. The tables are external, so dropping one leaves its files.
