@@ -8,7 +8,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwind.operators.stack import literal_rows, stack
@@ -21,6 +21,7 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 _SIGHTINGS = 20
 _SALTS_PER_TASK = 4
+_MAX_LISTED_KEYS = 200
 
 
 @dataclass(frozen=True)
@@ -57,9 +58,14 @@ class HotKeys:
 def row_salt(frame: DataFrame) -> Column:
     """A number that spreads rows evenly and comes out the same when a lost task runs again.
 
-    The input partition goes into it, so that a mass of identical rows is spread too.
+    The input partition goes into it, so that a mass of identical rows is spread too. Maps can't be hashed.
     """
-    return F.xxhash64(*frame.columns, F.spark_partition_id())
+    return F.xxhash64(*[name for name, kind in frame.dtypes if "map<" not in kind], F.spark_partition_id())
+
+
+def min_hot_rows(spark: SparkSession) -> int:
+    """The rows that a key needs before splitting it is worth the trouble."""
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
 
 
 def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -67,25 +73,28 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
 
     The estimate only decides how work is divided; results are the same whatever it says.
     """
-    spark = frame.sparkSession
-    tasks = shuffle_width(spark)
-    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+    return find_hot_keys_of_each(frame, keys)[0]
+
+
+def find_hot_keys_of_each(frame: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
+    """`find_hot_keys` for several sets of key columns, in one pass."""
+    tasks, min_rows = shuffle_width(frame.sparkSession), min_hot_rows(frame.sparkSession)
     fraction = min(1.0, _SIGHTINGS / min_rows)
     types = dict(frame.dtypes)
-    key_hash = "xxhash64({})".format(", ".join(f"try_cast({key} AS {types[key]})" for key in keys))
+    hashes = ["xxhash64({})".format(", ".join(f"try_cast({key} AS {types[key]})" for key in keys)) for keys in key_sets]
     largest = (
-        frame.selectExpr(f"{key_hash} AS key").sample(fraction, seed=0)
-        .rollup("key").count()
-        .orderBy(F.desc("count")).limit(tasks + 1)
+        frame.selectExpr(f"array({', '.join(hashes)}) AS keys").sample(fraction, seed=0)
+        .selectExpr("posexplode(keys) AS (kind, key)")
+        .groupingSets([["kind", "key"], []], "kind", "key").count()
+        .orderBy(F.desc("count")).limit(len(hashes) * tasks + 1)
     )
-    counts = dict(largest.collect())
-    share = counts.pop(None, 0) / tasks
-    ways = {
-        key: math.ceil(_SALTS_PER_TASK * count / share)
-        for key, count in counts.items()
-        if count > share and count >= min_rows * fraction
-    }
-    return HotKeys(key_hash, ways)
+    counts = {(kind, key): count for kind, key, count in largest.collect()}
+    share = counts.pop((None, None), 0) / len(hashes) / tasks
+    ways = [{} for _ in hashes]
+    for (kind, key), count in counts.items():
+        if count > share and count >= min_rows * fraction:
+            ways[kind][key] = math.ceil(_SALTS_PER_TASK * count / share)
+    return [HotKeys(*found) for found in zip(hashes, ways, strict=True)]
 
 
 def salted_join(
@@ -116,6 +125,18 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return salted_join(rows, lookup, on, how)
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the distinct `keys`, unshuffled as long as those measure small.
+
+    A few integers become a filter, with which a scan of sorted files skips most of them.
+    """
+    if [kind for _, kind in keys.dtypes] == ["bigint"]:
+        listed = [key for (key,) in keys.limit(_MAX_LISTED_KEYS + 1).collect()]
+        if len(listed) <= _MAX_LISTED_KEYS:
+            return rows.where(F.col(keys.columns[0]).isin(listed))
+    return lookup_join(rows, keys, keys.columns, "semi").select(*rows.columns)
+
+
 def many_to_many_join(
     left: DataFrame,
     right: DataFrame,

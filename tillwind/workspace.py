@@ -35,6 +35,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path in the session's warehouse, for what must outlive the shared folder's expiry."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tillwind/{purpose}-{uuid.uuid4().hex}"
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder and cut its lineage."""
     shared_folder(frame.sparkSession)
