@@ -115,7 +115,10 @@ def _groups(docs: DataFrame, fan_in: int) -> DataFrame:
         "fingerprints",
     )
     return salted_join(fingerprints, merge_fingerprints(fingerprints, fan_in), ["sha256"], "left").selectExpr(
-        "document", "sha256", "coalesce(representative, document) AS representative", "coalesce(copies, 1) AS group_size"
+        "document",
+        "sha256",
+        "coalesce(representative, document) AS representative",
+        "coalesce(copies, 1) AS group_size",
     )
 
 

@@ -1,4 +1,4 @@
-"""Column expressions on texts. White space is the ASCII kind: space, tab, line feed, vertical tab, form feed, return."""
+"""Column expressions on texts. White space is the ASCII kind: the space, and tab to carriage return."""
 
 import string
 from collections.abc import Callable

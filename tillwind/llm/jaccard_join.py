@@ -123,7 +123,7 @@ def _join(docs: DataFrame, similarity: Similarity, counter_bits: int, all_links:
 
 
 def _fetch_texts(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The texts of the sets that have a relative or a candidate, each with its family's most typical set as `leader`."""
+    """The texts of the sets that have a relative or a candidate, with their family's most typical set as `leader`."""
     families = sets.groupBy("family").agg(
         F.expr("min(struct(strangeness, -size, node)).node AS leader"), F.expr("count(*) AS sets")
     )
@@ -241,7 +241,9 @@ def _differences(deltas_a: pa.ListArray, bridge: np.ndarray, deltas_b: pa.ListAr
         return matrix
 
     common = np.intersect1d(left, right)
-    apart = np.add.outer(np.bincount(rows, effect(left), len(deltas_a)), np.bincount(columns, effect(right), len(deltas_b)))
+    apart = np.add.outer(
+        np.bincount(rows, effect(left), len(deltas_a)), np.bincount(columns, effect(right), len(deltas_b))
+    )
     cancelled = (incidence(len(deltas_a), rows, left) * effect(common)) @ incidence(len(deltas_b), columns, right).T
     return (len(bridge) + apart - 2 * cancelled).astype(np.int64)
 

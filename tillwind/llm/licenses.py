@@ -63,7 +63,7 @@ Templates = Sequence[tuple[str, str]]
 
 
 def find_notices(docs: DataFrame, templates: Templates = TEMPLATES, threshold: float = 0.9) -> DataFrame:
-    """Every match: `doc_id`, the block's first word `block_start`, the `template`'s index, `label` and `containment`."""
+    """Every match: `doc_id`, the `block_start` in words, the `template`'s index, `label` and `containment`."""
     matches = _join(_read_blocks(docs, templates, PHRASES), templates, threshold)
     return matches.select("doc_id", "block_start", "template", "label", "containment")
 
@@ -172,7 +172,7 @@ def _join(scanned: DataFrame, templates: Templates, threshold: float) -> DataFra
     blocks = (
         scanned.select("row", "doc_id", F.posexplode("blocks").alias("block", "words"))
         .where((F.size("words") >= min(needed)) & F.exists("words", lambda word: word.isin(indexed)))
-        .select("row", "doc_id", (F.col("block") * block_stride(templates)).alias("block_start"), ordered.alias("tokens"))
+        .select("row", "doc_id", F.expr(f"block * {block_stride(templates)} AS block_start"), ordered.alias("tokens"))
     )
     prefix = F.slice("tokens", 1, F.size("tokens") - min(needed) + 1)
     candidates = (

@@ -65,7 +65,8 @@ class LineRuns:
         for run in earlier:
             counted = counted.join(run, "line_hash", "left")
             counted = counted.selectExpr("line_hash", "fresh", "greatest(before, documents) AS before")
-        runs = self._compact([*self.runs, self._write(counted.selectExpr("line_hash", "fresh + before AS documents"), 0)])
+        added = self._write(counted.selectExpr("line_hash", "fresh + before AS documents"), level=0)
+        runs = self._compact([*self.runs, added])
         state = {"min_documents": self.min_documents, "buckets": self.buckets, "runs": runs}
         self._folder.create_text(f"manifests/{self.batches + 1:08d}.json", json.dumps(state))
         self.runs, self.batches = runs, self.batches + 1
@@ -132,6 +133,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, batches: int =
     on their number. Every row is returned, with the cleaned `text`, its `n_lines` before and `n_dropped`. A null
     text stays null and counts as one empty line. Repeated rows count as one document and are cleaned alike.
     """
+    if batches < 1:
+        raise ValueError("there must be at least one batch")
     spark = docs.sparkSession
     runs = LineRuns(spark, new_folder(spark, "line-runs"), min_documents)
     hashed = stored(hash_lines(docs), "line-hashes")

@@ -63,8 +63,8 @@ def _numbers(value: Column, pattern: str = r"\d") -> Column:
 
 def _refill(value: Column, pattern: str, fillings: Column) -> Column:
     """The value with the matches of `pattern` replaced by `fillings`, one after another."""
-    parts = F.zip_with(F.split(value, pattern), fillings.cast("array<string>"), lambda gap, new: F.concat_ws("", gap, new))
-    return F.concat_ws("", parts)
+    gaps, texts = F.split(value, pattern), fillings.cast("array<string>")
+    return F.concat_ws("", F.zip_with(gaps, texts, lambda gap, text: F.concat_ws("", gap, text)))
 
 
 def _permute_decimal(digits: Column, permute: Permute) -> Column:

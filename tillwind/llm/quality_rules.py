@@ -93,7 +93,8 @@ def _words_in_repeated_windows(all_words: Column) -> Column:
         def words_of_both(later: Column) -> Column:
             return F.array(*[windows[later - back]["start"] + step for back in (0, 1) for step in range(3)])
 
-        repeats = F.filter(F.sequence(F.lit(1), count - 1), lambda at: windows[at]["phrase"] == windows[at - 1]["phrase"])
+        places = F.sequence(F.lit(1), count - 1)
+        repeats = F.filter(places, lambda at: windows[at]["phrase"] == windows[at - 1]["phrase"])
         return F.size(F.array_distinct(F.flatten(F.transform(repeats, words_of_both))))
 
     return let(F.sort_array(F.transform(F.sequence(F.lit(0), count - 1), window)), covered)
@@ -119,5 +120,8 @@ def _boilerplate(docs: DataFrame, host_key: Column, limits: QualityLimits) -> Da
     )
     removed = lookup_join(filled, stored(above_limits.select("host", "line"), "boilerplate"), ["host", "line"], "semi")
     return removed.groupBy("document", "host").agg(F.expr("collect_set(struct(number, chars)) AS found")).selectExpr(
-        "document", "host", "found.number AS removed", "aggregate(found.chars, 0L, (sum, n) -> sum + n) AS removed_chars"
+        "document",
+        "host",
+        "found.number AS removed",
+        "aggregate(found.chars, 0L, (total, chars) -> total + chars) AS removed_chars",
     )

@@ -77,7 +77,9 @@ def fit_chain(
         raise ValueError("a chain needs a category and at least two folds")
     known = labels.groupBy("doc_id").agg(F.array(*[F.max(labels[name].cast("int")) for name in categories]).alias("y"))
     present = known.join(docs.select("doc_id").distinct(), "doc_id")
-    sample = present.orderBy(F.xxhash64("doc_id")).limit(max_labelled)
+    # Thinning first keeps every task from sending `max_labelled` ids to the one that picks.
+    lot = F.expr("xxhash64(doc_id) / pow(2, 64) + 0.5")
+    sample = present.where(lot * present.count() <= 2 * max_labelled + 100).orderBy(lot, "doc_id").limit(max_labelled)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     examples = stored(
         labelled.groupBy("doc_id", "y").agg(F.min("text").alias("text"))
@@ -106,10 +108,8 @@ def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
         portions = in_portions([pa.record_batch({"text": texts})], "text")
         return pa.concat_arrays([_predict(chain, portion["text"]) for portion in portions])
 
-    probabilities = F.col("probabilities")
-    flags = [
-        F.when((probabilities[name] >= link.threshold) & (F.col("row.text") != ""), name) for name, link in chain.items()
-    ]
+    probabilities, has_text = F.col("probabilities"), F.col("row.text") != ""
+    flags = [F.when(has_text & (probabilities[name] >= link.threshold), name) for name, link in chain.items()]
     scored = pack(docs, predict("text").alias("probabilities"))
     return unpack(scored, probabilities=probabilities, flagged=F.array_compact(F.array(*flags)))
 
@@ -162,7 +162,8 @@ def _promising_features(entries: DataFrame, truth: np.ndarray, limit: int) -> Da
                    + 2 * ({seen} - {hits}) * coalesce(ln((1 - {hits} / {seen}) / (1 - {rate}D)), 0), 0)"""
         ))
     judged = entries.groupBy("feature").agg(F.array_max(F.array(*evidence)).alias("evidence"))
-    return judged.where(F.col("evidence") >= _PROMISING).orderBy(F.desc("evidence"), "feature").limit(limit).select("feature")
+    promising = judged.where(F.col("evidence") >= _PROMISING)
+    return promising.orderBy(F.desc("evidence"), "feature").limit(limit).select("feature")
 
 
 def _fit_links(texts: Features, truth: np.ndarray, folds: int) -> list[Link]:
@@ -185,9 +186,8 @@ def _fit_link(texts: Features, earlier: Sequence[np.ndarray], answers: np.ndarra
     seen, hits = np.bincount(column), np.bincount(column, answers[texts.row[used]])
     rate = (answers[training].sum() + 0.5) / (training.sum() + 1)
     log_odds_ratio = np.log((hits + 2 * rate) / (seen - hits + 2 * (1 - rate)) * (1 - rate) / rate)
-    evidence = 2 * sum(
-        count * np.log(np.maximum(count, 1) / (seen * share)) for count, share in ((hits, rate), (seen - hits, 1 - rate))
-    )
+    outcomes = [(hits, seen * rate), (seen - hits, seen * (1 - rate))]
+    evidence = 2 * sum(count * np.log(np.maximum(count, 1) / expected) for count, expected in outcomes)
     telling = (evidence >= _TELLING) & (log_odds_ratio > 0)
     scale = np.concatenate([log_odds_ratio[telling], np.full(len(earlier), 3.0), [10.0]])
     design = _design(texts, features[telling], earlier)
