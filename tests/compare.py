@@ -7,18 +7,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillwind.sources.tables import SCHEMAS, table_path
-
 SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz", "varchar[]": "array<string>"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database in which the tables of a data folder are views."""
     database = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return database
 
 
