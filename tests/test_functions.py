@@ -40,10 +40,12 @@ def test_function(spark, function, kind, cases):
 
 def test_only_one_whole_json_object_is_decoded(spark):
     sound = {'{"a":1}': 1, ' {\n"\\u0061" : 2, "b":[{"a":3}]}\n': 2, "{}": None, '{"a":null}': None}
+    sound |= {'{"_seal":"x","_sealed":1,"_corrupt":2,"a":4}': 4, '{"a":10000000000}': None, '{"a":{"b":1}}': None}
     # Deliberately corrupted texts, made up for this test.
     malformed = [
         None, "", "null", "1", '"a"', "[]", '[{"a":1}]', '{"a":1', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}',
         '{"a":1}}', '{"a":1}]}', "{'a':1}", '{"a":1,}', '{"b":NaN}', '{"b":tru,"a":1}', '{"b":01}', '{"b":"\n"}',
+        '{"a":1e99', '{"a":1e99},{}', '{}],"b":[{}', '{"a":1e99}],"b":[{}',
     ]
     bodies = frame_of(spark, [(body,) for body in [*sound, *malformed]], "body string")
     decoded = decode_json(bodies, "body", "a int")

@@ -1,7 +1,10 @@
 """Strict decoding of JSON text against a declared schema."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -9,22 +12,41 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def decode_json(frame: DataFrame, text: str, fields: str = "") -> DataFrame:
     """Add `document`: the declared `fields` of column `text`, null unless it is one valid JSON object.
 
+    A value that doesn't fit its declared type is null there and costs no other. Only such a document
+    also gets `given`: the same fields with every value as text, which tells unfit values from absent ones.
+
     `from_json` alone stops after the first value and salvages the start of a cut-off text. So the
-    text is decoded as the first of two array elements, the second being a seal that holds the
-    text's hash. The seal comes out intact only if the text was a single complete value, which
-    checks and decodes it in one pass.
+    text is decoded as the first of two array elements, the second being a seal with a key that no
+    text can know. The seal comes out intact only if the text was a single complete value, which
+    checks and decodes it in one pass. Only texts that fail this pass are looked at again.
     """
-    members = ", ".join(filter(None, [fields, "_seal bigint"]))
-    sealed = F.expr(f"""concat('{{"_sealed":[', {text}, ',{{"_seal":', xxhash64({text}), '}}]}}')""")
+    seal = f"_seal_{uuid.uuid4().hex}"
+    declared = StructType.fromDDL(", ".join(filter(None, [fields, f"{seal} boolean"])))
+    sealed = F.concat(F.lit('{"_sealed":['), F.col(text), F.lit(f',{{"{seal}":true}}]}}'))
     parsed = F.from_json(
         sealed,
-        f"_sealed array<struct<{members}>>, _corrupt string",
+        StructType().add("_sealed", ArrayType(declared)).add("_corrupt", "string"),
         {**STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt"},
     )
-    intact = f"_corrupt IS NULL AND size(_sealed) = 2 AND get(_sealed, 1)._seal = xxhash64({text})"
+    intact = F.expr(f"_corrupt IS NULL AND get(_sealed, 1).{seal}")
+    untyped = F.col("_untyped")
+    still_sealed = F.try_variant_get(untyped, f"$._sealed[1].{seal}", "boolean")
+    well_formed = F.when(still_sealed, F.try_variant_get(untyped, "$._sealed[0]", "variant"))
     # Filters can't be pushed through a generator, so none of them parses the text a second time.
     return (
         frame.select("*", F.inline(F.array(parsed)))
-        .withColumn("document", F.expr(f"IF({intact}, get(_sealed, 0), NULL)"))
-        .drop("_sealed", "_corrupt")
+        .withColumn("_untyped", F.when(F.col("_corrupt").isNotNull(), F.try_parse_json(sealed)))
+        .withColumns(
+            {
+                "document": F.when(intact, F.get("_sealed", 0)).otherwise(well_formed.try_cast(declared)),
+                "given": well_formed.try_cast(_as_texts(declared)),
+            }
+        )
+        .drop("_sealed", "_corrupt", "_untyped")
     )
+
+
+def _as_texts(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _as_texts(field.dataType)) for field in kind])
+    return ArrayType(_as_texts(kind.elementType)) if isinstance(kind, ArrayType) else StringType()

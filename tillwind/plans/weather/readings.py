@@ -53,76 +53,87 @@ READING = """
     rain struct<`1h`: double, `3h`: double>,
     snow struct<`1h`: double, `3h`: double>"""
 
-# The fields that a reading must have, in the order in which they are checked.
+# The fields of a reading in the order in which they are checked, with the flat column that each becomes.
 REQUIRED = {
     "dt": "dt",
-    "weather.main": "get(reading.weather, 0).main",
-    "weather.description": "get(reading.weather, 0).description",
-    "main.temp": "reading.main.temp",
-    "main.feels_like": "reading.main.feels_like",
-    "main.temp_min": "reading.main.temp_min",
-    "main.temp_max": "reading.main.temp_max",
-    "main.humidity": "reading.main.humidity",
-    "wind.speed": "reading.wind.speed",
-    "clouds.all": "reading.clouds.all",
+    "weather.main": "weather",
+    "weather.description": "description",
+    "main.temp": "temperature",
+    "main.feels_like": "feels_like",
+    "main.temp_min": "temperature_min",
+    "main.temp_max": "temperature_max",
+    "main.humidity": "humidity",
+    "wind.speed": "wind_speed",
+    "clouds.all": "clouds",
 }
-
-# Where the flat columns stand in a reading: those given in kelvin, and those taken as they are.
-TEMPERATURES = {
-    "temperature": "reading.main.temp",
-    "feels_like": "reading.main.feels_like",
-    "temperature_min": "reading.main.temp_min",
-    "temperature_max": "reading.main.temp_max",
+FIELDS = {
+    **REQUIRED,
+    "visibility": "visibility",
+    "wind.gust": "wind_gust",
+    "rain.1h": "rain_1h",
+    "rain.3h": "rain_3h",
+    "snow.1h": "snow_1h",
+    "snow.3h": "snow_3h",
 }
-MEASURES = {
-    "weather": "get(reading.weather, 0).main",
-    "description": "get(reading.weather, 0).description",
-    "humidity": "reading.main.humidity",
-    "visibility": "reading.visibility",
-    "wind_speed": "reading.wind.speed",
-    "wind_gust": "reading.wind.gust",
-    "clouds": "reading.clouds.all",
-    "rain_1h": "reading.rain.`1h`",
-    "rain_3h": "reading.rain.`3h`",
-    "snow_1h": "reading.snow.`1h`",
-    "snow_3h": "reading.snow.`3h`",
+IN_KELVIN = ["main.temp", "main.feels_like", "main.temp_min", "main.temp_max"]
+
+# What can be decoded but not stored: a time off the calendar, or a temperature with more than eight whole digits.
+_OUT_OF_RANGE = {
+    "dt": f"reading.dt < {EARLIEST_SECOND} OR reading.dt > {LATEST_SECOND}",
+    **{name: f"reading.{name} <= 273.15 - 99999999.995" for name in IN_KELVIN},
 }
 
 
 def unpack(responses: DataFrame, feed: Feed) -> DataFrame:
     """One row for each reading, from `position` 1, and one at position 0 for each unusable body.
 
-    `reason` is null for a complete reading, and else `malformed`, `no_list` or the first required
-    field that is missing; only rows with a reason keep the raw `body`. `lead_seconds` is the time
-    from the poll to the reading, in whole seconds down. Works on streams too.
+    `reason` is null for a sound reading, and else `malformed`, `no_list`, the first required field that is missing,
+    or `invalid <field>` for a value that its column can't hold. A response's first row with a reason keeps the raw
+    `body`. `lead_seconds` is the time from the poll to the reading, in whole seconds down. Works on streams too.
     """
     own = [column for column in responses.columns if column != "body"]
     held = "document.list" if feed.listed else "array(document)"
     fault = f"CASE WHEN document IS NULL THEN 'malformed' WHEN {held} IS NULL THEN 'no_list' END"
-    on_the_calendar = f"reading.dt >= {EARLIEST_SECOND} AND reading.dt <= {LATEST_SECOND}"
-    missing = " ".join(f"WHEN {path} IS NULL THEN '{name}'" for name, path in REQUIRED.items())
+    flaw = _flaw("get(given.list, index)" if feed.listed else "given")
+    first_flawed = f"array_min(transform({held}, (reading, index) -> IF({flaw} IS NULL, NULL, index)))"
     return (
         decode_json(responses, "body", f"list array<struct<{READING}>>" if feed.listed else READING)
-        .withColumns({"fault": F.expr(fault), "polled": epoch_ceiling("queried_at")})
-        .selectExpr(*own, "body", "fault", "polled", f"posexplode(coalesce({held}, array(NULL))) AS (index, reading)")
-        .selectExpr("*", f"IF({on_the_calendar}, reading.dt, NULL) AS dt")
-        .selectExpr("*", f"CASE WHEN fault IS NOT NULL THEN fault {missing} END AS reason")
+        .selectExpr("*", f"{fault} AS fault", f"coalesce({first_flawed}, 0) AS first_flawed")
+        .withColumn("polled", epoch_ceiling("queried_at"))
+        .selectExpr("* EXCEPT (document)", f"posexplode(coalesce({held}, array(NULL))) AS (index, reading)")
+        .selectExpr("*", f"IF({_OUT_OF_RANGE['dt']}, NULL, reading.dt) AS dt", f"coalesce(fault, {flaw}) AS reason")
         .select(
             *own,
             F.expr("IF(fault IS NULL, index + 1, 0) AS position"),
             "dt",
             from_epoch("dt").alias("reading_time"),
             F.expr("dt - polled AS lead_seconds"),
-            *[celsius(path).alias(name) for name, path in TEMPERATURES.items()],
-            *[F.expr(f"{path} AS {name}") for name, path in MEASURES.items()],
+            *[celsius(_path(name)).alias(FIELDS[name]) for name in IN_KELVIN],
+            *[F.expr(_path(name)).alias(FIELDS[name]) for name in FIELDS if name not in ("dt", *IN_KELVIN)],
             "reason",
-            F.expr("IF(reason IS NULL, NULL, body) AS body"),
+            F.expr("IF(reason IS NOT NULL AND index = first_flawed, body, NULL) AS body"),
         )
     )
 
 
+def _path(field: str, reading: str = "reading") -> str:
+    """The expression for a field; of several weather entries the first counts."""
+    group, *members = field.split(".")
+    holder = f"get({reading}.weather, 0)" if group == "weather" else f"{reading}.{group}"
+    return holder + "".join(f".`{member}`" for member in members)
+
+
+def _flaw(given: str) -> str:
+    """What is wrong with `reading`, if anything; `given` is the same reading as text, if its body has unfit values."""
+    unread = {name: f"{_path(name)} IS NULL AND {_path(name, given)}" for name in FIELDS}
+    missing = [f"WHEN {unread[name]} IS NULL THEN '{name}'" for name in REQUIRED]
+    too_large = [f"WHEN {condition} THEN 'invalid {name}'" for name, condition in _OUT_OF_RANGE.items()]
+    unfit = [f"WHEN {unread[name]} IS NOT NULL THEN 'invalid {name}'" for name in FIELDS]
+    return f"CASE {' '.join(missing + too_large)} WHEN given IS NOT NULL THEN CASE {' '.join(unfit)} END END"
+
+
 def rejects(unpacked: DataFrame) -> DataFrame:
-    """The unpacked rows that can't be loaded, each with its reason and the raw body."""
+    """The unpacked rows that can't be loaded, each with its reason; the first of a response has the raw body."""
     return unpacked.where("reason IS NOT NULL").select("response_id", "queried_at", "position", "reason", "body")
 
 
