@@ -8,12 +8,14 @@ import pytest
 
 from tests.compare import assert_matches_sql, rows
 from tests.odd_tables import frame_of, reading
+from tillwind.operators import series
 from tillwind.operators.quality import RejectedInput
 from tillwind.plain_sql import statement
 from tillwind.plans.deaths.register import store_records
 from tillwind.plans.deaths.yearly import load_yearly
 from tillwind.plans.weather import resume
 from tillwind.plans.weather.loads import ObservationTable, ingest_landed_files, load_feed
+from tillwind.plans.weather.observed import hourly_grid
 from tillwind.plans.weather.readings import CURRENT, FORECAST, HISTORY
 from tillwind.sinks.table import Table
 from tillwind.sources.landing import land_json_lines
@@ -52,6 +54,26 @@ def test_the_forecast_horizon_is_strict_and_past_hours_stay(answers, tables):
     assert rows(tables[0].read().select("time")) == [("00:59:49",), ("20:59:50",)]
 
 
+def test_an_unfit_value_costs_only_its_own_reading_and_the_body_is_kept_once(answers, tables):
+    listed = [
+        reading(POLL, 273.155, _seal="x"), reading(POLL, 1e9), reading(POLL, dt=1_701_129_590_000),
+        reading(POLL, -99999999), reading(POLL, visibility=10**12), reading(POLL, 1e300, wind={}),
+        reading(POLL, 273.145),
+    ]
+    load_feed(answers((1, POLL, {"list": listed, "_seal": "x"})), HISTORY, *tables)
+    assert rows(tables[0].read().select("temperature")) == [(Decimal("-0.01"),), (Decimal("0.01"),)]
+    assert rows(tables[1].read().selectExpr("position", "reason", "body IS NOT NULL")) == [
+        (2, "invalid main.temp", True), (3, "invalid dt", False), (4, "invalid main.temp", False),
+        (5, "invalid visibility", False), (6, "wind.speed", False),
+    ]
+
+
+def test_the_hourly_grid_is_the_same_in_chunks_of_any_length(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(series, "STEPS_PER_CHUNK", 7)
+    grid = hourly_grid(read_table(spark, odd_data, "history_responses"))
+    assert_matches_sql(grid, statement("weather_hourly_grid"), odd_data)
+
+
 def test_strict_loads_fail_before_they_write(spark, answers, tables, odd_data):
     with pytest.raises(RejectedInput, match="wind.speed"):
         load_feed(answers((1, POLL, {"list": [reading(POLL), reading(POLL, wind={})]})), HISTORY, *tables, strict=True)

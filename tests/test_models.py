@@ -54,6 +54,16 @@ def test_demand_forecast_beats_the_flat_mean(spark, data, tmp_path):
     assert quality.absolute_error <= 0.95 * flat_error
 
 
+def test_demand_is_forecast_as_well_in_any_unit_and_despite_a_misdated_line(spark, data, tmp_path):
+    sales = read_table(spark, data, "bakery_sales").selectExpr("article", "sale_date", "24 * quantity AS quantity")
+    misdated = spark.sql("SELECT 'Traditional Baguette', DATE '1023-11-15', 24")
+    scored = forecast_month(sales.union(misdated), str(tmp_path)).toPandas()
+    forecast_month(sales, str(tmp_path))
+    quality = reported_quality(spark, tmp_path)
+    assert max(quality.absolute_error, (scored.predicted - scored.actual).abs().sum()) <= 0.95 * quality.flat_mean_error
+    assert scored.predicted.sum() == pytest.approx(scored.actual.sum(), rel=0.1)
+
+
 def test_churn_is_ranked_well(spark, data, tmp_path):
     result = predict_churn(Star.read(spark, data), str(tmp_path))
     outcomes = """

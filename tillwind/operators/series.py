@@ -11,18 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# More than the days of five centuries.
-MAX_PERIODS = 200_000
+from tillwind.session import shuffle_width
+
+STEPS_PER_CHUNK = 2**16
 
 
 class Periods:
-    """The distinct days or week labels of a column, numbered from 1 in their order."""
+    """The distinct labels in a column of a calendar dimension, numbered from 1 in their order.
+
+    They become a constant of the plan. Dates taken from facts have no bound and are numbered in a DataFrame instead.
+    """
 
     def __init__(self, frame: DataFrame, column: str):
-        distinct = frame.select(column).dropna().distinct().orderBy(column).limit(MAX_PERIODS + 1)
-        self.labels: list[str] = [row[0] for row in distinct.selectExpr(f"CAST({column} AS STRING)").collect()]
-        if len(self.labels) > MAX_PERIODS:
-            raise ValueError(f"{column} has more than {MAX_PERIODS} values, so it is no column of days or weeks")
+        distinct = frame.select(column).dropna().distinct().selectExpr(f"CAST({column} AS STRING)")
+        self.labels: list[str] = sorted(label for (label,) in distinct.collect())
         listed = F.from_json(F.lit(json.dumps(self.labels)), "array<string>")
         self._array = listed.cast(f"array<{dict(frame.dtypes)[column]}>")
 
@@ -59,6 +61,23 @@ def fill_gaps(frame: DataFrame, keys: Sequence[str], step: str, last: str | int
     )
 
 
+def fill_gaps_in_chunks(frame: DataFrame, keys: Sequence[str], step: str, lead_in: int) -> DataFrame:
+    """Like `fill_gaps`, but each `chunk` of steps goes to a task of its own, so a far-off row makes no straggler.
+
+    A chunk also gets the `lead_in` steps before it, marked `is_lead_in`, for windows that look back.
+    """
+    following = F.lead(step).over(Window.partitionBy(*keys).orderBy(step))
+    start, stop = f"chunk * {STEPS_PER_CHUNK}", f"(chunk + 1) * {STEPS_PER_CHUNK}"
+    return (
+        frame.withColumn("_until", F.coalesce(following - 1, step))
+        .withColumn("chunk", steps(*[f"floor(({end}) / {STEPS_PER_CHUNK})" for end in (step, f"_until + {lead_in}")]))
+        .repartition(shuffle_width(frame.sparkSession), *keys, "chunk")
+        .withColumn("gap", steps(f"greatest({start} - {lead_in} - {step}, 0)", f"least(_until, {stop} - 1) - {step}"))
+        .withColumns({step: F.expr(f"{step} + gap"), "is_lead_in": F.expr(f"{step} + gap < {start}")})
+        .drop("_until")
+    )
+
+
 def number_runs(frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, continues: str) -> DataFrame:
     """Add `run`, which counts up wherever the condition `continues` does not hold.
 
@@ -82,7 +101,7 @@ def smooth_exponentially(frame: DataFrame, keys: Sequence[str], order: str, valu
     if not 0 < weight < 1:
         raise ValueError("weight must lie strictly between 0 and 1")
     decay = f"{1 - weight!r}D"
-    stretch = min(math.ceil(-100 / math.log10(1 - weight)), MAX_PERIODS)
+    stretch = math.ceil(-100 / math.log10(1 - weight))
     series = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     faded = f"pow({decay}, _row % {stretch})"
     scaled = F.expr(f"sum(IF(_row = 0, 1D, {weight!r}D) * {value} / {faded})")

@@ -1,29 +1,23 @@
 """How much of each article to bake."""
 
 import calendar
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwind.operators.models import report_quality
-from tillwind.operators.series import Periods, fill_gaps, smooth_exponentially, steps
+from tillwind.operators.running import running_sum
+from tillwind.operators.series import fill_gaps, smooth_exponentially, steps
+from tillwind.operators.skew import lookup_join
 from tillwind.plans.bakery.reports import daily_quantities
 from tillwind.sinks.table import Table
 from tillwind.workspace import checkpoint
 
-# Bulk orders are placed ahead and say nothing of daily demand, so a line teaches the model this much at most.
-BULK_QUANTITY = 10
-
 # How far around the same time of year the past is looked at, as a standard deviation in days.
 SEASON_DAYS = 20
 
-# Growth is compounded over this many years at most, so that a wildly misdated line can't swamp an article.
-GROWTH_YEARS = 5
-
-# Daily sales are skewed counts. Their median, which has the least absolute error, lies about this far below their mean.
-MEDIAN_SHORTFALL = 0.5
-
 
 def smoothed_demand(sales: DataFrame, weight: float = 0.2) -> DataFrame:
     """Each article's smoothed demand `level` on every trading day since its first sale.
@@ -31,18 +25,15 @@ def smoothed_demand(sales: DataFrame, weight: float = 0.2) -> DataFrame:
     The level of the trading day before is the day's `expected` quantity.
     """
     daily = checkpoint(daily_quantities(sales.where("quantity > 0")))
-    days = Periods(daily, "sale_date")
-    numbered = daily.select("article", days.number("sale_date").alias("day"), "quantity")
-    dense = fill_gaps(numbered, ["article"], "day", last=len(days)).selectExpr(
+    days = checkpoint(running_sum(daily.select("sale_date").distinct(), "day", "1", order_by=["sale_date"]))
+    numbered = lookup_join(daily, days, ["sale_date"]).select("article", "day", "quantity")
+    dense = fill_gaps(numbered, ["article"], "day", last=days.count()).selectExpr(
         "article", "day", "IF(gap = 0, quantity, 0) AS quantity"
     )
-    return smooth_exponentially(dense, ["article"], "day", "quantity", weight).select(
-        "article",
-        days.label("day").alias("sale_date"),
-        "quantity",
-        F.lag("level").over(Window.partitionBy("article").orderBy("day")).alias("expected"),
-        "level",
+    smoothed = smooth_exponentially(dense, ["article"], "day", "quantity", weight).withColumn(
+        "expected", F.lag("level").over(Window.partitionBy("article").orderBy("day"))
     )
+    return lookup_join(smoothed, days, ["day"]).select("article", "sale_date", "quantity", "expected", "level")
 
 
 def forecast_month(sales: DataFrame, output: str, year: int = 2023, month: int = 11) -> DataFrame:
@@ -63,7 +54,7 @@ def forecast_month(sales: DataFrame, output: str, year: int = 2023, month: int =
         .join(actual, ["article", "sale_date"], "left")
         .selectExpr(
             "article", "sale_date", "coalesce(quantity, 0) AS actual",
-            f"greatest(daily_rate * weekday_factors[weekday(sale_date)] - {MEDIAN_SHORTFALL}D, 0D) AS predicted",
+            "daily_rate * weekday_factors[weekday(sale_date)] AS predicted",
             f"training_quantity / datediff(DATE '{start}', trained_since) AS flat_mean",
         )
     )
@@ -75,19 +66,13 @@ def forecast_month(sales: DataFrame, output: str, year: int = 2023, month: int =
 def train_demand_model(history: DataFrame, target: date) -> DataFrame:
     """One row for each article: its expected `daily_rate` around the `target` day, and the weekday pattern.
 
-    The rate is a mean over past days, weighted by their nearness to the target's time of year and
-    raised by the bakery's growth since. Growth and weekday pattern are learned from all articles
-    together, because most sell too little to show their own.
+    The rate is a mean over past days, each raised by the bakery's growth since. A day weighs more the
+    nearer it is to the target's time of year, and less the more the bakery has changed since. Growth
+    and weekday pattern are learned from all articles together, because most sell too little to show
+    their own.
     """
-    daily = checkpoint(
-        history.dropna(subset=["article", "sale_date"])
-        .groupBy("article", "sale_date")
-        .agg(F.expr("sum(quantity) AS quantity"), F.expr(f"sum(least(quantity, {BULK_QUANTITY})) AS demand"))
-    )
-    years_back = f"(datediff(DATE '{target}', sale_date) / 365.25D)"
-    nearness = f"exp(-pow(({years_back} - rint({years_back})) * 365.25D / {SEASON_DAYS}, 2) / 2)"
-
-    days = daily.groupBy("sale_date").agg(F.expr("sum(demand) AS demand"))
+    daily = checkpoint(daily_quantities(history))
+    days = daily.groupBy("sale_date").agg(F.expr("sum(quantity) AS demand"))
     # 52 weeks back is the same weekday.
     year_before = days.selectExpr("date_add(sale_date, 364) AS sale_date", "demand AS earlier")
     weekdays = [f"coalesce(avg(demand) FILTER (WHERE weekday(sale_date) = {d}) / avg(demand), 1D)" for d in range(7)]
@@ -95,15 +80,17 @@ def train_demand_model(history: DataFrame, target: date) -> DataFrame:
         days.join(year_before, "sale_date", "left")
         .selectExpr(
             "coalesce(sum(demand) FILTER (WHERE earlier IS NOT NULL) / sum(earlier), 1D) AS growth",
-            f"coalesce(sum({nearness}), 1D) AS weight",
             f"array({', '.join(weekdays)}) AS weekday_factors",
             "min(sale_date) AS first_day",
         )
         .first()
     )
-    growth_since = f"pow({bakery.growth}D, least({years_back}, {GROWTH_YEARS}))"
+    years_back, growth_rate = f"(datediff(DATE '{target}', sale_date) / 365.25D)", math.log(bakery.growth)
+    off_season = f"pow(({years_back} - rint({years_back})) * 365.25D / {SEASON_DAYS}, 2) / 2"
+    log_weight = f"-{off_season} - {abs(growth_rate)}D * {years_back}"
+    all_weights = days.selectExpr(f"sum(exp({log_weight}))").first()[0] or 1.0
     return daily.groupBy("article").agg(
-        F.expr(f"sum(demand * {nearness} * {growth_since}) / {bakery.weight}D AS daily_rate"),
+        F.expr(f"sum(quantity * exp({log_weight} + {growth_rate}D * {years_back})) / {all_weights}D AS daily_rate"),
         F.lit(bakery.weekday_factors).alias("weekday_factors"),
         F.expr("sum(quantity) AS training_quantity"),
         F.lit(bakery.first_day).cast("date").alias("trained_since"),

@@ -19,7 +19,6 @@ from tillwind.plans.customers.star import Star
 from tillwind.workspace import checkpoint, run_together
 
 CHURN_DAYS = 56
-CHURN_TRAINING_PERIODS = 6
 
 CHURN_MODEL = LinearModel(
     family="binomial",
@@ -64,14 +63,14 @@ def customer_days(star: Star) -> DataFrame:
     )
 
 
-def predict_churn(star: Star, output: str, cutoff: date = date(2023, 10, 1)) -> DataFrame:
+def predict_churn(star: Star, output: str, cutoff: date = date(2023, 10, 1), training_periods: int = 6) -> DataFrame:
     """For each customer who ordered in the eight weeks before `cutoff`, the chance of no order in the eight after.
 
-    The model learns from the same question asked at earlier cutoffs. Stores the `model` and its
-    held-out `quality` under `output`.
+    The model learns from the same question asked at `training_periods` earlier cutoffs, eight weeks
+    apart, which bounds its labelled rows. Stores the `model` and its held-out `quality` under `output`.
     """
     days = checkpoint(customer_days(star))
-    earlier = [cutoff - timedelta(CHURN_DAYS * (period + 1)) for period in range(CHURN_TRAINING_PERIODS)]
+    earlier = [cutoff - timedelta(CHURN_DAYS * (period + 1)) for period in range(training_periods)]
     model, held_out = run_together(
         days.sparkSession,
         lambda: CHURN_MODEL.train(checkpoint(_churn_examples(days.where(f"day < DATE '{cutoff}'"), earlier)), output),

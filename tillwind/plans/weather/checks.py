@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwind.operators.documents import decode_json
+from tillwind.operators.running import running_sum
 from tillwind.operators.series import fill_gaps
 from tillwind.operators.skew import lookup_join
 from tillwind.operators.stack import stack
@@ -64,8 +65,7 @@ def poll_coverage(locations: DataFrame, responses: Mapping[Feed, DataFrame]) ->
         .groupBy(*poll, "postal_code")
         .agg(F.expr("count_if(NOT is_reading) AS responses"), F.expr("any(is_reading) AS covered"))
     )
-    polls = attempts.select(*poll).distinct()
-    polls = checkpoint(polls.withColumn("number", F.row_number().over(Window.orderBy(*poll))))
+    polls = checkpoint(running_sum(attempts.select(*poll).distinct(), "number", "1", order_by=poll))
     listed = attempts.join(codes, "postal_code", "semi")
     answered = stack([codes.withColumn("number", F.lit(0)), lookup_join(listed, polls, poll)])
     gaps = fill_gaps(answered.select("postal_code", "number"), ["postal_code"], "number", last=polls.count())

@@ -10,7 +10,7 @@ from tillwind.functions.clock import HOUR, from_epoch
 from tillwind.functions.sketches import quantile_estimates
 from tillwind.operators.ranking import winners
 from tillwind.operators.running import full_window_mean
-from tillwind.operators.series import fill_gaps, number_runs
+from tillwind.operators.series import fill_gaps_in_chunks, number_runs
 from tillwind.operators.stack import stack
 from tillwind.plans.weather.readings import HISTORY, RECENCY, Feed, located_readings, observations, readings
 
@@ -59,14 +59,15 @@ def hourly_grid(history: DataFrame, mean_hours: int = 24) -> DataFrame:
         observations(history, "temperature").where(f"dt % {HOUR} = 0")
         .selectExpr("postal_code", f"dt DIV {HOUR} AS hour", "temperature")
     )
-    series = Window.partitionBy("postal_code").orderBy("hour")
+    dense = fill_gaps_in_chunks(on_the_hour, ["postal_code"], "hour", lead_in=mean_hours - 1)
+    series = Window.partitionBy("postal_code", "chunk").orderBy("hour")
     hundredths = full_window_mean("CAST(temperature * 100 AS BIGINT)", series, mean_hours)
-    return fill_gaps(on_the_hour, ["postal_code"], "hour").select(
+    return dense.withColumn("hundredths", hundredths).where("NOT is_lead_in").select(
         "postal_code",
         from_epoch(f"hour * {HOUR}").alias("reading_time"),
         "temperature",
         F.expr("CAST(gap AS INT) AS hours_stale"),
-        (hundredths / 100).alias(f"mean_{mean_hours}h"),
+        F.expr(f"hundredths / 100 AS mean_{mean_hours}h"),
     )
 
 
