@@ -155,7 +155,9 @@ def _register(dice: random.Random) -> list[tuple]:
 
     pages = [[record() for _ in range(size)] for size in (600, *[dice.choice([39, 40, 41]) for _ in range(30)])]
     pages.append([None, {"Year/Année": "1957", "Totals / Totaux": 2**40}, {"Year/Année": "7", "Month/Mois": "May"}])
-    bodies = [_encoded(dice, {"success": True, "result": {"limit": 40, "records": records}}) for records in pages]
+    offsets = [5, None, -1, 0, 100, 100, *[560 + 39 * number + 50 * (number // 8) for number in range(len(pages) - 6)]]
+    results = [{"offset": start, "limit": 40, "records": page} for start, page in zip(offsets, pages, strict=True)]
+    bodies = [_encoded(dice, {"success": True, "result": result}) for result in results]
     bodies += [*BROKEN_BODIES, bodies[1], bodies[2][:-1], bodies[2] + "}", bodies[2] * 2, f"[{bodies[2]}]"]
     dice.shuffle(bodies)
     return [(900 - number, CLOCK_CHANGE + timedelta(seconds=number), body) for number, body in enumerate(bodies)]

@@ -13,9 +13,10 @@ import pytest
 from tests.compare import rows
 from tests.odd_tables import frame_of, reading
 from tillwind.catalog import QUERIES
-from tillwind.plans.deaths.register import pull_register
+from tillwind.plans.deaths.assembly import IncompleteRegister, assemble_register, pull_register
 from tillwind.plans.pull import live_services, pull_sources
 from tillwind.plans.weather.polling import poll
+from tillwind.sinks.table import Table
 from tillwind.sources.services import HttpService
 from tillwind.sources.tables import LOCATION
 
@@ -58,16 +59,59 @@ def test_failed_requests_cost_only_their_own_rows(locations, tmp_path):
     assert "made-up" not in repr(service) + repr(rows(landed))
 
 
-def test_the_register_is_pulled_past_its_record_cap(spark, tmp_path):
+def register_service(calls, fault=None, times=0, echoed_cap=None):
+    """A register of 23 records in pages of at most 5, whose page at offset 10 has a `fault` the first `times`."""
+
     def fetch(url, headers, timeout):
         offset, limit = (int(part.split("=")[1]) for part in url.split("&"))
-        limit = min(limit, 5)
-        return json.dumps({"result": {"limit": limit, "records": [{"_id": n} for n in range(23)][offset:][:limit]}})
+        with calls.open("a") as log:
+            log.write(url + "\n")
+        records = [{"_id": number} for number in range(23)][offset:][: min(limit, 5)]
+        if offset == 10 and calls.read_text().count("offset=10&") <= times:
+            if fault == "failed":
+                raise TimeoutError(url)
+            records = records[: 2 * (fault == "short")]
+        return json.dumps({"result": {"offset": offset, "limit": echoed_cap or limit, "records": records}})
+
+    return HttpService("{request}", tasks=2, attempts=1, fetch=fetch)
+
 
-    service, landing = HttpService("{request}", tasks=2, fetch=fetch), f"{tmp_path}/death_responses.parquet"
-    pull_register(spark, service, landing, RUN, page_records=100, pages_at_once=2)
+@pytest.mark.parametrize(("fault", "echoed_cap"), [(None, 5), ("short", None), ("empty", None), ("failed", None)])
+def test_the_whole_register_is_pulled_past_caps_and_faults(spark, tmp_path, fault, echoed_cap):
+    service = register_service(tmp_path / "calls.txt", fault, int(bool(fault)), echoed_cap)
+    pull_register(spark, service, f"{tmp_path}/death_responses.parquet", RUN, page_records=100, pages_at_once=2)
     audit = QUERIES["death_pull_audit"](spark, str(tmp_path))
-    assert rows(audit.selectExpr("sum(records)", "sum(repeated_records)", "count(*)")) == [(23, 0, 6)]
+    requests = len((tmp_path / "calls.txt").read_text().splitlines())
+    assert rows(audit.selectExpr("sum(records)", "sum(repeated_records)", "count(*)")) == [(23, 0, requests)]
+    assert requests <= 12
+
+
+@pytest.mark.parametrize("fault", ["empty", "failed"])
+def test_a_lasting_hole_fails_the_pull_and_lands_nothing(spark, tmp_path, fault):
+    service = register_service(tmp_path / "calls.txt", fault, times=99)
+    with pytest.raises(IncompleteRegister, match="offset 10"):
+        pull_register(spark, service, f"{tmp_path}/landing", RUN, page_records=5, pages_at_once=6, attempts=1)
+    assert not (tmp_path / "landing").exists()
+
+
+def test_the_assembly_names_what_to_request_and_whether_the_end_is_known(spark, tmp_path):
+    def pages(*extents):
+        results = [{"offset": offset, "limit": 2, "records": [{}] * size} for offset, size in extents]
+        landed = [(number, RUN, json.dumps({"result": result})) for number, result in enumerate(results)]
+        return frame_of(spark, landed, "response_id bigint, queried_at timestamp_ntz, body string")
+
+    def stored(name):
+        return Table(spark, f"{tmp_path}/{name}").read()
+
+    with pytest.raises(IncompleteRegister, match="1 records from offset 0"):
+        assemble_register(pages((1, 2)), str(tmp_path), strict=True)
+    assert not list(tmp_path.iterdir())
+    assemble_register(pages((1, 2), (10, 2), (None, 1), (13, 0)), str(tmp_path), page_records=5)
+    assert rows(stored("requests")) == [(0, 1), (3, 5), (8, 2)]
+    assert rows(stored("quarantine").select("response_id", "reason")) == [(2, "no_offset")]
+    assert rows(stored("summary")) == [(12, False)]
+    assemble_register(pages((0, 2), (2, 0)), str(tmp_path), strict=True)
+    assert (rows(stored("summary")), stored("records").count()) == ([(2, True)], 2)
 
 
 def test_pulled_answers_feed_the_loads_and_a_dead_source_stops_no_other(spark, locations, tmp_path):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwind.plans.deaths import register, yearly
+from tillwind.plans.deaths import assembly, register, yearly
 from tillwind.sinks.table import Table
 from tillwind.sources.tables import read_table
 from tillwind.workspace import new_folder
@@ -33,6 +33,11 @@ def death_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.audit_pages(_pages(spark, data_dir))
 
 
+def death_register_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one copy of the register from its overlapping pages, and name the stretches to request again."""
+    return assembly.assemble_register(_pages(spark, data_dir), new_folder(spark, "death-register"))
+
+
 def yearly_deaths_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much records repeated on overlapping pages inflate each year's deaths."""
     return yearly.overcount(_records(spark, data_dir))

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillwind.operators.stack import stack
-from tillwind.plans.deaths.register import pull_register
+from tillwind.plans.deaths.assembly import pull_register
 from tillwind.plans.weather.polling import poll
 from tillwind.plans.weather.readings import FEEDS
 from tillwind.sources.services import HttpService, Service
