@@ -1,5 +1,6 @@
 """Stored tables, database tables and the shared folder."""
 
+import random
 import uuid
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,9 +9,13 @@ import pytest
 
 from tests.compare import rows
 from tests.odd_tables import frame_of
+from tillwind.sinks import table as table_module
+from tillwind.sinks.compaction import compact_files, file_sizes
 from tillwind.sinks.database import Connection, DatabaseTable, ReadRange
 from tillwind.sinks.export import read_with_positions, write_sorted
+from tillwind.sinks.keyed import KeyedTable
 from tillwind.sinks.table import Partitioning, Table
+from tillwind.sinks.views import publish_view
 from tillwind.workspace import shared_folder
 
 BY_TENS = Partitioning("tens", "key DIV 10")
@@ -84,6 +89,61 @@ def test_a_table_keeps_its_partitioning_and_refuses_an_overtaken_writer(spark, f
         overtaken.append(frame((2, 2)))
 
 
+def test_commits_stay_small_over_many_batches_and_large_changes_are_left_alone(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_CHANGES", 3)
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(100, 50_000).selectExpr("id AS key", "0L AS amount"))
+    (backfill,) = table.folders()
+    for number in [*range(12), 0, 5]:
+        Table(spark, str(tmp_path)).append(frame((number, 1)), f"delivery {number}")
+    table = Table(spark, str(tmp_path))
+    assert rows(table.read().selectExpr("count(*)", "sum(amount)")) == [(49_912, 12)]
+    assert backfill in table.folders() and len(table.folders()) <= 3
+    sizes = [path.stat().st_size for path in sorted(tmp_path.glob("commits/*.json"))]
+    assert max(sizes) <= sizes[3] + 2
+
+
+def test_a_keyed_table_follows_inserts_updates_and_deletions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_CHANGES", 2)
+    dice, expected = random.Random(1), []
+    for batch in range(6):
+        owners = dice.sample(range(5), 3)
+        fresh = [(owner, part, dice.choice([1, None])) for owner in owners for part in range(4) if dice.random() < 0.6]
+        expected = [row for row in expected if row[0] not in owners] + fresh
+        keyed = KeyedTable(spark, str(tmp_path), ["owner", "part"], buckets=2)
+        versions = keyed.versions_of(frame_of(spark, [(owner,) for owner in owners], "owner bigint"))
+        keyed.revise(versions, frame_of(spark, fresh, "owner bigint, part int, value int"), batch)
+        assert rows(keyed.read()) == sorted(expected)
+
+
+def test_compaction_keeps_every_row_and_leaves_compact_partitions_alone(spark, frame, tmp_path, stop_before):
+    def table():
+        return Table(spark, f"{tmp_path}/sums", BY_TENS)
+
+    table().append(frame((11, 0)))
+    for _ in range(3):
+        table().append(frame((1, 1), (None, 1)))
+    table().append(spark.range(0, 30_000, 1, 8).selectExpr("20L AS key", "xxhash64(id) AS amount"))
+    before, compact = rows(table().read()), table().folders({"tens=1"})
+    with stop_before("sums", 6):
+        compact_files(table(), 100_000)
+    assert len(compact_files(table(), 100_000)) == 3
+    assert [len(sizes) for sizes in file_sizes(table()).values()] == [1, 1, 3, 1]
+    assert rows(table().read()) == before and table().folders({"tens=1"}) == compact
+    assert compact_files(table(), 100_000) == []
+
+
+def test_plain_sql_sees_just_the_current_rows_of_a_published_table(spark, frame, tmp_path):
+    table = Table(spark, str(tmp_path), BY_TENS)
+    table.accumulate(frame((1, 1), (11, 1), (None, 1)), ["key"])
+    table.accumulate(frame((None, 5)), ["key"])
+    table.accumulate(frame((1, 5)), ["key"])
+    publish_view(table, "published", "sums")
+    assert rows(spark.sql("SELECT * FROM published.sums")) == [(1, 6, 0), (11, 1, 1), (None, 6, None)]
+    table.replace(frame())
+    assert rows(publish_view(table, "published", "sums")) == []
+
+
 @pytest.mark.parametrize("source", ["computed", "json"])
 def test_a_sorted_export_needs_no_parquet_source(spark, frame, tmp_path, source):
     pairs = frame((2, 0), (1, 0), (2, 0))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwind.functions.amounts import money_total
-from tillwind.operators.skew import HotKeys, find_hot_keys, salted_join
+from tillwind.operators.skew import HotKeys, find_hot_keys, rows_with_keys
 from tillwind.operators.stack import stack
 from tillwind.plans.customers.star import Star, with_week
 from tillwind.plans.customers.stretches import CLOSING_WEEK, stretches_of, unfold, with_span, within_spans
 from tillwind.plans.customers.view import with_next_conversion
+from tillwind.sinks.keyed import KeyedTable
 from tillwind.sinks.table import Table, by_bucket
 from tillwind.workspace import checkpoint, run_together
 
@@ -18,20 +19,21 @@ from tillwind.workspace import checkpoint, run_together
 class ConversionWeeks:
     """The table `conversion_weeks` under `output`, kept with the dimensions of `star`.
 
-    Beside it, `received` holds the conversions and the weekly payments so far, also in buckets of
+    Beside it, `received` holds the conversions and the weekly payments so far, also in `buckets` of
     customers. A batch recomputes only the customers that it touches, from these and never from
-    earlier order lines. The result is committed last: after a stop, deliver the batch again.
+    earlier order lines, and writes only the weeks that change. The result is committed last: after
+    a stop, deliver the batch again.
     """
 
-    def __init__(self, star: Star, output: str, closing_week: str | None = CLOSING_WEEK):
+    def __init__(self, star: Star, output: str, closing_week: str | None = CLOSING_WEEK, buckets: int | None = None):
         self.star, self.closing_week = star, closing_week
-        spark = star.dates.sparkSession
-        self.received = Table(spark, f"{output}/received", by_bucket(spark, "fk_customer"))
-        self.table = Table(spark, f"{output}/conversion_weeks", self.received.partitioning)
+        spark, keys = star.dates.sparkSession, ["fk_customer", "conversion_id", "order_week"]
+        self.received = Table(spark, f"{output}/received", by_bucket(spark, "fk_customer", buckets))
+        self.weeks = KeyedTable(spark, f"{output}/conversion_weeks", keys, buckets)
 
     def refresh(self, conversions: DataFrame, orders: DataFrame, batch: str) -> None:
         """Take in a named batch of facts. Weeks that a new conversion cuts off an older one disappear."""
-        if self.table.holds(batch):
+        if self.weeks.table.holds(batch):
             return
         payments = (
             self.star.in_weeks(orders, "fk_order_date")
@@ -39,24 +41,26 @@ class ConversionWeeks:
         )
         conversions = conversions.select("conversion_id", "fk_customer", "fk_conversion_date", "conversion_date")
         arrived = checkpoint(stack([conversions, payments]).where("fk_customer IS NOT NULL"))
-        buckets, _ = run_together(
-            self.table.spark,
-            partial(self.received.partitions_of, arrived),
+        touched = checkpoint(arrived.select("fk_customer").distinct())
+        buckets, versions, accounts, _ = run_together(
+            arrived.sparkSession,
+            partial(self.received.partitions_of, touched),
+            partial(self.weeks.versions_of, touched),
+            partial(rows_with_keys, self.star.accounts.selectExpr("sk_customer AS fk_customer"), touched),
             partial(self.received.append, self.received.clustered(arrived), batch),
         )
-
-        accounts = self.star.accounts.selectExpr("sk_customer AS fk_customer")
-        touched = accounts.join(arrived.select("fk_customer").distinct(), "fk_customer", "semi")
-        received = self.received.read(buckets)
+        received = checkpoint(rows_with_keys(self.received.read(buckets), touched))
         conversions = received.where("conversion_id IS NOT NULL").select(*conversions.columns)
         hot = find_hot_keys(conversions, ["fk_customer"])
-        fresh = self._weeks(touched, conversions, received.where("conversion_id IS NULL"), hot)
-        kept = salted_join(self.table.rows_like(fresh, buckets), touched, ["fk_customer"], "anti", hot)
-        self.table.replace_partitions(stack([fresh, kept]), buckets, batch)
+        fresh = self._weeks(accounts, conversions, received.where("conversion_id IS NULL"), hot)
+        self.weeks.revise(versions, fresh, batch)
 
     def read(self) -> DataFrame:
         """The table after the last finished batch."""
-        return self.table.read().drop("bucket").withColumnRenamed("fk_customer", "sk_customer")
+        return self.weeks.read().selectExpr(
+            "conversion_id", "order_week", "fk_customer AS sk_customer",
+            "week_counter", "total_paid_in_week", "conversion_cumulative_revenue",
+        )
 
     def _weeks(self, accounts: DataFrame, conversions: DataFrame, payments: DataFrame, hot: HotKeys) -> DataFrame:
         star, paid = self.star, "total_paid_in_week"

@@ -1,10 +1,10 @@
 """Parquet tables whose every change happens wholly or not at all.
 
 Spark writes each change into a new folder under `data/`. A numbered JSON file under `commits/`
-then lists the folders that make up the table, and the batches that it holds. A job that stops
-before that file appears leaves the last finished state, and a batch that is delivered again is
-skipped. Nothing is ever deleted, so running readers are safe; `superseded_folders` tells a
-retention job what may go. A table has one writer at a time.
+then lists the folders that make up the table; appends merge small ones, so the list stays short.
+A job that stops before that file appears leaves the last finished state, and a batch that is
+delivered again is skipped. Nothing is ever deleted, so running readers are safe;
+`superseded_folders` tells a retention job what may go. A table has one writer at a time.
 """
 
 import json
@@ -12,9 +12,10 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from hashlib import sha256
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,12 +23,20 @@ from tillwind.session import shuffle_width
 from tillwind.sources.files import Folder
 from tillwind.workspace import cached
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+BUCKETS_SETTING = "spark.tillwind.tableBuckets"
+BUCKETS = 16
+
+# The folders that a partition may gather before its small ones are merged.
+MAX_CHANGES = 16
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 
 Batch = str | int | None
 """What makes a change happen only once: the name of a delivery, or the rising number of a stream's micro-batch."""
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 class Sink(Protocol):
     """Where a load job puts its rows: a `Table` or a `DatabaseTable`."""
@@ -43,17 +52,24 @@ class Partitioning(NamedTuple):
     """One folder for each value of `column`, which the table derives from its rows by `expression`.
 
     The values are few and plain: days, months or bucket numbers. `small` says that a partition
-    can't outgrow one task, because the calendar and the catalogue bound its rows.
+    can't outgrow one task, because the calendar and the catalogue bound its rows. Files are sorted
+    by the column `sort_by`, so that a search for some of its values can skip most of them.
     """
 
     column: str
     expression: str
     small: bool = False
+    sort_by: str | None = None
 
 
-def by_bucket(spark: SparkSession, key: str) -> Partitioning:
-    """One hash bucket of `key` for each core; a table keeps the number that it was created with."""
-    return Partitioning("bucket", f"pmod(xxhash64({key}), {spark.sparkContext.defaultParallelism})")
+def by_bucket(spark: SparkSession, key: str, buckets: int | None = None, span: int = 1) -> Partitioning:
+    """Hash buckets of `key`, or of each `span` neighbouring numbers. A table keeps the count that it was created with.
+
+    Without `buckets`, the setting `spark.tillwind.tableBuckets` gives it.
+    """
+    buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))
+    hashed = key if span == 1 else f"{key} DIV {span}"
+    return Partitioning("bucket", f"pmod(xxhash64({hashed}), {buckets})", sort_by=key)
 
 
 @dataclass
@@ -70,6 +86,10 @@ def _commit_file(number: int) -> str:
     return f"commits/{number:08d}.json"
 
 
+def _batch_file(name: str) -> str:
+    return f"batches/{sha256(name.encode()).hexdigest()}"
+
+
 def _latest_commit(folder: Folder) -> int:
     """Commits are numbered from 1 without gaps, so the last is found without listing a stream's many thousands."""
     beyond = 1
@@ -95,6 +115,16 @@ class Table:
         """Whether anything was ever committed."""
         return self._state.number > 0
 
+    @property
+    def version(self) -> int:
+        """The number of the latest commit."""
+        return self._state.number
+
+    @property
+    def partitions(self) -> list[str]:
+        """The names of the partitions that hold files."""
+        return sorted(self._state.folders)
+
     @property
     def partitioning(self) -> Partitioning | None:
         """How the table is divided: as it was created, or as it will be if it doesn't exist yet."""
@@ -102,12 +132,14 @@ class Table:
 
     def holds(self, batch: Batch) -> bool:
         """Whether the batch has been committed."""
-        return batch <= self._state.micro_batch if isinstance(batch, int) else batch in self._state.batches
+        if isinstance(batch, str):
+            return batch in self._state.batches or self._folder.has(_batch_file(batch))
+        return batch is not None and batch <= self._state.micro_batch
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders with the current rows of the table, or of some of its partitions."""
         return [
-            f"{self.path}/data/{change}/{partition}".rstrip("/")
+            self._path_of(change, partition)
             for partition, changes in sorted(self._state.folders.items())
             if partitions is None or partition in partitions
             for change in changes
@@ -127,47 +159,47 @@ class Table:
         """The current rows, with the partition column last."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        schema = StructType.fromJson(self._state.schema)
-        reader = self.spark.read.schema(schema)
-        folders = self.folders(partitions)
-        if folders:
-            reader = reader.option("basePath", f"{self.path}/data")
-        return reader.parquet(*folders).drop("change")
+        return self._read(self.folders(partitions))
 
     def rows_like(self, frame: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows in the columns of `frame`; none while the table doesn't exist."""
         return self.read(partitions).select(*frame.columns) if self.exists else frame.limit(0)
 
+    def partition_name(self) -> Column:
+        """The name of the partition into which a row falls."""
+        if self.partitioning is None:
+            return F.lit(_WHOLE_TABLE)
+        column, expression = self.partitioning.column, self.partitioning.expression
+        return F.expr(f"concat('{column}=', coalesce(CAST({expression} AS STRING), '{NULL_PARTITION}'))")
+
     def partitions_of(self, frame: DataFrame) -> set[str]:
         """The partitions into which the rows of `frame` fall."""
         if self.partitioning is None:
             return {_WHOLE_TABLE}
-        column, expression, _ = self.partitioning
-        values = frame.selectExpr(f"coalesce(CAST({expression} AS STRING), '{_NULL_PARTITION}')").distinct()
-        return {f"{column}={value}" for (value,) in values.collect()}
-
-    def split_at(self, frame: DataFrame) -> tuple[set[str], set[str]]:
-        """The stored partitions before the earliest into which `frame` falls, and those from that one on."""
-        stored = set(self._state.folders)
-        earliest = min(self.partitions_of(frame), default=None) if stored else None
-        onwards = {partition for partition in stored if earliest is not None and partition >= earliest}
-        return stored - onwards, onwards
+        return {name for (name,) in frame.select(self.partition_name()).distinct().collect()}
 
     def replace(self, frame: DataFrame) -> None:
         """Make `frame` the whole content of the table."""
-        self._commit(frame, set(self._state.folders), None)
+        self.replace_folders(frame, self.folders())
 
-    def append(self, frame: DataFrame, batch: Batch = None) -> None:
-        """Add rows, unless they come as a `batch` that the table already holds."""
-        if not self.holds(batch):
-            self._commit(frame, (), batch)
+    def append(self, frame: DataFrame, batch: Batch = None, combine: Combine = lambda rows: rows) -> None:
+        """Add rows, unless they come as a `batch` that the table already holds.
+
+        Where that leaves a partition with too many folders, its small ones are rewritten as `combine` of their rows.
+        """
+        if self.holds(batch):
+            return
+        self.replace_folders(frame, (), batch)
+        crowded = [name for name, changes in self._state.folders.items() if len(changes) > MAX_CHANGES]
+        if small := [folder for partition in crowded for folder in self._small_folders(partition)]:
+            self.replace_folders(self.clustered(combine(self._read(small))), small)
 
     def replace_partitions(self, frame: DataFrame, partitions: Collection[str], batch: Batch = None) -> None:
         """Make `frame` the content of `partitions`; the files of all others stay as they are."""
         if not self.holds(batch):
-            self._commit(self.clustered(frame), partitions, batch)
+            self.replace_folders(self.clustered(frame), self.folders(partitions), batch)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch = None) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, batch: Batch = None) -> None:
         """Upsert: rewrite the partitions that `changes` touch as `combine` of their stored and new rows."""
         if self.holds(batch):
             return
@@ -190,21 +222,17 @@ class Table:
     def clustered(self, frame: DataFrame) -> DataFrame:
         """`frame` shuffled so that each partition gets few files, and a large one still many tasks."""
         if self.partitioning is None:
-            return frame
-        frame, column = self._with_partition(frame), self.partitioning.column
-        if self.partitioning.small:
-            return frame.repartition(shuffle_width(self.spark), column)
-        return frame.hint("rebalance", column)
-
-    def _with_partition(self, frame: DataFrame) -> DataFrame:
-        if self.partitioning is None or self.partitioning.column in frame.columns:
-            return frame
-        return frame.withColumn(self.partitioning.column, F.expr(self.partitioning.expression))
-
-    def _commit(self, frame: DataFrame, replaced: Collection[str], batch: Batch) -> None:
-        state = self._state
-        frame = self._with_partition(frame)
-        folders = {name: list(changes) for name, changes in state.folders.items() if name not in replaced}
+            return frame.hint("rebalance")
+        frame, (column, _, small, sort_by) = self._with_partition(frame), self.partitioning
+        frame = frame.repartition(shuffle_width(self.spark), column) if small else frame.hint("rebalance", column)
+        return frame.sortWithinPartitions(column, sort_by) if sort_by else frame
+
+    def replace_folders(self, frame: DataFrame, replaced: Collection[str], batch: Batch = None) -> None:
+        """Commit `frame`, in the files that its tasks write, in the place of some of the table's `folders`."""
+        state, frame, replaced, folders = self._state, self._with_partition(frame), set(replaced), {}
+        for partition, changes in state.folders.items():
+            if kept := [change for change in changes if self._path_of(change, partition) not in replaced]:
+                folders[partition] = kept
         if folders and frame.schema.simpleString() != StructType.fromJson(state.schema).simpleString():
             raise ValueError(f"the columns {frame.schema.simpleString()} differ from those stored at {self.path}")
 
@@ -215,8 +243,35 @@ class Table:
         for partition in written:
             folders.setdefault(partition, []).append(change)
 
-        batches = [*state.batches, batch] if isinstance(batch, str) else state.batches
+        # A commit names only its own batch; those before it get a file each.
+        for name in state.batches:
+            if not self._folder.has(_batch_file(name)):
+                self._folder.create_text(_batch_file(name), name)
+        batches = [batch] if isinstance(batch, str) else []
         micro_batch = batch if isinstance(batch, int) else state.micro_batch
         commit = _Commit(state.number + 1, frame.schema.jsonValue(), state.partitioning, folders, batches, micro_batch)
         self._folder.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
         self._state = commit
+
+    def _small_folders(self, partition: str) -> list[str]:
+        """The smallest two, and each next one that is no larger than those before it, so a row is rewritten seldom."""
+        small, total = [], 0
+        for size, folder in sorted((Folder(self.spark, path).size(), path) for path in self.folders({partition})):
+            if len(small) < 2 or size <= total:
+                small.append(folder)
+                total += size
+        return small
+
+    def _path_of(self, change: str, partition: str) -> str:
+        return f"{self.path}/data/{change}/{partition}".rstrip("/")
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self._state.schema))
+        if folders:
+            reader = reader.option("basePath", f"{self.path}/data")
+        return reader.parquet(*folders).drop("change")
+
+    def _with_partition(self, frame: DataFrame) -> DataFrame:
+        if self.partitioning is None or self.partitioning.column in frame.columns:
+            return frame
+        return frame.withColumn(self.partitioning.column, F.expr(self.partitioning.expression))

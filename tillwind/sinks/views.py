@@ -1,23 +1,45 @@
-"""Publishing stored tables in the catalog."""
+"""Publishing results in the catalog, where plain SQL finds them."""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
 
-from tillwind.sinks.table import Table
+from pyspark.sql import DataFrame, SparkSession
 
+from tillwind.sinks.table import NULL_PARTITION, Table
 
-def publish_view(table: Table, namespace: str, view: str) -> DataFrame:
-    """Point `namespace.view` at the current files of an unpartitioned table and read through it.
+
+def publish_query(spark: SparkSession, query: str, namespace: str, view: str) -> DataFrame:
+    """Make `namespace.view` stand for the SQL `query` and read through it.
 
     The namespace is created if it is missing. An earlier view is replaced in one step, so its
     readers see either the old rows or the new.
     """
-    spark = table.spark
-    name = f"{_quoted(namespace)}.{_quoted(view)}"
-    rows = " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(folder)}" for folder in table.folders())
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)}")
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
+    name = f"{quoted(namespace)}.{quoted(view)}"
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
     return spark.table(name)
 
 
-def _quoted(identifier: str) -> str:
+def publish_view(table: Table, namespace: str, view: str) -> DataFrame:
+    """Point `namespace.view` at the current files of a table and read through it."""
+    types = table.read().dtypes
+    columns = ", ".join(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in types)
+    nothing = ", ".join(f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in types)
+    parts = [f"SELECT {columns} FROM {source}" for source in _current_sources(table)]
+    return publish_query(table.spark, " UNION ALL ".join(parts) or f"SELECT {nothing} LIMIT 0", namespace, view)
+
+
+def quoted(identifier: str) -> str:
+    """A name or path as an SQL identifier."""
     return "`{}`".format(identifier.replace("`", "``"))
+
+
+def _current_sources(table: Table) -> list[str]:
+    """Each change that is still in use, narrowed to those of its partitions that no later one has replaced."""
+    if table.partitioning is None:
+        return [f"parquet.{quoted(folder)}" for folder in table.folders()]
+    current = defaultdict(list)
+    for folder in table.folders():
+        change, partition = folder.rsplit("/", 1)
+        current[change].append(repr(partition.partition("=")[2]))
+    value = f"coalesce(CAST({table.partitioning.column} AS STRING), '{NULL_PARTITION}')"
+    return [f"parquet.{quoted(change)} WHERE {value} IN ({', '.join(values)})" for change, values in current.items()]

@@ -29,6 +29,14 @@ class Folder:
         """How many files directly in the folder Spark would read; 0 if the path is itself a file."""
         return len(self._system.globStatus(self._child("[^_.]*")) or ())
 
+    def file_sizes(self) -> list[int]:
+        """The sizes of those files in bytes."""
+        return [status.getLen() for status in self._system.globStatus(self._child("[^_.]*")) or ()]
+
+    def size(self) -> int:
+        """The bytes of everything in the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._child(name))

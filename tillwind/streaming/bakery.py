@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwind.operators.ranking import top_with_ties
+from tillwind.operators.skew import rows_with_keys
 from tillwind.operators.stack import stack
 from tillwind.plans.bakery.audit import BY_SALE_MONTH, LINE_COLUMNS, LINE_RULES
 from tillwind.plans.bakery.reports import named_article_sales
@@ -12,6 +13,7 @@ from tillwind.streaming.runner import Running, start
 from tillwind.workspace import cached
 
 BY_SALE_YEAR = Partitioning("sale_year", "year(sale_date)")
+BY_SALE_DAY = Partitioning("sale_day", "sale_date")
 
 
 def start_top_articles(sales: DataFrame, output: str, places: int = 3, every: str | None = None) -> Running:
@@ -34,13 +36,16 @@ def start_top_articles(sales: DataFrame, output: str, places: int = 3, every: st
 def start_quality_counters(sales: DataFrame, output: str, every: str | None = None) -> Running:
     """Keep the table `counters` of all, bad and repeated lines for each sale day.
 
-    The distinct lines `seen` so far are stored by month, so a copy is known however late it comes.
+    The distinct lines `seen` so far are stored by day, so a copy is known however late it comes. A
+    micro-batch scans its own days and shuffles only the stored lines that hash as one of its own.
     """
+    fingerprint = F.xxhash64(*LINE_COLUMNS).alias("fingerprint")
 
     def handle(lines: DataFrame, batch: int) -> None:
-        counters = Table(lines.sparkSession, f"{output}/counters")
-        seen = Table(lines.sparkSession, f"{output}/seen", BY_SALE_MONTH)
-        earlier = seen.rows_like(lines, seen.partitions_of(lines))
+        counters = Table(lines.sparkSession, f"{output}/counters", BY_SALE_MONTH)
+        seen = Table(lines.sparkSession, f"{output}/seen", BY_SALE_DAY)
+        same_days = seen.rows_like(lines, seen.partitions_of(lines)).select("*", fingerprint)
+        earlier = rows_with_keys(same_days, lines.select(fingerprint).distinct())
         compared = (
             stack([lines.withColumn("arrived", F.lit(1)), earlier])
             .groupBy(*LINE_COLUMNS)

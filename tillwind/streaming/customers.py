@@ -2,20 +2,30 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwind.functions.amounts import money_total
 from tillwind.operators.series import number_runs
-from tillwind.operators.stack import stack
 from tillwind.plans.customers.star import WEEKLY_TOTALS, weekly_totals, with_product, with_week
-from tillwind.sinks.table import Partitioning, Table
+from tillwind.sinks.keyed import KeyedTable
+from tillwind.sinks.table import Combine, Table, by_bucket
 from tillwind.streaming.joins import start_join
 from tillwind.streaming.runner import Running, start
-from tillwind.workspace import run_together
+from tillwind.workspace import cached, run_together
 
-BY_TEN_WEEKS = Partitioning("weeks", "left(order_week, 7)")
-BY_QUARTER_OF_END = Partitioning("quarter", "trunc(last_order_date, 'quarter')")
+# So many neighbouring order numbers wait in the same bucket, so that a micro-batch of new orders touches few.
+ORDERS_PER_SPAN = 2**16
+
+
+def week_totals_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that `start_week_totals` keeps."""
+    return KeyedTable(spark, f"{output}/customer_weeks", ["fk_customer", "order_week"])
+
+
+def streaks_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that `start_order_streaks` keeps."""
+    return KeyedTable(spark, f"{output}/streaks", ["fk_customer", "first_order_date"])
 
 
 def start_conversion_orders(
@@ -28,7 +38,7 @@ def start_conversion_orders(
         conversions.select(*own, "fk_product", "order_number"),
         orders.select(*line),
         on=["order_number"],
-        rising="order_number",
+        partitioning=by_bucket(orders.sparkSession, "order_number", span=ORDERS_PER_SPAN),
         shape=lambda pairs: with_product(pairs, products).select(*own, "product_name", *line),
         output=output,
         name="conversion_orders",
@@ -39,31 +49,23 @@ def start_conversion_orders(
 def start_week_totals(orders: DataFrame, dates: DataFrame, output: str, every: str | None = None) -> Running:
     """Keep `customer_weeks`: weekly spend and revenue so far, which a late line corrects in all later weeks.
 
-    The weeks before a micro-batch's earliest aren't rewritten. Lines without a customer or a known
-    week go to `set_aside`.
+    A micro-batch works on its own customers only and writes just the weeks that change. Lines
+    without a customer or a known week go to `set_aside`.
     """
     week = ["fk_customer", "order_week"]
     placed = "fk_customer IS NOT NULL AND order_week IS NOT NULL"
     so_far = Window.partitionBy("fk_customer").orderBy("order_week")
 
-    def upsert(changes: DataFrame, batch: int) -> None:
-        table = Table(changes.sparkSession, f"{output}/customer_weeks", BY_TEN_WEEKS)
-        earlier, onwards = table.split_at(changes)
-        # What was paid before the rewritten weeks enters as a week without a label, which sorts first.
-        brought_forward = table.rows_like(changes, earlier).select("fk_customer", "total_paid_in_week")
-        weeks = (
-            stack([changes, table.rows_like(changes, onwards), brought_forward])
-            .groupBy(*week).agg(*[F.expr(f"sum({name}) AS {name}") for name in ["lines", *WEEKLY_TOTALS]])
-            .withColumn("cumulative_revenue", F.sum("total_paid_in_week").over(so_far))
-        )
-        table.replace_partitions(weeks.where("order_week IS NOT NULL"), onwards, batch)
+    def add_up(weeks: DataFrame) -> DataFrame:
+        summed = weeks.groupBy(*week).agg(*[F.expr(f"sum({name}) AS {name}") for name in ["lines", *WEEKLY_TOTALS]])
+        return summed.withColumn("cumulative_revenue", F.sum("total_paid_in_week").over(so_far))
 
     def handle(lines: DataFrame, batch: int) -> None:
         spark = lines.sparkSession
         changes = lines.where(placed).groupBy(*week).agg(F.expr("count(*) AS lines"), *weekly_totals())
         run_together(
             spark,
-            partial(upsert, changes, batch),
+            partial(_fold_in, week_totals_table(spark, output), changes, add_up, batch),
             partial(Table(spark, f"{output}/set_aside").append, lines.where(f"NOT ({placed})"), batch),
         )
 
@@ -74,7 +76,7 @@ def start_order_streaks(orders: DataFrame, output: str, max_pause_days: int = 14
     """Keep `streaks`: each customer's runs of orders without a longer pause. A late line may join two.
 
     The streaks are all the state there is: a new order day is a streak of its own until it is
-    merged. Those that ended too early to be continued by a micro-batch aren't read.
+    merged with its customer's others. Other customers' streaks are left alone.
     """
 
     def handle(lines: DataFrame, batch: int) -> None:
@@ -84,15 +86,23 @@ def start_order_streaks(orders: DataFrame, output: str, max_pause_days: int = 14
         changes = days.selectExpr(
             "fk_customer", "order_date AS first_order_date", "order_date AS last_order_date", "lines", "revenue"
         )
-        table = Table(lines.sparkSession, f"{output}/streaks", BY_QUARTER_OF_END)
-        _, in_reach = table.split_at(lines.selectExpr(f"date_sub(order_date, {max_pause_days}) AS last_order_date"))
-        streaks = _merge_streaks(table.rows_like(changes, in_reach).union(changes), max_pause_days)
-        table.replace_partitions(streaks, in_reach, batch)
+        merge = partial(_merge_streaks, max_pause_days=max_pause_days)
+        _fold_in(streaks_table(lines.sparkSession, output), changes, merge, batch)
 
     dated = orders.select("fk_customer", "order_date", "price_paid").dropna(subset=["fk_customer", "order_date"])
     return start(dated, handle, f"{output}/progress", every)
 
 
+def _fold_in(stored: KeyedTable, changes: DataFrame, combine: Combine, batch: int) -> None:
+    """Give the customers in `changes` the rows that `combine` makes of their stored ones and these."""
+    if stored.table.holds(batch):
+        return
+    with cached(changes):
+        versions = stored.versions_of(changes.select("fk_customer").distinct())
+        rows = changes if versions is None else changes.union(stored.current(versions).select(*changes.columns))
+        stored.revise(versions, combine(rows), batch)
+
+
 def _merge_streaks(streaks: DataFrame, max_pause_days: int) -> DataFrame:
     order = ["first_order_date", "last_order_date"]
     so_far = Window.partitionBy("fk_customer").orderBy(*order)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwind.sinks.keyed import KeyedTable
 from tillwind.sinks.table import Table
 from tillwind.sources.batches import file_stream, replay_all
 from tillwind.sources.tables import read_tables, table_path
@@ -15,17 +16,25 @@ from tillwind.workspace import new_folder
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A job that keeps `table` current. `start` takes its `streams`, its tables `at_rest`, and an output folder."""
+    """A job that keeps `table` current. `start` takes its `streams`, its tables `at_rest`, and an output folder.
+
+    `keyed` opens the table if it holds versions of rows; `working` names columns that only the job itself needs.
+    """
 
     start: Callable[..., Running]
     table: str
     streams: tuple[str, ...]
     at_rest: tuple[str, ...] = ()
+    keyed: Callable[[SparkSession, str], KeyedTable] | None = None
+    working: tuple[str, ...] = ()
 
     def result(self, spark: SparkSession, output: str) -> DataFrame:
         """The job's table as it stands, without the column that only divides it into folders."""
+        if self.keyed:
+            return self.keyed(spark, output).read()
         table = Table(spark, f"{output}/{self.table}")
-        return table.read().drop(table.partitioning.column) if table.partitioning else table.read()
+        rows = table.read().drop(*self.working)
+        return rows.drop(table.partitioning.column) if table.partitioning else rows
 
 
 STREAM_JOBS = {
@@ -34,7 +43,9 @@ STREAM_JOBS = {
     ),
     "history_dedupe": StreamJob(weather.start_history_dedupe, "readings", ("history_responses",)),
     "latest_conditions": StreamJob(weather.start_latest_conditions, "conditions", ("current_responses",)),
-    "city_weather_windows": StreamJob(weather.start_city_windows, "windows", ("current_responses",)),
+    "city_weather_windows": StreamJob(
+        weather.start_city_windows, "windows", ("current_responses",), working=("temperature_sum",)
+    ),
     "forecast_misses": StreamJob(weather.start_forecast_misses, "misses", ("forecast_responses", "current_responses")),
     "top_articles": StreamJob(bakery.start_top_articles, "board", ("bakery_sales",)),
     "quality_counters": StreamJob(bakery.start_quality_counters, "counters", ("bakery_sales",)),
@@ -42,9 +53,12 @@ STREAM_JOBS = {
         customers.start_conversion_orders, "conversion_orders", ("conversions", "order_facts"), ("product_dimension",)
     ),
     "customer_week_totals": StreamJob(
-        customers.start_week_totals, "customer_weeks", ("order_facts",), ("date_dimension",)
+        customers.start_week_totals, "customer_weeks", ("order_facts",), ("date_dimension",),
+        keyed=customers.week_totals_table,
+    ),
+    "customer_order_streaks": StreamJob(
+        customers.start_order_streaks, "streaks", ("order_facts",), keyed=customers.streaks_table
     ),
-    "customer_order_streaks": StreamJob(customers.start_order_streaks, "streaks", ("order_facts",)),
 }
 
 

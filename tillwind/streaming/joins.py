@@ -10,9 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwind.operators.skew import find_hot_keys, many_to_many_join
+from tillwind.operators.skew import find_hot_keys, many_to_many_join, rows_with_keys
 from tillwind.operators.stack import stack
-from tillwind.sinks.table import Table
+from tillwind.sinks.table import Partitioning, Table
 from tillwind.streaming.runner import Running, start
 from tillwind.workspace import cached, run_together
 
@@ -21,7 +21,7 @@ def start_join(
     left: DataFrame,
     right: DataFrame,
     on: Sequence[str],
-    rising: str,
+    partitioning: Partitioning,
     shape: Callable[[DataFrame], DataFrame],
     output: str,
     name: str,
@@ -29,30 +29,30 @@ def start_join(
 ) -> Running:
     """Append `shape` of every pair to the table `name` under `output`, once, when its second row arrives.
 
-    The streams share no columns but `on`. `rising` is an integer one of these that grows roughly
-    with time: a micro-batch reads only the stored row groups that overlap its own range of it.
+    The streams share no columns but `on`, from which `partitioning` divides the rows that are `waiting`. A micro-batch
+    scans the partitions that it touches once, and shuffles only the rows that have one of its keys.
     """
     arrivals = stack([left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False))])
 
     def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         return rows.where("is_left").select(*left.columns), rows.where("NOT is_left").select(*right.columns)
 
+    def new_pairs(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        (new_left, new_right), (old_left, _) = sides(rows), sides(earlier)
+        all_left, all_right = sides(earlier.unionByName(rows))
+        hot = run_together(rows.sparkSession, *[partial(find_hot_keys, side, on) for side in (all_left, all_right)])
+        halves = [(new_left, all_right), (old_left, new_right)]
+        return stack(many_to_many_join(*half, on, "inner", *hot) for half in halves)
+
     def handle(rows: DataFrame, batch: int) -> None:
         spark = rows.sparkSession
-        pairs, waiting = Table(spark, f"{output}/{name}"), Table(spark, f"{output}/waiting")
+        pairs, waiting = Table(spark, f"{output}/{name}"), Table(spark, f"{output}/waiting", partitioning)
         with cached(rows):
             # The pairs go first: until they are committed, `waiting` must not hold this batch.
             if not pairs.holds(batch):
-                low, high = rows.agg(F.min(rising), F.max(rising)).first()
-                earlier = waiting.rows_like(rows).where(F.col(rising).between(low, high))
-                (new_left, new_right), (old_left, _) = sides(rows), sides(earlier)
-                all_left, all_right = sides(earlier.union(rows))
-                hot = run_together(spark, partial(find_hot_keys, all_left, on), partial(find_hot_keys, all_right, on))
-                joined = [
-                    many_to_many_join(new_left, all_right, on, "inner", *hot),
-                    many_to_many_join(old_left, new_right, on, "inner", *hot),
-                ]
-                pairs.append(shape(stack(joined)), batch)
-            waiting.append(rows, batch)
+                in_reach = waiting.rows_like(rows, waiting.partitions_of(rows))
+                with cached(rows_with_keys(in_reach, rows.select(*on).distinct())) as earlier:
+                    pairs.append(shape(new_pairs(rows, earlier)), batch)
+            waiting.append(waiting.clustered(rows), batch)
 
     return start(arrivals.dropna(subset=list(on)), handle, f"{output}/progress", every)

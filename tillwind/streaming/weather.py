@@ -22,6 +22,9 @@ READING_COLUMNS = [
     "weather", "temperature", "humidity", "wind_speed", "rain_1h", "snow_1h",
 ]
 
+BY_WINDOW_DATE = Partitioning("window_date", "CAST(window_start AS DATE)")
+BY_DAY_OF_HOUR = Partitioning("day", f"hour DIV {24 * HOUR}", sort_by="hour")
+
 
 def start_append(
     current: DataFrame, forecasts: DataFrame, history: DataFrame, output: str, every: str | None = None
@@ -79,33 +82,38 @@ def start_latest_conditions(current: DataFrame, output: str, every: str | None =
 def start_city_windows(current: DataFrame, output: str, stale_hours: int = 2, every: str | None = None) -> Running:
     """Keep `windows`: each city's temperature and wind over six hours of reading time, starting every two.
 
-    Readings that were more than `stale_hours` old when they were polled go to `stale` instead.
+    The table is all the state there is: a micro-batch merges its counts, sums and extremes into the
+    days that it touches. Readings that were more than `stale_hours` old when they were polled go to
+    `stale` instead.
     """
     is_stale = f"lead_seconds < {-stale_hours * HOUR}"
-    reported = readings(current, CURRENT)
-    windows = (
-        reported.where(f"NOT ({is_stale})")
-        .groupBy("province", "city", F.window("reading_time", "6 hours", "2 hours"))
-        .agg(
-            F.expr("window.start AS window_start"),
-            F.expr("count(*) AS readings"),
-            F.expr("min(temperature) AS min_temperature"),
-            F.expr("max(temperature) AS max_temperature"),
-            ratio("sum(temperature)", "count(*)").alias("mean_temperature"),
-            F.expr("max(wind_speed) AS max_wind_speed"),
+    key = ["province", "city", "window_start"]
+
+    def combine(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*key).agg(
+            F.expr("sum(readings) AS readings"),
+            F.expr("min(min_temperature) AS min_temperature"),
+            F.expr("max(max_temperature) AS max_temperature"),
+            ratio("sum(temperature_sum)", "sum(readings)").alias("mean_temperature"),
+            F.expr("max(max_wind_speed) AS max_wind_speed"),
+            F.expr("CAST(sum(temperature_sum) AS DECIMAL(38, 2)) AS temperature_sum"),
         )
-        .drop("window")
-    )
-    by_day = Partitioning("window_date", "CAST(window_start AS DATE)")
-    upsert = _upsert_counted(f"{output}/windows", by_day, ["province", "city", "window_start"])
 
-    def set_aside(rows: DataFrame, batch: int) -> None:
-        Table(rows.sparkSession, f"{output}/stale").append(rows, batch)
+    def handle(rows: DataFrame, batch: int) -> None:
+        spark = rows.sparkSession
+        with cached(rows):
+            windowed = rows.where(f"NOT ({is_stale})").select("*", F.window("reading_time", "6 hours", "2 hours"))
+            singles = windowed.selectExpr(
+                "province", "city", "window.start AS window_start", "1 AS readings", "wind_speed AS max_wind_speed",
+                *[f"temperature AS {name}" for name in ("min_temperature", "max_temperature", "temperature_sum")],
+            )
+            run_together(
+                spark,
+                partial(Table(spark, f"{output}/windows", BY_WINDOW_DATE).merge, combine(singles), combine, batch),
+                partial(Table(spark, f"{output}/stale").append, rows.where(is_stale), batch),
+            )
 
-    return [
-        *start(windows, upsert, f"{output}/progress", every, mode="update"),
-        *start(reported.where(is_stale), set_aside, f"{output}/stale_progress", every),
-    ]
+    return start(readings(current, CURRENT), handle, f"{output}/progress", every)
 
 
 def start_forecast_misses(
@@ -126,7 +134,7 @@ def start_forecast_misses(
             F.expr("CAST(predicted - measured AS DECIMAL(10, 2)) AS error"),
         )
 
-    return start_join(predicted, measured, ["postal_code", "hour"], "hour", alerts, output, "misses", every)
+    return start_join(predicted, measured, ["postal_code", "hour"], BY_DAY_OF_HOUR, alerts, output, "misses", every)
 
 
 def _upsert_counted(path: str, partitioning: Partitioning, keys: list[str]) -> BatchHandler:
