@@ -99,6 +99,7 @@ def test_published_and_quarantined_lines_add_up_to_the_input(spark, sales, tmp_p
     assert list(tmp_path.glob("published/data/*/sale_month=2021-12"))
 
     assert rows(audit.publish_clean(published, str(tmp_path))) == rows(published)
+    assert rows(spark.sql("SELECT * FROM bakery.clean_sales")) == rows(published)
     assert Table(spark, f"{tmp_path}/quarantine").read().isEmpty()
 
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwind.functions.amounts import ratio
 from tillwind.session import shuffle_width
 
 _COPIES_PER_CHUNK = 10_000
@@ -55,9 +56,9 @@ def broken_rules(frame: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 
 
 def value_profile(column: str) -> list[Column]:
-    """Aggregates for the exact mean, the maximum and the minimum of a numeric column."""
+    """Aggregates for the exact mean, the maximum and the minimum of a numeric column, in rows that count `copies`."""
     return [
-        F.expr(f"try_divide(CAST(sum({column}) AS DOUBLE), count({column})) AS average_{column}"),
+        ratio(f"sum({column} * copies)", f"sum(copies) FILTER (WHERE {column} IS NOT NULL)").alias(f"average_{column}"),
         F.expr(f"max({column}) AS max_{column}"),
         F.expr(f"min({column}) AS min_{column}"),
     ]

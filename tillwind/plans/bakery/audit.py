@@ -5,13 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwind.functions.amounts import total
 from tillwind.functions.clock import hour_of_day
 from tillwind.operators import quality
 from tillwind.operators.ranking import winners
 from tillwind.operators.running import preceding_max, running_sum
+from tillwind.operators.series import steps
 from tillwind.operators.skew import find_hot_keys, lookup_join, salted_join
 from tillwind.operators.stack import stack
 from tillwind.sinks.table import Partitioning, Table
+from tillwind.sinks.views import publish_view
 from tillwind.workspace import cached, checkpoint, run_together
 
 LINE_COLUMNS = ["sale_datetime", "sale_date", "sale_time", "ticket_number", "article", "quantity", "unit_price"]
@@ -21,31 +24,65 @@ LINE_RULES = {"null": quality.any_null(LINE_COLUMNS), **VALUE_RULES}
 
 BY_SALE_MONTH = Partitioning("sale_month", "date_format(sale_date, 'yyyy-MM')")
 
+# What a refund has in common with its sale.
+_DEAL = ["article", "unit_price", "units"]
+
+
+class Findings:
+    """All that the audit finds in the till lines, from one pass over them.
+
+    Offending lines are kept with their copies; the others shrink to a count for each quantity and price.
+    """
+
+    def __init__(self, sales: DataFrame):
+        offends = " OR ".join(["copies > 1", *LINE_RULES.values()])
+        line = F.expr(f"IF({offends}, struct({', '.join(LINE_COLUMNS)}), NULL) AS line")
+        counted = quality.count_copies(sales.select(*LINE_COLUMNS)).groupBy(line, "quantity", "unit_price")
+        self._counted = checkpoint(counted.agg(F.expr("sum(copies) AS copies")))
+        self._offending = self._counted.where("line IS NOT NULL").select("line.*", "copies")
+
+    def lines(self, rule: str) -> DataFrame:
+        """The lines that break one of the `LINE_RULES`, repeats included."""
+        return quality.expand_copies(self._offending.where(LINE_RULES[rule]))
+
+    def duplicate_groups(self) -> DataFrame:
+        """Each line that occurs more than once, with the number of its `copies`."""
+        return self._offending.where("copies > 1")
+
+    def profile(self, column: str) -> DataFrame:
+        """The mean, maximum and minimum of the quantity or the unit price."""
+        return self._counted.agg(*quality.value_profile(column))
+
+    def summary(self) -> DataFrame:
+        """One row with both profiles and the count of each finding."""
+        has_null = quality.any_null([f"line.{column}" for column in LINE_COLUMNS])
+        return self._counted.agg(
+            total("copies").alias("total_rows"),
+            total(f"IF(line IS NOT NULL AND {has_null}, copies, 0)").alias("null_rows"),
+            F.expr("count_if(line IS NOT NULL AND copies > 1) AS duplicate_groups"),
+            *quality.value_profile("quantity"),
+            *quality.value_profile("unit_price"),
+            *[total(f"IF({condition}, copies, 0)").alias(f"{rule}_rows") for rule, condition in VALUE_RULES.items()],
+        )
+
 
 def run_audit(sales: DataFrame, output: str) -> DataFrame:
     """Store the offending lines of each check under `output`, and return the audit's one summary row.
 
     The tables are `null_rows`, `non_positive_quantity_rows`, `zero_price_rows` and `duplicate_groups`.
     """
-    spark = sales.sparkSession
-    findings = {f"{rule}_rows": sales.where(condition) for rule, condition in LINE_RULES.items()}
-    findings["duplicate_groups"] = quality.duplicate_groups(sales)
-    tables = {name: Table(spark, f"{output}/{name}") for name in findings}
-    run_together(spark, *[partial(tables[name].replace, rows) for name, rows in findings.items()])
-    return sales.agg(
-        F.expr("count(*) AS total_rows"),
-        F.expr(f"count_if({LINE_RULES['null']}) AS null_rows"),
-        F.expr(f"{tables['duplicate_groups'].read().count()}L AS duplicate_groups"),
-        *quality.value_profile("quantity"),
-        *quality.value_profile("unit_price"),
-        *[F.expr(f"count_if({condition}) AS {rule}_rows") for rule, condition in VALUE_RULES.items()],
-    )
+    spark, findings = sales.sparkSession, Findings(sales)
+    results = {f"{rule}_rows": findings.lines(rule) for rule in LINE_RULES}
+    results["duplicate_groups"] = findings.duplicate_groups()
+    run_together(spark, *[partial(Table(spark, f"{output}/{name}").replace, rows) for name, rows in results.items()])
+    return findings.summary()
 
 
-def publish_clean(sales: DataFrame, output: str) -> DataFrame:
+def publish_clean(sales: DataFrame, output: str, namespace: str = "bakery", view: str = "clean_sales") -> DataFrame:
     """Replace `published` by the sound lines, once each, and `quarantine` by all others with a reason.
 
-    Every input row ends up in exactly one of the two tables. Returns the published table.
+    Every input row ends up in exactly one of the two tables. The sound lines are returned through the
+    view `namespace.view`, which plain SQL can read too.
     """
     spark = sales.sparkSession
     published, quarantine = Table(spark, f"{output}/published", BY_SALE_MONTH), Table(spark, f"{output}/quarantine")
@@ -61,29 +98,21 @@ def publish_clean(sales: DataFrame, output: str) -> DataFrame:
             lambda: published.replace(published.clustered(sound)),
             lambda: quarantine.replace(quality.expand_copies(rest)),
         )
-    return published.read()
+    return publish_view(published, namespace, view)
 
 
 def match_refunds(sales: DataFrame, within_days: int = 7) -> DataFrame:
     """Each refund with the latest sale of the same article, price and quantity in the days before it.
 
-    Sales and refunds are put on one timeline and each refund looks back along it, so the work
-    stays linear even for an article with a third of all lines.
+    The sales that some refund could take are put on one timeline with the refunds, and each refund
+    looks back along it, so the work stays linear even for an article with a third of all lines.
     """
-    deal = ["article", "unit_price", "units"]
     line = ["ticket_number", "sale_datetime", "article", "quantity", "unit_price"]
     lines = sales.selectExpr(*line, "abs(CAST(quantity AS BIGINT)) AS units")
-    sold = lines.where("quantity > 0").dropna()
-    if hot := find_hot_keys(lines, deal):
-        # A deal this frequent is sold many times in one moment, and only the highest ticket of these can match.
-        sold = sold.groupBy(*deal, "quantity", "sale_datetime").agg(F.expr("max(ticket_number) AS ticket_number"))
+    refunds = checkpoint(lines.where("quantity < 0"))
+    candidates = checkpoint(_refundable_sales(lines.where("quantity > 0").dropna(), refunds, within_days))
     looked_back = preceding_max(
-        stack([sold, lines.where("quantity < 0")]),
-        "sale",
-        "IF(quantity > 0, struct(sale_datetime, ticket_number), NULL)",
-        partition_by=deal,
-        order_by=["sale_datetime", F.desc("quantity")],
-        hot=hot,
+        stack([candidates, refunds]), "sale", "sold", partition_by=_DEAL, order_by=["sale_datetime", F.isnull("sold")]
     )
     recent = f"sale.sale_datetime >= sale_datetime - INTERVAL {within_days} DAYS"
     return looked_back.where("quantity < 0").selectExpr(
@@ -93,6 +122,28 @@ def match_refunds(sales: DataFrame, within_days: int = 7) -> DataFrame:
     )
 
 
+def _refundable_sales(sales: DataFrame, refunds: DataFrame, within_days: int) -> DataFrame:
+    """The sales on days that a refund of their deal looks back on; of those between two refunds, mostly only the last.
+
+    A day's refunds are known by the hours that have any, as bits, which keeps the lookup small however many there are.
+    """
+    hour = "shiftleft(1, hour(sale_datetime))"
+    days = (
+        refunds.dropna(subset=[*_DEAL, "sale_datetime"]).withColumn("back", steps(0, within_days))
+        .groupBy(*_DEAL, F.expr("date_sub(sale_datetime, back) AS day"))
+        .agg(F.expr(f"bit_or(IF(back = 0, {hour}, 0)) AS refund_hours"))
+    )
+    dated = sales.withColumn("day", F.col("sale_datetime").cast("date"))
+    in_reach = lookup_join(dated, checkpoint(days), [*_DEAL, "day"])
+    hours_passed = F.expr(f"bit_count(refund_hours & ({hour} - 1))")
+    moment_among_refunds = F.expr(f"IF(refund_hours & {hour} != 0, sale_datetime, NULL)")
+    return (
+        in_reach.groupBy(*_DEAL, "day", hours_passed, moment_among_refunds)
+        .agg(F.expr("max(struct(sale_datetime, ticket_number)) AS sold"))
+        .select(*_DEAL, "sold.sale_datetime", "sold")
+    )
+
+
 def quantity_outliers(sales: DataFrame, spreads: int = 3) -> DataFrame:
     """The lines whose quantity lies more than `spreads` interquartile ranges above their article's upper quartile.
 

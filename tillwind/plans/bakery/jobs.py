@@ -5,11 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwind.operators import quality
 from tillwind.operators.schema import require_schema
 from tillwind.operators.stack import constant_rows, stack
 from tillwind.plans.bakery import reports
-from tillwind.plans.bakery.audit import VALUE_RULES
+from tillwind.plans.bakery.audit import Findings
 from tillwind.sinks.export import write_sorted
 from tillwind.sinks.table import Partitioning, Table
 from tillwind.sources.tables import SCHEMAS
@@ -28,16 +27,17 @@ def run_report(spark: SparkSession, sales_path: str, output: str) -> DataFrame:
     Returns each `result` with its `row_count` as read back.
     """
     sales = require_schema(spark.read.parquet(sales_path), SCHEMAS["bakery_sales"])
+    findings = Findings(sales)
     results = {
         "top_articles": reports.top_articles(sales),
         "large_baskets": reports.large_baskets(sales),
         "peak_hour": reports.peak_hour(sales),
-        "null_rows": quality.null_rows(sales),
-        "duplicates": quality.duplicate_groups(sales),
-        "quantity_profile": sales.agg(*quality.value_profile("quantity")),
-        "price_profile": sales.agg(*quality.value_profile("unit_price")),
-        "bad_quantity": sales.where(VALUE_RULES["non_positive_quantity"]),
-        "zero_price": sales.where(VALUE_RULES["zero_price"]),
+        "null_rows": findings.lines("null"),
+        "duplicates": findings.duplicate_groups(),
+        "quantity_profile": findings.profile("quantity"),
+        "price_profile": findings.profile("unit_price"),
+        "bad_quantity": findings.lines("non_positive_quantity"),
+        "zero_price": findings.lines("zero_price"),
     }
     tables = {name: Table(spark, f"{output}/{name}") for name in ["by_quantity", *results]}
     run_together(
