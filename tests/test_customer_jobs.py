@@ -6,12 +6,16 @@ from decimal import Decimal
 
 import pytest
 
-from tests.compare import rows
-from tests.odd_tables import frame_of
+from tests.compare import assert_matches_sql, rows
+from tests.odd_tables import frame_of, odd_tables, write_table
+from tillwind.catalog import QUERIES
+from tillwind.plain_sql import statement
+from tillwind.plans.customers import live_view
 from tillwind.plans.customers.refresh import ConversionWeeks
 from tillwind.plans.customers.star import Star
 from tillwind.plans.customers.view import customer_360, publish_customer_360
 from tillwind.sources.tables import SCHEMAS
+from tillwind.workspace import shared_folder
 
 DAYS = {51: date(2023, 12, 18), 52: date(2023, 12, 25), 53: date(2023, 12, 31), 54: date(2024, 1, 1)}
 
@@ -69,6 +73,22 @@ def test_publishing_again_replaces_the_view(spark, star, tmp_path):
     assert spark.catalog.getTable("trial.customer360").tableType == "VIEW"
 
 
+def test_the_published_view_needs_nothing_in_the_shared_folder(spark, odd_data):
+    files = QUERIES["customer_360"](spark, odd_data).inputFiles()
+    assert files and not any(shared_folder(spark).removeprefix("file:") in file for file in files)
+
+
+def test_the_live_view_has_all_columns_and_follows_every_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_view, "CONVERSIONS_PER_BLOCK", 4)
+    tables = odd_tables()
+    for name in live_view.TABLES:
+        write_table(tmp_path, name, tables[name][1::2], "early.parquet")
+    assert live_view.publish_live_view(spark, str(tmp_path), view="followed").count() > 0
+    for name in live_view.TABLES:
+        write_table(tmp_path, name, tables[name][::2], "late.parquet")
+    assert_matches_sql(spark.sql("SELECT * FROM customer360.followed"), statement("customer_360"), str(tmp_path))
+
+
 def test_a_late_conversion_cuts_weeks_off_and_a_stopped_batch_is_taken_up(star, tmp_path, stop_before):
     def table():
         return ConversionWeeks(replace(star, conversions=None, orders=None), str(tmp_path))

@@ -1,12 +1,20 @@
 """Properties of the physical plans on which running at scale depends."""
 
 import re
+from contextlib import nullcontext
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.conftest import large_scale_plans
+from tests.work import recorded_work
 from tillwind.catalog import QUERIES
+from tillwind.operators.running import running_sum
+from tillwind.plans.customers.live_view import publish_live_view
 from tillwind.plans.customers.star import Star
 from tillwind.plans.customers.view import customer_360
+from tillwind.sources.tables import read_table
 
 
 @pytest.fixture
@@ -49,6 +57,42 @@ def test_weekly_rows_are_never_shuffled(spark, data, plan):
         assert "Exchange" not in after_unfolding
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_a_hot_person_sends_no_weekly_row_through_a_shuffle_or_a_checkpoint(spark, data, plan):
+    star = Star.read(spark, data)
+    merged = star.accounts.withColumn("customer_id", F.expr("IF(sk_customer % 3 = 0, 1, customer_id)"))
+    after_unfolding, unfolding, _ = plan(customer_360(replace(star, accounts=merged))).partition("Generate explode")
+    assert unfolding and "Window" in after_unfolding
+    assert not re.search("Exchange|Union|Join|Scan", after_unfolding)
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_the_live_view_shuffles_no_weekly_row_either(spark, data, plan):
+    assert "Exchange" not in plan(publish_live_view(spark, data, view="planned")).split("Generate explode")[0]
+
+
+def test_only_the_rows_of_hot_groups_take_the_longer_way(spark, tmp_path):
+    numbers = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id DIV 10) AS key")
+    with recorded_work(spark, tmp_path) as work:
+        running_sum(numbers, "total", "id", partition_by=["key"], order_by=["id"]).write.parquet(f"{tmp_path}/sums")
+    assert 40_000 <= work.rows_shuffled < 41_000
+
+
+def test_the_audit_reads_its_input_once(spark, data_root, tmp_path):
+    data = str(data_root / "sf0.01")
+    with recorded_work(spark, tmp_path) as work:
+        QUERIES["bakery_quality_audit"](spark, data).collect()
+    assert work.rows_read < 1.5 * read_table(spark, data, "bakery_sales").count()
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_refund_matching_shuffles_only_a_few_sales_for_each_refund(spark, data_root, tmp_path, hot):
+    data = str(data_root / "sf0.1")
+    with large_scale_plans(spark) if hot else nullcontext(), recorded_work(spark, tmp_path) as work:
+        QUERIES["refund_matching"](spark, data).collect()
+    assert work.rows_shuffled < read_table(spark, data, "bakery_sales").count() / 8
+
+
 @pytest.mark.parametrize("query", ["order_attribution", "star_integrity_audit", "bakery_calendar_totals"])
 def test_no_join_is_needed(plan, query):
     assert "Join" not in plan(query)

@@ -8,12 +8,26 @@ from tillwind.plans.customers.star import Star
 from tillwind.plans.customers.stretches import CLOSING_WEEK
 from tillwind.sources.batches import split_batches
 from tillwind.sources.tables import read_table, read_tables
-from tillwind.workspace import new_folder
+from tillwind.workspace import lasting_folder, new_folder
 
 
-def customer_360(spark: SparkSession, data_dir: str, closing_week: str | None = CLOSING_WEEK) -> DataFrame:
-    """Publish `customer360.customer360`: each conversion week by week, with first order, spend and revenue so far."""
-    return view.publish_customer_360(Star.read(spark, data_dir), new_folder(spark, "customer-360"), closing_week)
+def customer_360(
+    spark: SparkSession, data_dir: str, closing_week: str | None = CLOSING_WEEK, output: str | None = None
+) -> DataFrame:
+    """Publish `customer360.customer360`: each conversion week by week, with first order, spend and revenue so far.
+
+    Its rows are stored at `output`, by default in the session's warehouse.
+    """
+    output = output or lasting_folder(spark, "customer-360")
+    return view.publish_customer_360(Star.read(spark, data_dir), output, closing_week)
+
+
+def customer_360_whole_orders(
+    spark: SparkSession, data_dir: str, closing_week: str | None = CLOSING_WEEK, output: str | None = None
+) -> DataFrame:
+    """Publish `customer360.customer360_whole_orders`: the same view with a first order's lines summed into one."""
+    star, output = Star.read(spark, data_dir), output or lasting_folder(spark, "customer-360-whole-orders")
+    return view.publish_customer_360(star, output, closing_week, whole_orders=True, view="customer360_whole_orders")
 
 
 def next_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

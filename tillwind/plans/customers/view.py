@@ -2,8 +2,8 @@
 
 Written directly, the view joins conversions to themselves to find the next one, crosses all
 customers with all weeks, and shuffles the result for each of its windows. Here each conversion
-generates just its own weeks, after the last shuffle, and no step needs all rows of a hot person
-or order in one task.
+generates just its own weeks, after the last shuffle. A person with very many conversions is cut
+into blocks, and each block is told in one narrow row a week what the others have paid.
 """
 
 from dataclasses import dataclass
@@ -12,9 +12,20 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwind.functions.amounts import MONEY
+from tillwind.functions.amounts import MONEY, money_total
 from tillwind.operators.running import running_sum
-from tillwind.operators.skew import HotKeys, find_hot_keys, many_to_many_join, salted_join
+from tillwind.operators.series import steps
+from tillwind.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    find_hot_keys_of_each,
+    lookup_join,
+    many_to_many_join,
+    min_hot_rows,
+    rows_with_keys,
+    salted_join,
+)
+from tillwind.operators.stack import stack
 from tillwind.plans.customers.star import WEEKLY_TOTALS, Star, weekly_totals, with_product, with_week
 from tillwind.plans.customers.stretches import CLOSING_WEEK, stretches_of, unfold, with_span, within_spans
 from tillwind.session import shuffle_width
@@ -31,9 +42,9 @@ PROFILE_COLUMNS = [
 ]
 
 _SPEND = ["orders_placed", *WEEKLY_TOTALS]
-_LINE_DATES = ["first_order_date", "first_order_week"]
-_LINE_AMOUNTS = ["first_order_unit_price", "first_order_discount", "first_order_total_paid"]
-_LINE_ORDER = _LINE_DATES + _LINE_AMOUNTS
+_LINE_ORDER = [
+    "first_order_date", "first_order_week", "first_order_unit_price", "first_order_discount", "first_order_total_paid"
+]
 
 
 def with_next_conversion(conversions: DataFrame, dates: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -69,31 +80,30 @@ def customer_360(star: Star, closing_week: str | None = CLOSING_WEEK, whole_orde
     """Each conversion week by week until the next one, with first order, weekly spend and cumulative revenue.
 
     A first order of several lines repeats every week once for each line, and the cumulative
-    revenues count every such row. With `whole_orders`, the lines are summed into one first, dated
-    by the earliest, so that each week comes once.
+    revenues count every such row. With `whole_orders`, the lines are summed into one first, with
+    their least date and date key, so that each week comes once.
     """
     profiles = _Profiles.of(star, whole_orders)
     lines = running_sum(
         profiles.lines, "line", "1", partition_by=["order_number"], order_by=_LINE_ORDER, hot=profiles.long_orders
     )
-    pairs = checkpoint(with_span(profiles.with_lines(lines).fillna({"line": 1}), star, closing_week))
-    hot_accounts, hot_people = run_together(
-        pairs.sparkSession, *[partial(find_hot_keys, pairs, [key]) for key in ("fk_customer", "customer_id")]
-    )
+    block = F.expr(f"(conversion_number + line - 2) DIV {min_hot_rows(lines.sparkSession)}")
+    pairs = profiles.with_lines(lines).fillna({"line": 1}).withColumn("block", block)
+    pairs = checkpoint(with_span(pairs.where("sk_customer IS NOT NULL"), star, closing_week))
+    hot_accounts = find_hot_keys(pairs, ["fk_customer"])
 
     # The stretches are dealt out as the windows need them, so that the many weekly rows aren't shuffled.
-    pair = ["customer_id", "conversion_id", "line"]
+    own_block = Window.partitionBy("customer_id", "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own_pair = Window.partitionBy("customer_id", "block", "conversion_id", "line").orderBy("week")
     stretches = (
-        within_spans(pairs, _order_stretches(star), _SPEND, hot_accounts)
-        .repartition(shuffle_width(pairs.sparkSession), *(pair if hot_people else ["customer_id"]))
-        .withColumn("paid_so_far", F.sum("total_paid_in_week").over(Window.partitionBy(*pair).orderBy("week")))
-    )
-    weeks = running_sum(
-        unfold(stretches, star, _SPEND), "lifetime_cumulative_revenue", "total_paid_in_week",
-        partition_by=["customer_id"], order_by=["week", "conversion_id", "line"], hot=hot_people,
+        stack([within_spans(pairs, _order_stretches(star), _SPEND, hot_accounts), *_carries(pairs, star, hot_accounts)])
+        .repartition(shuffle_width(pairs.sparkSession), "customer_id", "block")
+        .withColumn("paid_so_far", F.sum("total_paid_in_week").over(own_pair))
     )
+    lifetime = F.sum("total_paid_in_week").over(own_block.orderBy("week", "conversion_id", "line"))
+    weeks = unfold(stretches, star, _SPEND).withColumn("lifetime_cumulative_revenue", lifetime)
     own_revenue = "paid_so_far * line_count - total_paid_in_week * (line_count - line)"
-    return weeks.selectExpr(
+    return weeks.where("line IS NOT NULL").selectExpr(
         *PROFILE_COLUMNS,
         "(week - first_week) * line_count + 1 AS week_counter",
         "order_week",
@@ -129,22 +139,16 @@ class _Profiles:
     @classmethod
     def of(cls, star: Star, whole_orders: bool = False) -> "_Profiles":
         orders = star.orders.where("order_number IS NOT NULL")
-        hot_accounts, shared_orders, long_orders = run_together(
+        (hot_accounts, shared_orders), long_orders = run_together(
             orders.sparkSession,
-            partial(find_hot_keys, star.conversions, ["fk_customer"]),
-            partial(find_hot_keys, star.conversions, ["order_number"]),
+            partial(find_hot_keys_of_each, star.conversions, ["fk_customer"], ["order_number"]),
             partial(find_hot_keys, orders, ["order_number"]),
         )
         described, lines = run_together(
             orders.sparkSession,
             lambda: checkpoint(_described(star, hot_accounts)),
-            lambda: checkpoint(_first_order_lines(star, orders, long_orders)),
+            lambda: checkpoint(_first_order_lines(star, orders, long_orders, whole_orders)),
         )
-        if whole_orders:
-            lines = lines.groupBy("order_number", "first_order_number").agg(
-                *[F.min(column).alias(column) for column in _LINE_DATES],
-                *[F.sum(column).alias(column) for column in _LINE_AMOUNTS],
-            )
         counts = lines.groupBy("order_number").agg(F.expr("count(*) AS line_count"))
         counted = salted_join(described, counts, ["order_number"], "left", shared_orders).fillna({"line_count": 1})
         # A conversion's rank among its person's rows is one more than the lines of the conversions before it.
@@ -165,6 +169,27 @@ def _order_stretches(star: Star) -> DataFrame:
     return stretches_of(lines, star.accounts.selectExpr("sk_customer AS fk_customer"), star, ordered, *weekly_totals())
 
 
+def _carries(pairs: DataFrame, star: Star, hot_accounts: HotKeys) -> list[DataFrame]:
+    """Stretches without a line that add to a block's running sum what the person's other blocks paid in between."""
+    split = pairs.where("block > 0").selectExpr("struct(customer_id) AS person")
+    if split.isEmpty():
+        return []
+    block = ["customer_id", "block"]
+    spans = lookup_join(pairs.withColumn("person", F.struct("customer_id")), split.distinct(), ["person"], "semi")
+    spans = checkpoint(spans.select(*block, "conversion_id", "line", "fk_customer", "first_week", "last_week"))
+    accounts = spans.select("fk_customer").distinct()
+    lines = rows_with_keys(star.in_weeks(star.orders, "fk_order_date"), accounts)
+    payments = stretches_of(lines, accounts, star, money_total("price_paid").alias("paid"))
+    open_weeks = spans.groupBy(*block).agg(F.min("first_week").alias("first"), F.max("last_week").alias("last"))
+    every_week = open_weeks.withColumn("week", steps("first", "last"))
+    weekly = stack([within_spans(spans, payments, ["paid"], hot_accounts), every_week]).groupBy(*block, "week")
+    sums = checkpoint(weekly.agg(money_total("paid").alias("paid")))
+    reached = running_sum(sums, "reached", "paid", partition_by=["customer_id"], order_by=["week", "block"])
+    last_week = F.lag("reached", default=0).over(Window.partitionBy(*block).orderBy("week"))
+    in_between = (F.expr("reached - paid") - last_week).alias("total_paid_in_week")
+    return [reached.select(*block, "week", F.col("week").alias("until"), in_between)]
+
+
 def _described(star: Star, hot_accounts: HotKeys) -> DataFrame:
     conversions = with_next_conversion(star.conversions, star.dates, hot_accounts)
     conversions = with_week(conversions, star.dates, "fk_conversion_date", "conversion_week")
@@ -174,8 +199,13 @@ def _described(star: Star, hot_accounts: HotKeys) -> DataFrame:
     return described.drop("fk_product", "fk_conversion_date", "fk_next_conversion_date")
 
 
-def _first_order_lines(star: Star, orders: DataFrame, long_orders: HotKeys) -> DataFrame:
+def _first_order_lines(star: Star, orders: DataFrame, long_orders: HotKeys, whole_orders: bool) -> DataFrame:
     lines = salted_join(orders, star.first_orders, ["order_number"], "semi", long_orders)
+    if whole_orders:
+        lines = lines.groupBy("order_number").agg(
+            *[F.min(column).alias(column) for column in ("order_date", "fk_order_date")],
+            *[F.sum(amount).cast(MONEY).alias(amount) for amount in WEEKLY_TOTALS.values()],
+        )
     return with_week(lines, star.dates, "fk_order_date", "first_order_week").selectExpr(
         "order_number",
         "order_number AS first_order_number",
