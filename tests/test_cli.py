@@ -1,10 +1,15 @@
 """Each command from its arguments to its stored table."""
 
+import json
+from datetime import datetime
+from decimal import Decimal
+
 import pytest
 
-from tests.odd_tables import odd_tables, write_table
+from tests.odd_tables import odd_tables, reading, write_table
 from tillwind.catalog import QUERIES
 from tillwind.cli import main
+from tillwind.sinks.database import DatabaseTable, embedded_database
 from tillwind.sinks.table import Table
 
 
@@ -22,6 +27,7 @@ def test_list_describes_every_query(capsys):
         ("bakery-clean", "published"),
         ("customer-360 --closing-week 2023-W50", "customer360"),
         ("load-deaths", "yearly_deaths"),
+        ("assemble-deaths", "requests"),
         ("load-feed forecast", "forecasted_weather"),
         ("load-weather --max-polls 1", "history_readings"),
     ],
@@ -35,3 +41,25 @@ def test_stream_command_works_off_a_folder(spark, tmp_path):
     write_table(tmp_path, "order_facts", odd_tables()["order_facts"], "part-0.parquet")
     main(["stream", "customer_order_streaks", "--data", str(tmp_path), "--output", f"{tmp_path}/out"], spark)
     assert not Table(spark, f"{tmp_path}/out/streaks").read().isEmpty()
+
+
+def test_commands_use_the_database_that_the_environment_names(spark, odd_data, tmp_path, monkeypatch):
+    connection, output = embedded_database(), ["--output", f"{tmp_path}/out"]
+    monkeypatch.setenv("TILLWIND_JDBC_URL", connection.url)
+    monkeypatch.setenv("TILLWIND_CURRENT_URL", f"file://{tmp_path}/{{request}}")
+    # A place and an answer made up for this test.
+    write_table(tmp_path, "postal_locations", [("A1A1A1", Decimal(1), Decimal(2), "Northby", None)])
+    (tmp_path / "lat=2.0000000&lon=1.0000000").write_text(json.dumps(reading(datetime(2023, 11, 27))))
+    main(["load-locations", "--data", str(tmp_path), *output], spark)
+    main(["collect-weather", *output], spark)
+    main(["pull-live", "--database", *output], spark)
+    main(["load-feed", "current", "--database", "--data", output[1], *output], spark)
+    assert DatabaseTable(spark, connection, "current_weather").read().count() == 2
+    main(["load-deaths", "--database", "--data", odd_data, *output], spark)
+    assert not DatabaseTable(spark, connection, "yearly_deaths").read().isEmpty()
+
+
+def test_compact_command_merges_a_tables_files(spark, tmp_path):
+    Table(spark, f"{tmp_path}/numbers").append(spark.range(0, 100, 1, 4))
+    main(["compact", "numbers", "--output", str(tmp_path)], spark)
+    assert len(Table(spark, f"{tmp_path}/numbers").read().inputFiles()) == 1

@@ -1,16 +1,17 @@
 """The weather jobs with their usual parameters, each run on the tables of a data folder."""
 
-import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwind.plans.weather import checks, forecasts, loads, observed, places, polling, resume
+from tillwind.plans.weather.database import WeatherDatabase, location_table
 from tillwind.plans.weather.readings import CURRENT, FEEDS, FORECAST, HISTORY, Feed
-from tillwind.sinks.database import Connection
+from tillwind.sinks.database import Connection, DatabaseTable, GuardedTable, embedded_database
 from tillwind.sinks.table import Table
 from tillwind.sources.batches import split_batches
 from tillwind.sources.tables import read_table, read_tables
-from tillwind.workspace import new_folder
+from tillwind.workspace import new_folder, run_together
 
 
 def _all_feeds(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
@@ -71,9 +72,39 @@ def location_database_copy(spark: SparkSession, data_dir: str, connection: Conne
     Without a `connection` the database is an embedded one in memory. Only its own process sees
     that, so on a cluster a connection must be given.
     """
-    connection = connection or Connection(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-    table, quarantine = polling.location_table(spark, connection), Table(spark, new_folder(spark, "overlong-locations"))
-    return polling.store_locations(read_table(spark, data_dir, "postal_locations"), table, quarantine)
+    quarantine = Table(spark, new_folder(spark, "overlong-locations"))
+    table = GuardedTable(location_table(spark, connection or embedded_database()), quarantine)
+    table.replace(read_table(spark, data_dir, "postal_locations"))
+    return table.read()
+
+
+def weather_database_load(spark: SparkSession, data_dir: str, connection: Connection | None = None) -> DataFrame:
+    """Append the readings of all feeds to their typed database tables, overlong ones set aside, and read them back.
+
+    On a cluster a `connection` must be given, as for `location_database_copy`.
+    """
+    database = WeatherDatabase(spark, connection or embedded_database(), new_folder(spark, "weather-database"))
+    responses = _all_feeds(spark, data_dir)
+    run_together(spark, *[partial(database.load, responses[feed], feed) for feed in FEEDS])
+    return database.read(FEEDS)
+
+
+def weather_collection_run(spark: SparkSession, data_dir: str, connection: Connection | None = None) -> DataFrame:
+    """Poll all feeds for the locations in a database and append the readings there, with landed answers replayed.
+
+    The folder's locations are put into the database first. On a cluster a `connection` must be given.
+    """
+    connection, recorded = connection or embedded_database(), _all_feeds(spark, data_dir)
+    DatabaseTable(spark, connection, "postal_locations").replace(read_table(spark, data_dir, "postal_locations"))
+    database = WeatherDatabase(spark, connection, new_folder(spark, "weather-collection"))
+    database.collect(
+        {feed: polling.replay_service(answers) for feed, answers in recorded.items()},
+        {feed: answers.selectExpr("max(queried_at)").first()[0] for feed, answers in recorded.items()},
+    )
+    return database.read(FEEDS).select(
+        "feed", "date", "time", "time_queried", "longitude", "latitude", "postal_code", "city", "province",
+        "weather", "description", "temperature",
+    )
 
 
 def weather_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
