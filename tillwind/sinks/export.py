@@ -36,12 +36,18 @@ def read_with_positions(table: Table) -> DataFrame:
     )
 
 
-def _tie_break(frame: DataFrame) -> Column:
-    """A row's place in its source file tells even identical neighbours apart, and is the same on a retry."""
+def source_place(frame: DataFrame) -> Column | None:
+    """Each row's `file_path` and `row_index`, if the frame is read straight from Parquet files."""
     try:
         source = frame.metadataColumn("_metadata")
     except AnalysisException:
-        return row_salt(frame)
+        return None
     if "row_index" not in frame.select(source).schema[0].dataType.names:
-        return row_salt(frame)
-    return F.xxhash64(source.file_path, source.row_index)
+        return None
+    return F.struct(source.file_path.alias("file_path"), source.row_index.alias("row_index"))
+
+
+def _tie_break(frame: DataFrame) -> Column:
+    """A row's place in its source file tells even identical neighbours apart, and is the same on a retry."""
+    place = source_place(frame)
+    return row_salt(frame) if place is None else F.xxhash64(place)
