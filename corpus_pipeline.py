@@ -1,10 +1,12 @@
-"""From raw documents to token ids for training.
+"""From raw documents to token ids for training: `python corpus_pipeline.py --data DATA --output OUT`.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its result is written
 as Parquet and read again, so a lost executor never costs more than the running stage. Nulls, empty texts and
 repeated rows are treated as the stage's operator says; further columns of the input are left behind.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tillwind.llm.curriculum import arrange
 from tillwind.llm.jaccard_join import drop_near_copies
 from tillwind.llm.line_dedup import drop_repeated_lines
 from tillwind.llm.shingles import Similarity
+from tillwind.session import build_session
+from tillwind.sinks.export import source_place
 from tillwind.workspace import stored
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -42,8 +46,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Distinct segmentations of each row, one for each time that the mix may take its document."""
-    return queries.encode_for_training(docs)
+    """Distinct segmentations of each row, one for each time that the mix may take its document.
+
+    Sorting by `place`, the row's file and index in the stored mix, restores the order of training.
+    """
+    place = source_place(docs)
+    return queries.encode_for_training(docs, *([] if place is None else [place.alias("place")]))
 
 
 STAGES = [
@@ -57,7 +65,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents."""
-    docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
+    docs, (*earlier, (_, last)) = read_corpus_table(spark, sf_dir), STAGES
+    for name, stage in earlier:
         docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the result")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -26,7 +27,7 @@ def test_planted_faults_go_stage_by_stage_and_clean_documents_stay(spark, tmp_pa
     docs, results = with_clashing_columns(documents(spark, planted + unruly_rows())), []
     for name, stage in corpus_pipeline.STAGES:
         assert not results or docs.dtypes == documents(spark, []).dtypes
-        docs = stored(stage(spark, docs, str(tmp_path)), name)
+        earlier_files, docs = sorted(docs.inputFiles()), stored(stage(spark, docs, str(tmp_path)), name)
         results.append(rows(docs.where("doc_id BETWEEN 1000 AND 4000")))
     untoxic, deduplicated, distinct, mixed, encoded = results
     assert [row[0] for row in untoxic] == [*clean, *copies, 4000]
@@ -35,7 +36,9 @@ def test_planted_faults_go_stage_by_stage_and_clean_documents_stay(spark, tmp_pa
     assert [row[0] for row in distinct] == list(clean)
     assert set(mixed) <= set(distinct) and max(Counter(mixed).values()) == 2
     assert [row[0] for row in encoded] == [row[0] for row in mixed]
-    assert all(len(samples) == 2 and round_trip for _, samples, round_trip in encoded)
+    assert all(len(samples) == 2 and round_trip for _, _, samples, round_trip in encoded)
+    training_order = [doc_id for file in earlier_files for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
+    assert [row.doc_id for row in docs.orderBy("place").collect()] == training_order
 
 
 @pytest.mark.usefixtures("at_scale")

@@ -10,6 +10,7 @@ The search runs for a batch of texts at once. All noise is a hash of the row's k
 row gets the same samples in any partitioning and on a retry.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -17,13 +18,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwind.llm.arrays import Batches, in_portions, offsets_of, ranges, scramble, to_lists
 from tillwind.llm.corpus import document_key
 from tillwind.llm.piece_lattice import DRAW_BITS, Lattice, Vocabulary
 
-_SCHEMA = """doc_id bigint, samples array<struct<ids: array<int>, log_prob: double, log_inclusion: double>>,
-             round_trip boolean"""
+_RESULTS = "samples array<struct<ids: array<int>, log_prob: double, log_inclusion: double>>, round_trip boolean"
 
 # A prefix follows the sample `parent` up to the byte `position` and takes `edge` there.
 _PREFIX = np.dtype([("score", "f8"), ("parent", "i8"), ("position", "i8"), ("edge", "i8")])
@@ -36,9 +37,14 @@ _LOG_UNIT = 2.0**-32
 
 
 def sample_segmentations(
-    docs: DataFrame, vocabulary: Vocabulary, samples: int = 2, alpha: float = 1.0, seed: int = 0
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    samples: int = 2,
+    alpha: float = 1.0,
+    seed: int = 0,
+    carried: Sequence[Column | str] = ("doc_id",),
 ) -> DataFrame:
-    """For every row: `doc_id`, its distinct `samples`, and whether all decode to the text (`round_trip`).
+    """For every row: the `carried` columns, its distinct `samples`, and whether all decode to the text (`round_trip`).
 
     A sample has the pieces' `ids`, its `log_prob` among the text's segmentations, whose scores are multiplied by
     `alpha`, and the log of its probability of being among the samples. A text with fewer segmentations gets them all;
@@ -46,8 +52,9 @@ def sample_segmentations(
     """
     if samples < 1:
         raise ValueError("at least one sample must be asked for")
-    keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64(F.lit(seed), document_key()).alias("seed"))
-    return keyed.mapInArrow(partial(_sample, vocabulary, samples, alpha), _SCHEMA)
+    schema = StructType([*docs.select(*carried).schema, *StructType.fromDDL(_RESULTS)])
+    keyed = docs.select(*carried, F.col("text").alias("_text"), F.xxhash64(F.lit(seed), document_key()).alias("_seed"))
+    return keyed.mapInArrow(partial(_sample, vocabulary, samples, alpha), schema)
 
 
 def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -62,23 +69,23 @@ def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def _sample(vocabulary: Vocabulary, samples: int, alpha: float, batches: Batches) -> Batches:
-    for batch in in_portions(batches, "text"):
-        search = _Search(Lattice(vocabulary, batch["text"], alpha), batch["seed"].to_numpy().view(np.uint64), samples)
+    for batch in in_portions(batches, "_text"):
+        search = _Search(Lattice(vocabulary, batch["_text"], alpha), batch["_seed"].to_numpy().view(np.uint64), samples)
         ids, log_probs, exist = zip(*[search.next_sample() for _ in range(samples)], strict=True)
         log_probs, exist = np.column_stack(log_probs), np.column_stack(exist)
         log_inclusions = _log_inclusion(log_probs - search.agenda["score"][:, :1])
-        originals = batch["text"].cast(pa.large_binary()).fill_null(b"")
+        originals = batch["_text"].cast(pa.large_binary()).fill_null(b"")
         restored = np.column_stack([pc.equal(vocabulary.decode(sample), originals) for sample in ids])
         text, number = np.nonzero(exist)
         found = pa.StructArray.from_arrays(
             [pa.concat_arrays(ids).take(number * batch.num_rows + text), log_probs[exist], log_inclusions[exist]],
             ["ids", "log_prob", "log_inclusion"],
         )
-        yield pa.record_batch({
-            "doc_id": batch["doc_id"],
-            "samples": to_lists(found, offsets_of(exist.sum(axis=1))),
-            "round_trip": (restored | ~exist).all(axis=1),
-        })
+        yield (
+            batch.drop_columns(["_text", "_seed"])
+            .append_column("samples", to_lists(found, offsets_of(exist.sum(axis=1))))
+            .append_column("round_trip", pa.array((restored | ~exist).all(axis=1)))
+        )
 
 
 def _log_inclusion(lead: np.ndarray) -> np.ndarray:

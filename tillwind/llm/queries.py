@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwind.llm import curriculum
@@ -106,10 +106,10 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def encode_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def encode_for_training(docs: DataFrame, *carried: Column, tokenizer_dir: str | None = None) -> DataFrame:
     """Another segmentation for each pass over a document; the model's folder defaults to `TOKENIZER_DIR`."""
     vocabulary = Vocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    return sample_segmentations(docs, vocabulary, samples=MAX_PASSES)
+    return sample_segmentations(docs, vocabulary, samples=MAX_PASSES, carried=["doc_id", *carried])
 
 
 def sentencepiece_samples(spark: SparkSession, data_dir: str) -> DataFrame:
