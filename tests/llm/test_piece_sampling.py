@@ -72,7 +72,7 @@ def test_samples_follow_the_law_of_drawing_without_replacement(spark, vocabulary
 
 def test_odd_texts_come_back_exactly_from_both_decoders(spark, vocabulary, model_file):
     texts = {doc_id: text or "" for doc_id, text, _ in awkward_rows()}
-    texts |= {500: "a" * 3000, 501: " " * 500, 502: "<s>漢字ᚠ"}
+    texts |= {500: "a" * 3000, 501: " " * 500, 502: "<s>漢字ᚠ", 503: "a" * 300_000, 504: "ан" * 5000}
     sampled = sample_segmentations(documents(spark, list(texts.items())), vocabulary, samples=3)
     samples = sampled.where("round_trip").selectExpr("doc_id", "explode(samples.ids) AS ids")
     found = rows(samples.withColumn("decoded", decode_pieces(F.col("ids"), vocabulary)))

@@ -7,11 +7,15 @@ import pandas as pd
 import pyarrow as pa
 import sentencepiece
 
-from tillwind.llm.arrays import from_bytes, offsets_of, run_bounds, to_bytes
+from tillwind.llm.arrays import from_bytes, offsets_of, ranges, run_bounds, to_bytes
 
 # Probabilities are compared as integers of this many bits.
 DRAW_BITS = 52
 
+# A run of at least twice this length that pieces could span everywhere, such as one letter repeated, is cut between
+# characters into such parts. No piece crosses those cuts; in return the work on it stays parallel and small.
+STRETCH_PART_BYTES = 2048
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -94,10 +98,7 @@ class Lattice:
 
     def __init__(self, vocabulary: Vocabulary, texts: pa.Array, alpha: float):
         data, self.text_bounds = vocabulary.prepare(texts)
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~vocabulary.adjacent.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        is_cut[self.text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _stretch_bounds(vocabulary, data, self.text_bounds)
         stretches = from_bytes(data, cuts).dictionary_encode()
         letters, bounds = to_bytes(stretches.dictionary)
         remaining = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(letters))
@@ -124,6 +125,19 @@ class Lattice:
         self.draw_limit[node_bounds[1:] - 1] = 2**DRAW_BITS
 
 
+def _stretch_bounds(vocabulary: Vocabulary, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    is_cut = np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = ~vocabulary.adjacent.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    stretch, part = ranges(np.ones(len(cuts) - 1, np.int64), np.diff(cuts) // STRETCH_PART_BYTES)
+    forced = cuts[stretch] + part * STRETCH_PART_BYTES
+    for _ in range(3):
+        forced -= data[forced] & 0xC0 == 0x80
+    is_cut[forced] = True
+    return np.flatnonzero(is_cut)
+
+
 def _find_pieces(vocabulary: Vocabulary, letters: np.ndarray, remaining: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Walk the trie from all nodes at once: the node and piece of every edge, longer pieces first."""
     steps = pd.Index(vocabulary.steps)
