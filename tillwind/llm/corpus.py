@@ -3,6 +3,7 @@
 Operators read the columns `doc_id` and `text`, some also `source`. They don't trust ids to be present or unique:
 a *document* is an id together with a text, and rows that repeat both are the same document. Other columns travel
 inside one struct, so their names can't clash with an operator's; a result column replaces one of the same name.
+Texts of any length are taken whole, and an empty table gives an empty result.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -35,6 +35,7 @@ def plan_curriculum(
     sources share `budget` times the size of the corpus; what one can't supply in `max_passes` goes to the others.
     Documents are taken whole, so a source misses its target by at most half a document. Null is a source like any
     other. Empty documents and sources without a schedule aren't taken. Repeated rows are taken each on its own.
+    An empty table gives no rows.
     """
     sources = _targets(sizes, schedules, budget, max_passes)
     shuffled = sizes.withColumn("lot", F.xxhash64(F.lit(seed), "document"))
@@ -54,7 +55,10 @@ def plan_curriculum(
 
 
 def arrange(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of `docs` as often as the plan takes them, with their `position` and range-sorted by it."""
+    """The rows of `docs` as often as the plan takes them, with their `position` and range-sorted by it.
+
+    Of rows with the same position, the smaller id comes first. Other columns pass; `position` replaces one so named.
+    """
     origin = F.struct("source").alias("origin")
     draws = stored(plan.select("document", origin, F.explode("positions").alias("position")), "draws")
     once_each = pack(docs, origin).dropDuplicates(["document", "origin"])

@@ -73,7 +73,8 @@ def find_exact_copies(docs: DataFrame, fan_in: int = 8) -> DataFrame:
 
     Texts are equal if they differ only in the kind and length of their runs of white space; null counts as empty.
     The smallest id stays, a null id only if there is no other. Repeated rows all count towards the group's size
-    and share their verdict. `fan_in` is the most partitions that exchange runs with one another in a round.
+    and share their verdict. Other columns are ignored, and an empty table gives no rows. `fan_in` is the most
+    partitions that exchange runs with one another in a round.
     """
     return _groups(docs, fan_in).select(
         id_in_key("document").alias("doc_id"),

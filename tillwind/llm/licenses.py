@@ -75,7 +75,7 @@ def scan_licenses(
 
     `n_base` counts the places of the `phrases`, `first_word` and `last_word` are the first and last of them, and
     `base_labels` are their labels. `labels` adds those of matching templates, and `score` is the greatest
-    containment of a match, 0 without one.
+    containment of a match, 0 without one. Other columns are ignored, and an empty table gives no rows.
     """
     scanned = _read_blocks(docs, templates, phrases)
     matched = _join(scanned, templates, threshold).groupBy("row").agg(

@@ -132,6 +132,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, batches: int =
     The corpus goes through the runs in `batches` parts and is cleaned after the last, so the result doesn't depend
     on their number. Every row is returned, with the cleaned `text`, its `n_lines` before and `n_dropped`. A null
     text stays null and counts as one empty line. Repeated rows count as one document and are cleaned alike.
+    Other columns pass unless a result has their name, and an empty table gives no rows.
     """
     if batches < 1:
         raise ValueError("there must be at least one batch")

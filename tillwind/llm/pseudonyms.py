@@ -201,7 +201,8 @@ def pseudonymise(docs: DataFrame, secret: str, formats: Sequence[Format] = FORMA
     """Every row with the valid values in `text` replaced, and the `kind` and `value` of its `pseudonyms` in order.
 
     Lookalikes that fail validation, such as a card number with a wrong check digit, stay. A text keeps its length,
-    a null text stays null, and each row is treated on its own.
+    a null text stays null, and each row is treated on its own. Other columns pass unless a result has their name,
+    and an empty table gives no rows.
     """
     return _translate(docs, secret, formats, inverse=False)
 

@@ -43,6 +43,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     The `text_measures` of the original text are added, with `base_failed`, `n_removed_lines` and `depleted`.
     Lines are compared in lower case, without digits and regardless of spacing; blank ones stay. Null hosts are one
     host. A null text stays null and fails for having no words. Repeated rows count once and share their verdict.
+    Other columns pass unless a result has their name, and an empty table gives no rows.
     """
     host_key = F.xxhash64(docs[host]).alias("host")
     measured = pack(docs, host_key, text_measures(or_empty()).alias("measures"), F.length(or_empty()).alias("chars"))

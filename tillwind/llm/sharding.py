@@ -40,7 +40,8 @@ def assign_shards(docs: DataFrame, shards: int, tokens: Column | None = None) ->
     """For every row: `doc_id`, its `bytes`, `tokens` and `text_crc32`, its `shard`, and its gapless `slot` there.
 
     Tokens are words unless given. A null text equals the empty one, and each repeated row takes a slot. Only a
-    group that exceeds a whole shard is split. The result doesn't depend on how the input is partitioned.
+    group that exceeds a whole shard is split. Slots follow the ids, and ties between shards go by a hash, so the
+    result doesn't depend on how the input is partitioned. Other columns are ignored, and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

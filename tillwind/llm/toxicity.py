@@ -100,6 +100,7 @@ def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
     """Every row with the struct `probabilities`, one for each category, and the array of categories `flagged`.
 
     Each row is scored on its own and whole. A null or empty text gets the probabilities of no evidence and no flag.
+    Other columns pass unless a result has their name, and an empty table gives no rows.
     """
     fields = ", ".join(f"`{name}`: double" for name in chain)
 
