@@ -18,11 +18,11 @@ Batches = Iterator[pa.RecordBatch]
 TEXT_BYTES_AT_ONCE = 2 * 2**20
 
 
-def in_portions(batches: Batches, *text_columns: str) -> Batches:
+def in_portions(batches: Batches, *text_columns: str, text_bytes: int = TEXT_BYTES_AT_ONCE) -> Batches:
     """The same rows in batches that hold a bounded amount of text."""
     for batch in batches:
         sizes = 16 + sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in text_columns)
-        bounds = run_bounds((np.cumsum(sizes, dtype=np.int64) - sizes) // TEXT_BYTES_AT_ONCE)
+        bounds = run_bounds((np.cumsum(sizes, dtype=np.int64) - sizes) // text_bytes)
         for start, end in zip(bounds[:-1], bounds[1:], strict=True):
             yield batch.slice(start, end - start)
 

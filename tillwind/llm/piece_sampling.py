@@ -26,6 +26,9 @@ from tillwind.llm.piece_lattice import DRAW_BITS, Lattice, Vocabulary
 
 _RESULTS = "samples array<struct<ids: array<int>, log_prob: double, log_inclusion: double>>, round_trip boolean"
 
+# A lattice and its search take a few hundred times the memory of their text.
+_TEXT_BYTES_PER_LATTICE = 2**18
+
 # A prefix follows the sample `parent` up to the byte `position` and takes `edge` there.
 _PREFIX = np.dtype([("score", "f8"), ("parent", "i8"), ("position", "i8"), ("edge", "i8")])
 
@@ -69,7 +72,7 @@ def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def _sample(vocabulary: Vocabulary, samples: int, alpha: float, batches: Batches) -> Batches:
-    for batch in in_portions(batches, "_text"):
+    for batch in in_portions(batches, "_text", text_bytes=_TEXT_BYTES_PER_LATTICE):
         search = _Search(Lattice(vocabulary, batch["_text"], alpha), batch["_seed"].to_numpy().view(np.uint64), samples)
         ids, log_probs, exist = zip(*[search.next_sample() for _ in range(samples)], strict=True)
         log_probs, exist = np.column_stack(log_probs), np.column_stack(exist)
