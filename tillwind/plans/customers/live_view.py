@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwind.plans.customers.stretches import CLOSING_WEEK
 from tillwind.sinks.views import publish_query, quoted
+from tillwind.sources.files import Folder
 from tillwind.sources.tables import table_path
 
 TABLES = ["conversions", "order_facts", "customer_dimension", "product_dimension", "date_dimension"]
@@ -128,7 +129,8 @@ def publish_live_view(
     view: str = "customer360_live",
 ) -> DataFrame:
     """Publish the view over the five tables in `data_dir`; every query on it sees them as they then are."""
-    tables = {name: f"parquet.{quoted(table_path(data_dir, name))}" for name in TABLES}
+    folder = Folder(spark, data_dir).path
+    tables = {name: f"parquet.{quoted(table_path(folder, name))}" for name in TABLES}
     literal_week = closing_week.replace("\\", "\\\\").replace("'", "\\'")
     query = _VIEW.substitute(tables, block=CONVERSIONS_PER_BLOCK, closing_week=literal_week)
     return publish_query(spark, query, namespace, view)
