@@ -36,6 +36,14 @@ def running_sum(
     return _scan(frame, name, "sum", value, order_by, partition_by, Window.currentRow, hot)
 
 
+def running_sum_in_blocks(
+    frame: DataFrame, name: str, value: str, *, order_by: Order, partition_by: Sequence[str]
+) -> DataFrame:
+    """`running_sum` for groups that are large as a rule, such as shards: all are cut, and none is looked for."""
+    so_far = Window.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _scan_in_blocks(frame, name, "sum", F.expr(f"sum({value})"), order_by, partition_by, so_far)
+
+
 def preceding_max(
     frame: DataFrame,
     name: str,
