@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillwind.llm.arrays import scramble
 from tillwind.llm.corpus import document_key, id_in_key, pack, unpack
 from tillwind.llm.expressions import or_empty, word_count
-from tillwind.operators.running import running_sum
+from tillwind.operators.running import running_sum_in_blocks
 from tillwind.operators.skew import salted_join
 from tillwind.operators.stack import literal_rows
 from tillwind.workspace import stored
@@ -62,7 +62,7 @@ def assign_shards(docs: DataFrame, shards: int, tokens: Column | None = None) ->
     rows = _split_oversized(rows, demands)
     groups = stored(rows.groupBy("group").agg(*demands), "shard-groups")
     placed = stored(salted_join(rows, _place(groups, shards), ["group"]), "shard-places")
-    counted = running_sum(placed, "filled", "rows", partition_by=["shard"], order_by=["document"])
+    counted = running_sum_in_blocks(placed, "filled", "rows", partition_by=["shard"], order_by=["document"])
     return counted.select(
         id_in_key("document").alias("doc_id"), "bytes", "tokens", "text_crc32", "shard",
         F.expr("filled - 1 AS slot"), "document",
@@ -99,7 +99,8 @@ def _split_oversized(rows: DataFrame, demands: list[Column]) -> DataFrame:
     if not listed:
         return rows
     pieces = F.broadcast(literal_rows(rows.sparkSession, listed, "group bigint, pieces bigint"))
-    numbered = running_sum(rows.join(pieces, "group"), "number", "rows", partition_by=["group"], order_by=["document"])
+    members = rows.join(pieces, "group")
+    numbered = running_sum_in_blocks(members, "number", "rows", partition_by=["group"], order_by=["document"])
     dealt = numbered.withColumn("group", F.expr("xxhash64(group, number % pieces)")).select(*rows.columns)
     return rows.join(pieces, "group", "anti").unionByName(dealt)
 
