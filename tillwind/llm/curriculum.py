@@ -5,7 +5,7 @@ in between. The integral of the schedule decides the source's share of all token
 much of that share is due by then. The documents of a source stand in a seeded order, pass after pass. Each is
 placed at the time when the demand reaches its middle token, and sorting by that position interleaves the sources.
 
-Sources stay in a DataFrame, so there may be any number of them, and a large one is summed in blocks.
+Sources stay in a DataFrame, so there may be any number of them, and their tokens are summed in even blocks.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwind.llm.corpus import document_key, id_in_key, pack, unpack
 from tillwind.llm.expressions import let, or_empty, word_count
-from tillwind.operators.running import running_sum
+from tillwind.operators.running import running_sum_in_blocks
 from tillwind.operators.skew import lookup_join, salted_join
 from tillwind.workspace import checkpoint, stored
 
@@ -39,7 +39,7 @@ def plan_curriculum(
     """
     sources = _targets(sizes, schedules, budget, max_passes)
     shuffled = sizes.withColumn("lot", F.xxhash64(F.lit(seed), "document"))
-    queued = running_sum(shuffled, "reached", "size", partition_by=["source"], order_by=["lot", "document"])
+    queued = running_sum_in_blocks(shuffled, "reached", "size", partition_by=["source"], order_by=["lot", "document"])
     middles = F.transform(
         F.sequence(F.lit(0), F.lit(math.ceil(max_passes) - 1)),
         lambda done: done * F.col("source_size") + F.col("reached") - F.col("size") / 2,
