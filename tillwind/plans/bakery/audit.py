@@ -26,6 +26,7 @@ BY_SALE_MONTH = Partitioning("sale_month", "date_format(sale_date, 'yyyy-MM')")
 
 # What a refund has in common with its sale.
 _DEAL = ["article", "unit_price", "units"]
+_HOUR_BIT = "shiftleft(1, hour(sale_datetime))"
 
 
 class Findings:
@@ -110,9 +111,17 @@ def match_refunds(sales: DataFrame, within_days: int = 7) -> DataFrame:
     line = ["ticket_number", "sale_datetime", "article", "quantity", "unit_price"]
     lines = sales.selectExpr(*line, "abs(CAST(quantity AS BIGINT)) AS units")
     refunds = checkpoint(lines.where("quantity < 0"))
-    candidates = checkpoint(_refundable_sales(lines.where("quantity > 0").dropna(), refunds, within_days))
+    days, hot = run_together(
+        sales.sparkSession, partial(_days_in_reach, refunds, within_days), partial(find_hot_keys, refunds, _DEAL)
+    )
+    candidates = _refundable_sales(lines.where("quantity > 0").dropna(), days)
     looked_back = preceding_max(
-        stack([candidates, refunds]), "sale", "sold", partition_by=_DEAL, order_by=["sale_datetime", F.isnull("sold")]
+        stack([checkpoint(candidates) if hot else candidates, refunds]),
+        "sale",
+        "sold",
+        partition_by=_DEAL,
+        order_by=["sale_datetime", F.isnull("sold")],
+        hot=hot,
     )
     recent = f"sale.sale_datetime >= sale_datetime - INTERVAL {within_days} DAYS"
     return looked_back.where("quantity < 0").selectExpr(
@@ -122,21 +131,20 @@ def match_refunds(sales: DataFrame, within_days: int = 7) -> DataFrame:
     )
 
 
-def _refundable_sales(sales: DataFrame, refunds: DataFrame, within_days: int) -> DataFrame:
-    """The sales on days that a refund of their deal looks back on; of those between two refunds, mostly only the last.
-
-    A day's refunds are known by the hours that have any, as bits, which keeps the lookup small however many there are.
-    """
-    hour = "shiftleft(1, hour(sale_datetime))"
-    days = (
+def _days_in_reach(refunds: DataFrame, within_days: int) -> DataFrame:
+    """Each deal and `day` that a refund looks back on, with a bit for each hour of that day that has refunds."""
+    return checkpoint(
         refunds.dropna(subset=[*_DEAL, "sale_datetime"]).withColumn("back", steps(0, within_days))
         .groupBy(*_DEAL, F.expr("date_sub(sale_datetime, back) AS day"))
-        .agg(F.expr(f"bit_or(IF(back = 0, {hour}, 0)) AS refund_hours"))
+        .agg(F.expr(f"bit_or(IF(back = 0, {_HOUR_BIT}, 0)) AS refund_hours"))
     )
-    dated = sales.withColumn("day", F.col("sale_datetime").cast("date"))
-    in_reach = lookup_join(dated, checkpoint(days), [*_DEAL, "day"])
-    hours_passed = F.expr(f"bit_count(refund_hours & ({hour} - 1))")
-    moment_among_refunds = F.expr(f"IF(refund_hours & {hour} != 0, sale_datetime, NULL)")
+
+
+def _refundable_sales(sales: DataFrame, days: DataFrame) -> DataFrame:
+    """The sales on the days in reach; of those between two hours with refunds, only the last."""
+    in_reach = lookup_join(sales.withColumn("day", F.col("sale_datetime").cast("date")), days, [*_DEAL, "day"])
+    hours_passed = F.expr(f"bit_count(refund_hours & ({_HOUR_BIT} - 1))")
+    moment_among_refunds = F.expr(f"IF(refund_hours & {_HOUR_BIT} != 0, sale_datetime, NULL)")
     return (
         in_reach.groupBy(*_DEAL, "day", hours_passed, moment_among_refunds)
         .agg(F.expr("max(struct(sale_datetime, ticket_number)) AS sold"))

@@ -95,10 +95,10 @@ def unpack(responses: DataFrame, feed: Feed) -> DataFrame:
     held = "document.list" if feed.listed else "array(document)"
     fault = f"CASE WHEN document IS NULL THEN 'malformed' WHEN {held} IS NULL THEN 'no_list' END"
     flaw = _flaw("get(given.list, index)" if feed.listed else "given")
-    first_flawed = f"array_min(transform({held}, (reading, index) -> IF({flaw} IS NULL, NULL, index)))"
+    flawed = f"transform({held}, (reading, index) -> IF({flaw} IS NULL, NULL, index))" if feed.listed else "array(0)"
     return (
         decode_json(responses, "body", f"list array<struct<{READING}>>" if feed.listed else READING)
-        .selectExpr("*", f"{fault} AS fault", f"coalesce({first_flawed}, 0) AS first_flawed")
+        .selectExpr("*", f"{fault} AS fault", f"coalesce(array_min({flawed}), 0) AS first_flawed")
         .withColumn("polled", epoch_ceiling("queried_at"))
         .selectExpr("* EXCEPT (document)", f"posexplode(coalesce({held}, array(NULL))) AS (index, reading)")
         .selectExpr("*", f"IF({_OUT_OF_RANGE['dt']}, NULL, reading.dt) AS dt", f"coalesce(fault, {flaw}) AS reason")
