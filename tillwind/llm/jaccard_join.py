@@ -43,7 +43,7 @@ def similarity_classes(
     """For every row: `doc_id`, `n_shingles`, and as `component_id` the smallest id that links lead to.
 
     A text without words, or null, is linked with nothing. A null id names a component only if it has no other.
-    Repeated rows get the same answer.
+    Repeated rows get the same answer. Other columns are ignored, and an empty table gives no rows.
     """
     return _classes(docs, similarity, counter_bits).select(
         id_in_key("document").alias("doc_id"),
@@ -97,7 +97,7 @@ def _join(docs: DataFrame, similarity: Similarity, counter_bits: int, all_links:
         lambda: stored(candidate_families(profiles, similarity), "family-pairs"),
     )
     texts = _fetch_texts(docs, sets, pairs)
-    leaders = texts.where("node = leader").dropDuplicates(["family"]).drop("node")
+    leaders = stored(texts.where("node = leader").dropDuplicates(["family"]).drop("node"), "leaders")
     members = _relate_to_leaders(texts, leaders, similarity)
     groups = stored(_groups(members), "family-groups")
     families = groups.groupBy("family").agg(F.expr("collect_list(struct(*)) AS groups"))
