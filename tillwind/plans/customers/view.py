@@ -184,7 +184,12 @@ def _carries(pairs: DataFrame, star: Star, hot_accounts: HotKeys) -> list[DataFr
     every_week = open_weeks.withColumn("week", steps("first", "last"))
     weekly = stack([within_spans(spans, payments, ["paid"], hot_accounts), every_week]).groupBy(*block, "week")
     sums = checkpoint(weekly.agg(money_total("paid").alias("paid")))
-    reached = running_sum(sums, "reached", "paid", partition_by=["customer_id"], order_by=["week", "block"])
+    # Summed by week first and by block within the week, so that no task gets all of a person's rows.
+    sums = sums.withColumn("person", F.struct("customer_id"))
+    paid_by_now = F.sum(F.sum("paid")).over(Window.partitionBy("person").orderBy("week"))
+    openings = sums.groupBy("person", "week").agg((paid_by_now - F.sum("paid")).alias("opening"))
+    this_week = F.sum("paid").over(Window.partitionBy("person", "week").orderBy("block"))
+    reached = sums.join(openings, ["person", "week"]).withColumn("reached", F.col("opening") + this_week)
     last_week = F.lag("reached", default=0).over(Window.partitionBy(*block).orderBy("week"))
     in_between = (F.expr("reached - paid") - last_week).alias("total_paid_in_week")
     return [reached.select(*block, "week", F.col("week").alias("until"), in_between)]
