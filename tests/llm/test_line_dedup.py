@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.compare import rows
 from tests.llm.corpora import documents, with_clashing_columns
@@ -16,7 +17,7 @@ def test_batches_meet_all_earlier_ones_through_compacted_runs(spark, tmp_path):
         texts = {10 * batch + n: [f"line {dice.randrange(25)}" for _ in range(4)] for n in range(5)}
         seen.update(line for lines in texts.values() for line in set(lines))
         runs = LineRuns(spark, str(tmp_path), min_documents=3, fan_in=2, buckets=2)
-        cleaned = runs.admit(documents(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in texts.items()]))
+        cleaned = runs.admit(documents(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in texts.items()]), batch)
         expected = {doc_id: "\n".join(line for line in lines if seen[line] < 3) for doc_id, lines in texts.items()}
         assert dict(rows(cleaned.select("doc_id", "text"))) == expected
         levels.append([run.level for run in runs.runs])
@@ -28,6 +29,15 @@ def test_batches_meet_all_earlier_ones_through_compacted_runs(spark, tmp_path):
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("line_run")]
 
 
+def test_a_batch_repeated_after_a_restart_counts_once_and_none_may_be_skipped(spark, tmp_path):
+    docs = documents(spark, [(1, "Menu\nfirst"), (2, "Menu\nsecond")])
+    for _ in range(2):
+        runs = LineRuns(spark, str(tmp_path), min_documents=2, buckets=2)
+        assert rows(runs.admit(docs, batch=0).select("doc_id", "text")) == [(1, "first"), (2, "second")]
+    with pytest.raises(ValueError, match="next batch is number 1"):
+        runs.admit(docs, batch=2)
+
+
 def test_repeated_rows_count_once_and_other_columns_pass(spark):
     docs = documents(spark, [
         (1, "twice\nMenu"), (1, "twice\nMenu"), (None, " menu\t\n\nown"), (None, "MENU"),

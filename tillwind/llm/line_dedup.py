@@ -33,7 +33,8 @@ class Run(NamedTuple):
 class LineRuns:
     """The runs in one folder, for one writer at a time. Opening a used folder continues it with its own settings.
 
-    A batch counts once its manifest is written, so one that fails halfway can simply be added again.
+    Batches are numbered from 0, as a stream's are. One counts once its manifest is written and never a second time,
+    so a job that stops anywhere in a batch, even while writing the cleaned texts, can simply repeat it.
     """
 
     def __init__(
@@ -49,14 +50,18 @@ class LineRuns:
         self.min_documents, self.buckets = state["min_documents"], state["buckets"]
         self.runs = [Run(*run) for run in state["runs"]]
 
-    def admit(self, docs: DataFrame) -> DataFrame:
+    def admit(self, docs: DataFrame, batch: int) -> DataFrame:
         """Count a batch of new documents and return it without the lines that have reached the limit by now."""
         hashed = stored(hash_lines(docs), "line-hashes")
-        self.add(hashed)
+        self.add(hashed, batch)
         return self.remove_from(docs, hashed)
 
-    def add(self, hashed: DataFrame) -> None:
-        """Add the `hash_lines` of documents that no earlier batch held."""
+    def add(self, hashed: DataFrame, batch: int) -> None:
+        """Add the `hash_lines` of documents that no earlier batch held, unless this batch was added before."""
+        if not 0 <= batch <= self.batches:
+            raise ValueError(f"the next batch is number {self.batches}, not {batch}")
+        if batch < self.batches:
+            return
         earlier = [self._open(run).hint("merge") for run in self.runs]
         counted = hashed.groupBy("line_hash").agg(F.count_distinct("document").alias("fresh"), F.expr("0L AS before"))
         for run in earlier:
@@ -140,5 +145,5 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, batches: int =
     runs = LineRuns(spark, new_folder(spark, "line-runs"), min_documents)
     hashed = stored(hash_lines(docs), "line-hashes")
     for batch in range(batches):
-        runs.add(hashed.where(F.pmod(F.xxhash64("document"), batches) == batch))
+        runs.add(hashed.where(F.pmod(F.xxhash64("document"), batches) == batch), batch)
     return runs.remove_from(docs, hashed)
