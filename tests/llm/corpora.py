@@ -4,6 +4,7 @@ import random
 from itertools import accumulate, product
 from pathlib import Path
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +47,18 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
     return docs.select("*", *[F.create_map(F.lit("made"), F.lit("up")).alias(name) for name in CLASHING])
 
 
+def with_read_count(docs: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same documents, and a count of the rows that jobs take from them."""
+    reads = docs.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return docs.mapInArrow(count, docs.schema), reads
+
+
 def awkward_rows() -> list[tuple]:
     """Documents with unique ids but every kind of odd text and source."""
     dice = random.Random(3)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import rows
-from tests.llm.corpora import documents, with_clashing_columns
+from tests.llm.corpora import documents, with_clashing_columns, with_read_count
 from tillwind.llm.line_dedup import LineRuns, drop_repeated_lines
 
 
@@ -49,3 +49,12 @@ def test_repeated_rows_count_once_and_other_columns_pass(spark):
         (3, "Été\n", 2, 0), (4, "été\n", 2, 0),
     ])
     assert cleaned.columns == [*with_clashing_columns(docs).columns, "n_dropped"]
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_a_mass_of_blank_rows_is_split_without_a_third_pass_over_the_texts(spark):
+    docs, reads = with_read_count(documents(spark, [(None, None)] * 20 + [(n, "\nMenu") for n in range(40)]))
+    cleaned = drop_repeated_lines(docs, batches=1).select("text", "n_dropped")
+    assert Counter(rows(cleaned)) == {(None, 0): 20, ("", 1): 40}
+    assert reads.value == 2 * 60
+    assert "_salt" in cleaned._jdf.queryExecution().optimizedPlan().toString()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwind.llm.corpus import document_key, pack, unpack
 from tillwind.llm.expressions import ascii_lower, lines, or_empty, strip, without_lines
-from tillwind.operators.skew import lookup_join, salted_join
+from tillwind.operators.skew import find_hot_keys, lookup_join, salted_join
 from tillwind.session import shuffle_width
 from tillwind.sources.files import Folder
 from tillwind.workspace import new_folder, stored
@@ -63,7 +63,8 @@ class LineRuns:
         if batch < self.batches:
             return
         earlier = [self._open(run).hint("merge") for run in self.runs]
-        counted = hashed.groupBy("line_hash").agg(F.count_distinct("document").alias("fresh"), F.expr("0L AS before"))
+        filled = hashed.where("line_hash IS NOT NULL")
+        counted = filled.groupBy("line_hash").agg(F.count_distinct("document").alias("fresh"), F.expr("0L AS before"))
         for run in earlier:
             counted = counted.join(run.where(F.col("documents") >= self.min_documents), "line_hash", "anti")
         # A run holds the total up to its last batch, so the greatest count of a hash is the current one.
@@ -81,11 +82,12 @@ class LineRuns:
         known = self._spark.read.schema(_RUN_SCHEMA).parquet(*[f"{self._folder.path}/{run.name}" for run in self.runs])
         repeated = known.where(F.col("documents") >= self.min_documents).select("line_hash")
         dropped = (
-            lookup_join(hashed, repeated, ["line_hash"], "semi")
+            lookup_join(hashed.where("line_hash IS NOT NULL"), repeated, ["line_hash"], "semi")
             .groupBy("document").agg(F.collect_set("line_number").alias("dropped"))
         )
+        hot = find_hot_keys(hashed.where("line_number = 0"), ["document"])
         return unpack(
-            salted_join(pack(docs), dropped, ["document"], "left"),
+            salted_join(pack(docs), dropped, ["document"], "left", hot),
             text=without_lines(F.col("row.text"), F.col("dropped")),
             n_lines=F.size(lines(or_empty("row.text"))).cast("long"),
             n_dropped=F.expr("CAST(coalesce(array_size(dropped), 0) AS bigint)"),
@@ -122,13 +124,16 @@ class LineRuns:
 
 
 def hash_lines(docs: DataFrame) -> DataFrame:
-    """The `document`, `line_number` and 128-bit `line_hash` of every line that isn't blank."""
+    """The `document`, `line_number` and 128-bit `line_hash` of every line that isn't blank.
+
+    A blank first line is listed with a null hash, so that the first lines show how often each row is repeated.
+    """
     numbered = docs.select(document_key(), "text").select(
         "document", F.posexplode(lines(or_empty())).alias("line_number", "line")
     )
     key = strip(F.col("line"))
-    line_hash = F.unhex(F.md5(ascii_lower(key))).alias("line_hash")
-    return numbered.where(key != "").select("document", "line_number", line_hash)
+    line_hash = F.when(key != "", F.unhex(F.md5(ascii_lower(key)))).alias("line_hash")
+    return numbered.where((F.col("line_number") == 0) | (key != "")).select("document", "line_number", line_hash)
 
 
 def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4) -> DataFrame:
@@ -137,7 +142,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, batches: int =
     The corpus goes through the runs in `batches` parts and is cleaned after the last, so the result doesn't depend
     on their number. Every row is returned, with the cleaned `text`, its `n_lines` before and `n_dropped`. A null
     text stays null and counts as one empty line. Repeated rows count as one document and are cleaned alike.
-    Other columns pass unless a result has their name, and an empty table gives no rows.
+    Other columns pass unless a result has their name, and an empty table gives no rows. The texts are read twice.
     """
     if batches < 1:
         raise ValueError("there must be at least one batch")
