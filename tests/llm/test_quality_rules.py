@@ -1,11 +1,12 @@
 """Removal of a host's boilerplate, and the verdicts."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from tests.compare import assert_same_rows, rows
-from tests.llm.corpora import documents, prose, with_clashing_columns
+from tests.llm.corpora import documents, prose, with_clashing_columns, with_read_count
 from tillwind.llm.quality_rules import QualityLimits, apply_quality_rules
 
 
@@ -31,3 +32,12 @@ def test_lines_above_a_hosts_limits_go_and_depleted_documents_are_rejected(spark
     docs = with_clashing_columns(documents(spark, [case[:3] for case in cases]))
     judged = apply_quality_rules(docs, limits=QualityLimits(max_documents=4))
     assert_same_rows(rows(judged.select("doc_id", "text", "kept")), [(case[0], *case[3:]) for case in cases])
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_a_mass_of_blank_rows_is_split_without_a_third_pass_over_the_texts(spark):
+    docs, reads = with_read_count(documents(spark, [(None, None)] * 20 + [(n, "Menu") for n in range(40)]))
+    judged = apply_quality_rules(docs).select("text", "depleted")
+    assert Counter(rows(judged)) == {(None, False): 20, ("", True): 40}
+    assert reads.value == 2 * 60
+    assert "_salt" in judged._jdf.queryExecution().optimizedPlan().toString()

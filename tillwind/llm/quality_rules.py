@@ -2,7 +2,7 @@
 
 Menus, footers and banners show as lines that many documents of one host share. They are found by hashing
 normalised lines and counting distinct documents for each host and hash. A document that is mostly made of such
-lines is rejected. Only hashes are shuffled for the counts.
+lines is rejected. Only hashes are shuffled for the counts, and the texts are read twice.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwind.llm.corpus import document_key, pack, unpack
 from tillwind.llm.expressions import let, lines, or_empty, without_lines, words
-from tillwind.operators.skew import lookup_join, salted_join
+from tillwind.operators.skew import find_hot_keys, lookup_join, salted_join
 from tillwind.workspace import stored
 
 # Characters that are typical of markup and spam.
@@ -47,7 +47,9 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     """
     host_key = F.xxhash64(docs[host]).alias("host")
     measured = pack(docs, host_key, text_measures(or_empty()).alias("measures"), F.length(or_empty()).alias("chars"))
-    judged = salted_join(measured, _boilerplate(docs, host_key, limits), ["document", "host"], "left")
+    hashed = _hash_lines(docs, host_key)
+    hot = find_hot_keys(hashed.where("number = 0"), ["document", "host"])
+    judged = salted_join(measured, _boilerplate(hashed, limits), ["document", "host"], "left", hot)
     measures = {name: F.col("measures")[name] for name in MEASURES}
     base_failed = (measures["n_words"] < limits.min_words) | (
         100 * measures["n_repeat_words"] > limits.max_repeat_percent * measures["n_words"]
@@ -101,17 +103,21 @@ def _words_in_repeated_windows(all_words: Column) -> Column:
     return let(F.sort_array(F.transform(F.sequence(F.lit(0), count - 1), window)), covered)
 
 
-def _boilerplate(docs: DataFrame, host_key: Column, limits: QualityLimits) -> DataFrame:
-    """The numbers of the `removed` lines and the `removed_chars` of each `document` and `host` that loses any."""
+def _hash_lines(docs: DataFrame, host_key: Column) -> DataFrame:
+    """The `document`, `host`, `number` and `chars` of every line, and as `line` its hash, null if it is blank."""
     normalised = F.trim(F.regexp_replace(F.lower("line"), r"[\s\d]{2,}|[\t-\r\d]", " "))
     numbered = docs.select(document_key(), host_key, "text").select(
         "document", "host", F.posexplode(lines(or_empty())).alias("number", "line")
     )
-    hashed = stored(
+    return stored(
         numbered.select("document", "host", "number", F.length("line").alias("chars"), normalised.alias("line"))
         .withColumn("line", F.expr("unhex(md5(nullif(line, '')))")),
         "host-lines",
     )
+
+
+def _boilerplate(hashed: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The numbers of the `removed` lines and the `removed_chars` of each `document` and `host` that loses any."""
     filled = hashed.where("line IS NOT NULL")
     hosts = hashed.where("number = 0").groupBy("host").agg(F.count_distinct("document").alias("host_documents"))
     counts = filled.groupBy("host", "line").agg(F.count_distinct("document").alias("documents"))
