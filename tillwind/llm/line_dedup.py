@@ -129,11 +129,10 @@ def hash_lines(docs: DataFrame) -> DataFrame:
     A blank first line is listed with a null hash, so that the first lines show how often each row is repeated.
     """
     numbered = docs.select(document_key(), "text").select(
-        "document", F.posexplode(lines(or_empty())).alias("line_number", "line")
+        "document", F.posexplode(F.transform(lines(or_empty()), strip)).alias("line_number", "line")
     )
-    key = strip(F.col("line"))
-    line_hash = F.when(key != "", F.unhex(F.md5(ascii_lower(key)))).alias("line_hash")
-    return numbered.where((F.col("line_number") == 0) | (key != "")).select("document", "line_number", line_hash)
+    line_hash = F.when(F.col("line") != "", F.unhex(F.md5(ascii_lower(F.col("line"))))).alias("line_hash")
+    return numbered.where("line_number = 0 OR line != ''").select("document", "line_number", line_hash)
 
 
 def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4) -> DataFrame:
