@@ -22,8 +22,18 @@ SPELLINGS = [
     ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"],
     ["ada.7@example.com", "ADA.7@EXAMPLE.COM"],
 ]
+CROWDED = [
+    ("born {}T08:30:00Z", "1984-03-07"),
+    ("since 2021 {}", "4111 1111 1111 1111"),
+    ("{} 2029", "2223 0031 2200 3222"),
+    ("{} 250 EUR", "BE68 5390 0754 7034"),
+    ("{} BANK", "AT61 1904 3002 3457 3201"),
+    ("{} 2023", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"),
+    ("in room 12 {}, at noon", "May 1, 1900"),
+    ("({})", "31 December 2099"),
+]
 LOOKALIKES = "4111111111111112 256.1.1.1 1.2.3.4.5 01.2.3.4 2023-02-29 1899-12-31 13/13/2000 666-12-3456 123-00-4567 "
-LOOKALIKES += "GB83WEST12345698765432 x4111111111111111 v2.0 12345 @home a@b"
+LOOKALIKES += "GB83WEST12345698765432 x4111111111111111 v2.0 12345 @home a@b February 30, 2020 0 May 2020 1 May 0000"
 
 
 def passes_luhn(number):
@@ -94,7 +104,7 @@ def test_valid_values_become_other_valid_ones_and_the_secret_restores_them(spark
 
 
 def test_equal_values_stay_linked_in_any_spelling_and_lookalikes_stay(spark):
-    dates = ["2024-02-29", "02/29/2024", "29.02.2024"]
+    dates = ["2024-02-29", "02/29/2024", "29.02.2024", "February 29, 2024", "29 February 2024"]
     originals = [*[spelling for spellings in SPELLINGS for spelling in spellings], *dates, LOOKALIKES]
     replaced = pseudonymise(documents(spark, list(enumerate(originals))), SECRET)
     new = {originals[number]: text for number, text in rows(replaced.select("doc_id", "text"))}
@@ -102,10 +112,20 @@ def test_equal_values_stay_linked_in_any_spelling_and_lookalikes_stay(spark):
         assert len({re.sub(r"\W|example.com", "", new[spelling].lower())[-10:] for spelling in spellings}) == 1
         assert new[spellings[0]] != spellings[0]
     day = date.fromisoformat(new[dates[0]])
-    assert [new[spelling] for spelling in dates[1:]] == [f"{day:%m/%d/%Y}", f"{day:%d.%m.%Y}"]
+    layouts = ["%m/%d/%Y", "%d.%m.%Y", f"%B {day.day}, %Y", f"{day.day} %B %Y"]
+    assert [new[spelling] for spelling in dates[1:]] == list(map(day.strftime, layouts))
     assert new[LOOKALIKES] == LOOKALIKES
 
 
+def test_a_value_is_found_whatever_stands_beside_it(spark):
+    docs = documents(spark, [(number, around.format(value)) for number, (around, value) in enumerate(CROWDED)])
+    replaced = pseudonymise(docs, SECRET)
+    found = rows(replaced.select("doc_id", "text", "pseudonyms.value"))
+    for (around, value), (_, text, pseudonyms) in zip(CROWDED, found, strict=True):
+        assert len(pseudonyms) == 1 and text == around.format(*pseudonyms) and value not in text
+    assert rows(reveal(replaced, SECRET)) == rows(docs)
+
+
 def test_a_secret_is_required(spark):
     with pytest.raises(ValueError, match="secret"):
         pseudonymise(documents(spark, []), "")

@@ -24,6 +24,20 @@ from tillwind.llm.expressions import let
 
 FEISTEL_ROUNDS = 10
 
+MONTHS = [
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+]
+
+# The countries whose printed IBAN ends in a full group of four, by its length. Only that tells where it ends.
+FULL_GROUP_IBANS = {
+    16: ["BE"],
+    20: ["AT", "BA", "EE", "KZ", "LT", "LU", "MN", "XK"],
+    24: ["AD", "CZ", "ES", "MD", "PK", "RO", "SA", "SE", "SK", "TN", "VG"],
+    28: ["AL", "AZ", "BY", "CY", "DO", "GT", "HN", "HU", "LB", "NI", "PL", "SV"],
+    32: ["LC"],
+}
+
 Permute = Callable[[Column, Column], Column]
 """Takes an array of digits and one of their radices; returns other digits of the same radices."""
 
@@ -79,13 +93,22 @@ def _luhn_remainder(digits: Column) -> Column:
 
 
 def _rewrite_card(value: Column, permute: Permute) -> Column:
-    """The first digit, which tells the card's network, stays; the check digit is computed anew."""
+    """The first two digits, which tell the card's network, stay; the check digit is computed anew."""
     digits = _numbers(value)
-    payload = F.concat(F.slice(digits, 1, 1), _permute_decimal(F.slice(digits, 2, F.size(digits) - 2), permute))
+    payload = F.concat(F.slice(digits, 1, 2), _permute_decimal(F.slice(digits, 3, F.size(digits) - 3), permute))
     checked = let(payload, lambda new: F.array_append(new, (10 - _luhn_remainder(F.array_append(new, 0))) % 10))
     return _refill(value, r"\d", checked)
 
 
+def _iban_pattern() -> str:
+    of_known_length = [
+        rf"(?:{'|'.join(countries)})\d\d(?: [A-Z\d]{{4}}){{{length // 4 - 1}}}"
+        for length, countries in FULL_GROUP_IBANS.items()
+    ]
+    of_any_length = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
+    return rf"(?=[A-Z][A-Z]\d)(?:{'|'.join([*of_known_length, of_any_length])})"
+
+
 def _iban_check_digits(country: Column, account: Column) -> Column:
     symbols = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit(r"\w"), 0)
     numbers = F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10).cast("int"))
@@ -147,23 +170,45 @@ def _rewrite_mail_address(value: Column, permute: Permute) -> Column:
     return F.concat(_refill(name, symbol, characters), F.lit("@"), F.substring_index(value, "@", -1))
 
 
-def _date_format(pattern: str, to_iso: str, from_iso: str) -> Format:
-    """A layout of the 17 * 4297 days from 1900 to 2099; the replacements turn it into year-month-day and back."""
+def _date_format(pattern: str, to_iso: Callable[[Column], Column], write: Callable[[Column], Column]) -> Format:
+    """A layout of the 17 * 4297 days from 1900 to 2099; `to_iso` reads it as year-month-day, `write` takes a date."""
     first_day, rows, columns = date(1900, 1, 1), 17, 4297
-    three_numbers = r"(\d+)\D(\d+)\D(\d+)"
 
     def day_number(value: Column) -> Column:
-        return F.datediff(F.regexp_replace(value, three_numbers, to_iso).try_cast("date"), F.lit(first_day.isoformat()))
+        return F.datediff(to_iso(value).try_cast("date"), F.lit(first_day.isoformat()))
 
     def rewrite(value: Column, permute: Permute) -> Column:
         number = day_number(value)
         permuted = permute(F.array(F.floor(number / columns), number % columns), F.lit([rows, columns]))
-        day = let(permuted, lambda new: F.date_add(F.lit(first_day.isoformat()), new[0] * columns + new[1]))
-        return F.regexp_replace(day.cast("string"), three_numbers, from_iso)
+        return let(permuted, lambda new: write(F.date_add(F.lit(first_day.isoformat()), new[0] * columns + new[1])))
 
     return Format("date", pattern, lambda value: day_number(value).between(0, rows * columns - 1), rewrite)
 
 
+def _numeric_date(pattern: str, to_iso: str, from_iso: str) -> Format:
+    """A date of three numbers; the replacements turn it into year-month-day and back."""
+    three_numbers = r"(\d+)\D(\d+)\D(\d+)"
+    return _date_format(
+        pattern,
+        lambda value: F.regexp_replace(value, three_numbers, to_iso),
+        lambda day: F.regexp_replace(day.cast("string"), three_numbers, from_iso),
+    )
+
+
+def _spelled_date(layout: str) -> Format:
+    """A date with the name of its month; `layout` places `{day}`, `{month}` and, last, `{year}`."""
+
+    def to_iso(value: Column) -> Column:
+        numbers, name = _numbers(value, r"\d+"), F.regexp_extract(value, "[A-Za-z]+", 0)
+        return F.format_string("%04d-%d-%d", numbers[1], F.array_position(F.lit(MONTHS), name), numbers[0])
+
+    def write(day: Column) -> Column:
+        template = layout.format(year="%1$d", month="%2$s", day="%3$d")
+        return F.format_string(template, F.year(day), F.lit(MONTHS)[F.month(day) - 1], F.day(day))
+
+    return _date_format(layout.format(year=r"\d{4}", month=f"(?:{'|'.join(MONTHS)})", day=r"\d\d?"), to_iso, write)
+
+
 FORMATS = [
     Format(
         "email",
@@ -173,11 +218,12 @@ FORMATS = [
     ),
     Format(
         "card",
-        r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
+        # Of five groups, a first one that reads as a year isn't part of the number.
+        r"\d{13,19}|(?!(?:19|20)\d\d(?:[ -]\d{4}){4})\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
         lambda value: _luhn_remainder(_numbers(value)) == 0,
         _rewrite_card,
     ),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _is_iban, _rewrite_iban),
+    Format("iban", _iban_pattern(), _is_iban, _rewrite_iban),
     Format(
         "phone",
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ -]?\d){7,14}(?!\.\d)",
@@ -191,31 +237,34 @@ FORMATS = [
         _rewrite_social_security,
     ),
     Format("ip", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _is_ip_address, _rewrite_ip_address),
-    _date_format(r"\d{4}-\d\d-\d\d", "$1-$2-$3", "$1-$2-$3"),
-    _date_format(r"\d\d/\d\d/\d{4}", "$3-$1-$2", "$2/$3/$1"),
-    _date_format(r"\d\d\.\d\d\.\d{4}", "$3-$2-$1", "$3.$2.$1"),
+    _numeric_date(r"\d{4}-\d\d-\d\d", "$1-$2-$3", "$1-$2-$3"),
+    _numeric_date(r"\d\d/\d\d/\d{4}", "$3-$1-$2", "$2/$3/$1"),
+    _numeric_date(r"\d\d\.\d\d\.\d{4}", "$3-$2-$1", "$3.$2.$1"),
+    _spelled_date("{month} {day}, {year}"),
+    _spelled_date("{day} {month} {year}"),
 ]
 
 
 def pseudonymise(docs: DataFrame, secret: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Every row with the valid values in `text` replaced, and the `kind` and `value` of its `pseudonyms` in order.
 
-    Lookalikes that fail validation, such as a card number with a wrong check digit, stay. A text keeps its length,
-    a null text stays null, and each row is treated on its own. Other columns pass unless a result has their name,
-    and an empty table gives no rows.
+    Lookalikes that fail validation, such as a card number with a wrong check digit, stay, as does the time of
+    day in a timestamp. Only dates with a month's name can change their length. A null text stays null, and each row
+    is treated on its own. Other columns pass unless a result has their name, and an empty table gives no rows.
     """
     return _translate(docs, secret, formats, inverse=False)
 
 
 def reveal(docs: DataFrame, secret: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Undo `pseudonymise` with the same secret."""
+    """Undo `pseudonymise` with the same secret. A day beside a month's name comes back without a leading zero."""
     return _translate(docs, secret, formats, inverse=True).drop("pseudonyms")
 
 
 def _translate(docs: DataFrame, secret: str, formats: Sequence[Format], inverse: bool) -> DataFrame:
     if not secret:
         raise ValueError("the secret must not be empty")
-    any_format = r"(?<![A-Za-z\d])(?:{})(?![A-Za-z\d])".format("|".join(form.pattern for form in formats))
+    patterns = "|".join(form.pattern for form in formats)
+    any_format = rf"(?<![A-Za-z\d])(?:{patterns})(?:(?![A-Za-z\d])|(?=T\d\d:\d\d))"
 
     def replacement(value: Column, form: Format) -> Column:
         key = hashlib.sha256(f"{form.kind}|{secret}".encode()).hexdigest()
