@@ -4,10 +4,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import documents, prose, with_clashing_columns, with_read_count
-from tillwind.llm.quality_rules import QualityLimits, apply_quality_rules
+from tillwind.llm.quality_rules import QualityLimits, apply_quality_rules, text_measures
 
 
 @pytest.mark.usefixtures("at_scale")
@@ -41,3 +42,12 @@ def test_a_mass_of_blank_rows_is_split_without_a_third_pass_over_the_texts(spark
     assert Counter(rows(judged)) == {(None, False): 20, ("", True): 40}
     assert reads.value == 2 * 60
     assert "_salt" in judged._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    candidates = spark.range(400_000).selectExpr("concat('w', id) AS word")
+    alike = candidates.groupBy(F.expr("shiftleft(xxhash64('a', 'b', word), 32)")).agg(F.min("word"), F.max("word"))
+    _, one, other = alike.where("`min(word)` != `max(word)`").first()
+    texts = [f"a b {one} x a b {other}", f"a b {one} x a b {other} y a b {one}", "a b c d", "x x x x"]
+    measured = documents(spark, list(enumerate(texts))).select("doc_id", text_measures(F.col("text"))["n_repeat_words"])
+    assert rows(measured) == list(enumerate([0, 6, 0, 4]))

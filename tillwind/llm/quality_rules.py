@@ -5,7 +5,9 @@ normalised lines and counting distinct documents for each host and hash. A docum
 lines is rejected. Only hashes are shuffled for the counts, and the texts are read twice.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,22 +87,36 @@ def text_measures(text: Column) -> Column:
 
 
 def _words_in_repeated_windows(all_words: Column) -> Column:
-    """Sorting brings equal windows side by side, so that a long text costs n log n rather than n squared."""
-    count = F.size(all_words) - 2
+    """Windows are first sorted as plain numbers, by hash; only those that share one are then compared as text."""
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", all_words[start], all_words[start + 1], all_words[start + 2])
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    def words_at(start: Column) -> list[Column]:
+        return [all_words[start], all_words[start + 1], all_words[start + 2]]
 
-    def covered(windows: Column) -> Column:
-        def words_of_both(later: Column) -> Column:
-            return F.array(*[windows[later - back]["start"] + step for back in (0, 1) for step in range(3)])
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*words_at(start)), 32).bitwiseOR(start)
 
-        places = F.sequence(F.lit(1), count - 1)
-        repeats = F.filter(places, lambda at: windows[at]["phrase"] == windows[at - 1]["phrase"])
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, words_of_both))))
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *words_at(start)).alias("phrase"), start.alias("start"))
 
-    return let(F.sort_array(F.transform(F.sequence(F.lit(0), count - 1), window)), covered)
+    suspects = _starts_of_ties(
+        F.transform(F.sequence(F.lit(0), F.size(all_words) - 3), hashed),
+        key=lambda window: F.shiftright(window, 32),
+        start=lambda window: window.bitwiseAND(2**32 - 1).cast("int"),
+    )
+    repeats = _starts_of_ties(F.transform(suspects, spelled), key=itemgetter("phrase"), start=itemgetter("start"))
+    return F.size(F.array_distinct(F.flatten(F.transform(repeats, lambda at: F.array(at, at + 1, at + 2)))))
+
+
+def _starts_of_ties(windows: Column, key: Callable[[Column], Column], start: Callable[[Column], Column]) -> Column:
+    """The starts of the windows whose key occurs again. Sorting makes a long text cost n log n, not n squared."""
+
+    def tied(ordered: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(ordered))
+        later = F.filter(places, lambda at: key(F.get(ordered, at)) == key(F.get(ordered, at - 1)))
+        both = F.transform(later, lambda at: F.array(start(ordered[at - 1]), start(ordered[at])))
+        return F.array_distinct(F.flatten(both))
+
+    return let(F.sort_array(windows), tied)
 
 
 def _hash_lines(docs: DataFrame, host_key: Column) -> DataFrame:
