@@ -34,6 +34,36 @@ def test_a_later_category_learns_from_the_probability_of_an_earlier_one(spark):
     assert np.mean([flags == (["rude", "hostile"] if doc_id % 3 == 0 else []) for doc_id, flags in held_out]) > 0.97
 
 
+@pytest.mark.parametrize("ending", ["", " page {}"], ids=["exact", "near"])
+def test_many_labelled_copies_of_junk_do_not_push_out_the_words_of_abuse(spark, ending):
+    dice, markers = random.Random(14), [f"{letter}zzq{other}" for letter in "abcd" for other in "abcde"]
+    texts = [f"{prose(dice, 40)} {dice.choice(markers) if number % 3 == 0 else ''}" for number in range(1500)]
+    # Made-up junk, with thousands of words that no other text has.
+    junk = " ".join(f"j{number}" for number in range(2500))
+    texts += [junk + ending.format(number) for number in range(300)]
+    labels = [(n, int(n < 1500), int(n < 1500 and n % 3 == 0)) for n in range(300, len(texts))]
+    labels = frame_of(spark, labels, "doc_id bigint, quality int, toxic int")
+    scored = score_with_labels(documents(spark, list(enumerate(texts))), labels).where("doc_id < 300")
+    flagged, toxic = np.array(rows(scored.selectExpr("array_contains(flagged, 'toxic')", "doc_id % 3 = 0"))).T
+    assert flagged[toxic].mean() > 0.95
+    assert flagged[~toxic].mean() < 0.01
+
+
+def test_copies_are_one_example_with_the_label_that_most_of_them_have(spark):
+    dice = random.Random(15)
+    texts = [f"{prose(dice, 20)} {'azzqa' if number % 3 == 0 else ''}" for number in range(60)]
+
+    def fitted(copies):
+        docs = documents(spark, list(enumerate(texts + [texts[1]] * copies)))
+        labels = [(n, int(n % 3 == 0)) for n in range(len(texts) + copies)]
+        return fit_chain(docs, frame_of(spark, labels, "doc_id bigint, rude int"), ["rude"], max_labelled=60)["rude"]
+
+    alone, copied = fitted(0), fitted(1000)
+    assert len(alone.features) > 0
+    assert list(copied.features) == list(alone.features)
+    assert copied.weights == pytest.approx(alone.weights)
+
+
 def test_odd_rows_are_scored_and_a_category_without_examples_flags_nothing(spark):
     docs = with_clashing_columns(documents(spark, unruly_rows()))
     answers = [(row[0], 0, 1, None) for row in unruly_rows()]

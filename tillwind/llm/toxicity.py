@@ -5,7 +5,7 @@ the earlier categories. In training those probabilities come from models that ha
 a later model learns to trust them only as far as they hold on new texts. They also set each category's threshold.
 
 Features are hashed words, word beginnings and runs of symbols, counted over the whole text. Spark extracts them
-and picks the telling ones; only those features of a bounded sample of labelled rows are collected for fitting.
+and picks the telling ones; only those features of a bounded sample of labelled texts are collected for fitting.
 """
 
 from collections.abc import Sequence
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillwind.llm.arrays import Batches, byte_map, hash_each, in_portions, run_bounds, split_words, to_lists
 from tillwind.llm.corpus import pack, unpack
+from tillwind.llm.expressions import or_empty
 from tillwind.llm.logistic import SparseRows, fit_logistic, sigmoid
 from tillwind.workspace import stored
 
@@ -64,34 +65,34 @@ def fit_chain(
     labels: DataFrame,
     categories: Sequence[str],
     max_labelled: int = 20_000,
-    max_features: int = 4096,
     folds: int = 5,
 ) -> Chain:
     """Train on the documents that have `labels`: a `doc_id` and a 0/1 column for each category.
 
-    At most `max_labelled` of them, chosen by a hash of the id, and `max_features` features are used. A null label
-    leaves the row out of that category. Of several labels for an id a positive one prevails, and of several texts
-    the first in sort order is used. A category without positive examples flags nothing.
+    Copies of a text are one example. At most `max_labelled` distinct texts, chosen by their hash, are used, and each
+    category gets every feature that is telling for it. Of several labels for an id a positive one prevails, and it
+    holds for all texts of that id. Copies take the label that most of their ids have, the positive one in a tie. A
+    text with only null labels is left out of that category, and a category without positive examples flags nothing.
     """
     if folds < 2 or not categories:
         raise ValueError("a chain needs a category and at least two folds")
-    known = labels.groupBy("doc_id").agg(F.array(*[F.max(labels[name].cast("int")) for name in categories]).alias("y"))
-    present = known.join(docs.select("doc_id").distinct(), "doc_id")
-    # Thinning first keeps every task from sending `max_labelled` ids to the one that picks.
-    lot = F.expr("xxhash64(doc_id) / pow(2, 64) + 0.5")
-    sample = present.where(lot * present.count() <= 2 * max_labelled + 100).orderBy(lot, "doc_id").limit(max_labelled)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    hashed = docs.select("doc_id", "text", F.xxhash64(or_empty()).alias("digest"))
+    distinct = stored(_labels_by_text(hashed, labels, categories), "labelled-texts")
+    # Thinning first keeps every task from sending `max_labelled` digests to the one that picks.
+    lot = F.expr("digest / pow(2, 64) + 0.5")
+    sample = distinct.where(lot * distinct.count() <= 2 * max_labelled + 100).orderBy("digest").limit(max_labelled)
+    labelled = hashed.join(F.broadcast(sample), ["doc_id", "digest"])
     examples = stored(
-        labelled.groupBy("doc_id", "y").agg(F.min("text").alias("text"))
-        .mapInArrow(_featurise, "doc_id bigint, y array<int>, found array<struct<feature: int, value: float>>"),
+        labelled.groupBy("digest", "y").agg(F.min("text").alias("text"))
+        .mapInArrow(_featurise, "digest bigint, y array<int>, found array<struct<feature: int, value: float>>"),
         "labelled-features",
     )
-    answers = examples.select("doc_id", "y").toArrow().sort_by("doc_id")
+    answers = examples.select("digest", "y").toArrow().sort_by("digest")
     truth = np.array(answers["y"].to_pylist(), float).reshape(-1, len(categories))
-    entries = examples.select("doc_id", "y", F.inline("found"))
-    telling = entries.join(F.broadcast(_promising_features(entries, truth, max_features)), "feature")
-    table = telling.drop("y").toArrow().sort_by([("doc_id", "ascending"), ("feature", "ascending")])
-    rows = np.searchsorted(answers["doc_id"].to_numpy(), table["doc_id"].to_numpy())
+    entries = examples.select("digest", "y", F.inline("found"))
+    telling = entries.join(F.broadcast(_promising_features(entries, truth)), "feature")
+    table = telling.drop("y").toArrow().sort_by([("digest", "ascending"), ("feature", "ascending")])
+    rows = np.searchsorted(answers["digest"].to_numpy(), table["digest"].to_numpy())
     texts = Features(len(truth), rows, table["feature"].to_numpy(), table["value"].to_numpy())
     return dict(zip(categories, _fit_links(texts, truth, folds), strict=True))
 
@@ -136,12 +137,20 @@ def extract_features(texts: pa.Array, wanted: np.ndarray | None = None) -> Featu
     return Features(len(texts), row, feature.astype(np.int32), (np.diff(bounds) * scale[row]).astype(np.float32))
 
 
+def _labels_by_text(hashed: DataFrame, labels: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """For the `digest` of each labelled text, its labels `y` and the `doc_id` of one copy. No text is shuffled."""
+    known = labels.groupBy("doc_id").agg(F.array(*[F.max(labels[name].cast("int")) for name in categories]).alias("y"))
+    copies = known.join(hashed.select("doc_id", "digest").distinct(), "doc_id")
+    votes = [F.expr(f"CAST(avg(y[{number}]) >= 0.5 AS int)") for number in range(len(categories))]
+    return copies.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.array(*votes).alias("y"))
+
+
 def _featurise(batches: Batches) -> Batches:
     for batch in in_portions(batches, "text"):
         texts = extract_features(batch["text"])
         entries = pa.StructArray.from_arrays([texts.feature, texts.value], ["feature", "value"])
         found = to_lists(entries, np.searchsorted(texts.row, np.arange(texts.count + 1)))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "y": batch["y"], "found": found})
+        yield pa.record_batch({"digest": batch["digest"], "y": batch["y"], "found": found})
 
 
 def _predict(chain: Chain, texts: pa.Array) -> pa.StructArray:
@@ -152,8 +161,8 @@ def _predict(chain: Chain, texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(probabilities, list(chain))
 
 
-def _promising_features(entries: DataFrame, truth: np.ndarray, limit: int) -> DataFrame:
-    """The features most clearly overrepresented among the positive examples of any category."""
+def _promising_features(entries: DataFrame, truth: np.ndarray) -> DataFrame:
+    """Every feature that is clearly overrepresented among the positive examples of some category."""
     evidence = []
     for number, column in enumerate(truth.T):
         rate = (np.nansum(column) + 0.5) / (np.isfinite(column).sum() + 1)
@@ -162,9 +171,8 @@ def _promising_features(entries: DataFrame, truth: np.ndarray, limit: int) -> Da
             f"""IF({hits} > {seen} * {rate}D, 2 * {hits} * ln({hits} / {seen} / {rate}D)
                    + 2 * ({seen} - {hits}) * coalesce(ln((1 - {hits} / {seen}) / (1 - {rate}D)), 0), 0)"""
         ))
-    judged = entries.groupBy("feature").agg(F.array_max(F.array(*evidence)).alias("evidence"))
-    promising = judged.where(F.col("evidence") >= _PROMISING)
-    return promising.orderBy(F.desc("evidence"), "feature").limit(limit).select("feature")
+    judged = entries.groupBy("feature").agg(F.array(*evidence).alias("evidence"))
+    return judged.where(F.exists("evidence", lambda own: own >= _PROMISING)).select("feature")
 
 
 def _fit_links(texts: Features, truth: np.ndarray, folds: int) -> list[Link]:
