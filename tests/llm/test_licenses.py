@@ -6,12 +6,12 @@ import pytest
 
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
-from tillwind.llm.licenses import TEMPLATES, block_stride, find_notices, scan_licenses, template_words
+from tillwind.llm.licenses import TEMPLATES, block_strides, find_notices, scan_licenses, template_words
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.9, 1.0])
 def test_the_filters_lose_no_match(spark, threshold):
-    dice, stride = random.Random(5), block_stride(TEMPLATES)
+    dice, strides = random.Random(5), block_strides(TEMPLATES)
     legal_words = [word for _, text in TEMPLATES for word in text.split()]
     texts = [" ".join(dice.choices(legal_words, k=dice.randrange(120))) for _ in range(40)]
     for number, (_, text) in enumerate(TEMPLATES * 4):
@@ -19,8 +19,8 @@ def test_the_filters_lose_no_match(spark, threshold):
     expected = []
     for doc_id, text in enumerate(texts):
         words = template_words(text)
-        for start in range(0, len(words), stride):
-            for number, (label, template) in enumerate(TEMPLATES):
+        for number, ((label, template), stride) in enumerate(zip(TEMPLATES, strides, strict=True)):
+            for start in range(0, len(words), stride):
                 wanted = set(template_words(template))
                 if (containment := len(wanted & set(words[start : start + 2 * stride])) / len(wanted)) >= threshold:
                     expected.append((doc_id, start, number, label, containment))
@@ -42,6 +42,22 @@ def test_a_wrapped_notice_is_labelled_although_it_names_no_license(spark):
     ])
 
 
+def test_scattered_words_of_a_short_template_are_no_notice(spark):
+    # Made-up texts, with five invented words between any two of a template.
+    gap = f" {prose(random.Random(7), 5)} "
+    texts = [gap.join(words) for _, text in TEMPLATES if len(words := template_words(text)) <= 5]
+    docs = documents(spark, list(enumerate(texts)))
+    assert set(rows(scan_licenses(docs).select("labels", "score"))) == {("", 0.0)}
+
+
+def test_every_template_is_found_wherever_it_starts(spark):
+    dice = random.Random(8)
+    cases = [(number, offset) for number in range(len(TEMPLATES)) for offset in range(50)]
+    texts = [f"{prose(dice, offset)} {TEMPLATES[number][1]} {prose(dice, offset % 3)}" for number, offset in cases]
+    found = find_notices(documents(spark, list(enumerate(texts))), threshold=1.0).select("doc_id", "template")
+    assert set(rows(found)) >= {(doc_id, number) for doc_id, (number, _) in enumerate(cases)}
+
+
 def test_templates_need_words(spark):
     with pytest.raises(ValueError, match="template"):
         find_notices(documents(spark, []), [("empty", "...")])

@@ -1,7 +1,8 @@
 """License notices, found by an exact set-similarity join of text blocks with templates.
 
-A block matches a template if it holds at least `threshold` of the template's distinct words. Blocks are windows
-twice as long as the longest template that overlap by half, so a notice lies wholly in one however it is wrapped.
+A block matches a template if it holds at least `threshold` of the template's distinct words. Templates of similar
+length form a class with blocks of its own: windows twice as long as its longest template that overlap by half. So a
+notice lies wholly in one however it is wrapped, and the words of a short template count only if they stand close.
 
 Words are ordered by the number of blocks in the whole corpus that hold them, rarest first. Two sets with enough in
 common share a word in their prefixes under that order, so only prefixes are joined. The length and positional
@@ -59,6 +60,9 @@ TEMPLATES = [
     ("proprietary", "All rights reserved"),
 ]
 
+# A template has at least this share of the words of the longest one in its class.
+_CLASS_SHARE = 0.75
+
 Templates = Sequence[tuple[str, str]]
 
 
@@ -98,33 +102,44 @@ def template_words(text: str) -> list[str]:
     return re.findall(WORD, text.translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
 
 
-def block_stride(templates: Templates) -> int:
-    """The words from the start of one block to the next; a block has twice as many."""
-    if not templates or not all(template_words(text) for _, text in templates):
+def block_strides(templates: Templates) -> list[int]:
+    """For each template, the words from the start of one of its blocks to the next; a block has twice as many."""
+    lengths = [len(template_words(text)) for _, text in templates]
+    if not lengths or not all(lengths):
         raise ValueError("there must be a template, and each must have a word")
-    return max(len(template_words(text)) for _, text in templates)
+    stride_of, longest = {}, max(lengths)
+    for length in sorted(set(lengths), reverse=True):
+        if length < _CLASS_SHARE * longest:
+            longest = length
+        stride_of[length] = longest
+    return [stride_of[length] for length in lengths]
 
 
 def _read_blocks(docs: DataFrame, templates: Templates, phrases: Mapping[str, str]) -> DataFrame:
-    """The one pass over the texts: each row's mentions of phrases, and the template words in each of its blocks."""
-    stride = block_stride(templates)
-    vocabulary = sorted({word for _, text in templates for word in template_words(text)})
+    """The one pass over the texts: each row's mentions of phrases and, by stride, the template words in each block."""
+    vocabularies = {}
+    for stride, (_, text) in zip(block_strides(templates), templates, strict=True):
+        vocabularies.setdefault(stride, set()).update(template_words(text))
     words = F.col("words")
-    halves = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(stride)),
-        lambda start: F.filter(F.slice(words, start, stride), lambda word: word.isin(vocabulary)),
-    )
+
+    def halves(stride: int) -> Column:
+        vocabulary = sorted(vocabularies[stride])
+        return F.transform(
+            F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(stride)),
+            lambda start: F.filter(F.slice(words, start, stride), lambda word: word.isin(vocabulary)),
+        )
 
     def overlapping(parts: Column) -> Column:
         return F.transform(parts, lambda part, at: F.array_union(part, F.coalesce(F.get(parts, at + 1), part)))
 
+    blocks = F.array(*[let(halves(stride), overlapping) for stride in vocabularies])
     split = docs.select("doc_id", F.regexp_extract_all(ascii_lower(or_empty()), F.lit(WORD), 0).alias("words"))
     scanned = split.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         F.size(words).cast("long").alias("n_words"),
         _mentions(words, phrases).alias("mentions"),
-        let(halves, overlapping).alias("blocks"),
+        F.map_from_arrays(F.lit(list(vocabularies)), blocks).alias("blocks"),
     )
     return stored(scanned, "license-blocks")
 
@@ -150,34 +165,37 @@ def _join(scanned: DataFrame, templates: Templates, threshold: float) -> DataFra
         raise ValueError("the threshold must be above 0 and at most 1")
     word_sets = [set(template_words(text)) for _, text in templates]
     needed = [math.ceil(threshold * len(words) - 1e-9) for words in word_sets]
-    frequency = dict(scanned.select(F.explode(F.flatten("blocks")).alias("word")).groupBy("word").count().collect())
+    held = F.flatten(F.flatten(F.map_values("blocks")))
+    frequency = dict(scanned.select(F.explode(held).alias("word")).groupBy("word").count().collect())
     rarest_first = sorted(set().union(*word_sets), key=lambda word: (frequency.get(word, 0), word))
     rank = {word: place for place, word in enumerate(rarest_first, 1)}
 
-    described, prefixes = [], []
+    described, prefixes, strides = [], [], block_strides(templates)
     for number, ((label, _), words) in enumerate(zip(templates, word_sets, strict=True)):
         ranks = sorted(map(rank.get, words))
         described.append({"template": number, "label": label, "wanted": ranks})
+        shared = {"stride": strides[number], "template": number, "needed": needed[number]}
         prefixes += [
-            {"token": token, "template": number, "needed": needed[number], "template_rest": len(ranks) - 1 - position}
+            {"token": token, **shared, "template_rest": len(ranks) - 1 - position}
             for position, token in enumerate(ranks[: len(ranks) - needed[number] + 1])
         ]
     spark = scanned.sparkSession
-    index = literal_rows(spark, prefixes, "token bigint, template int, needed int, template_rest int")
+    index = literal_rows(spark, prefixes, "token bigint, stride int, template int, needed int, template_rest int")
     described = literal_rows(spark, described, "template int, label string, wanted array<bigint>")
 
     # A block without any indexed word would find no partner, so it is spared the ordering.
     indexed = sorted({rarest_first[entry["token"] - 1] for entry in prefixes})
     ordered = F.sort_array(F.transform("words", lambda word: F.array_position(F.lit(rarest_first), word)))
     blocks = (
-        scanned.select("row", "doc_id", F.posexplode("blocks").alias("block", "words"))
+        scanned.select("row", "doc_id", F.explode("blocks").alias("stride", "windows"))
+        .select("row", "doc_id", "stride", F.posexplode("windows").alias("block", "words"))
         .where((F.size("words") >= min(needed)) & F.exists("words", lambda word: word.isin(indexed)))
-        .select("row", "doc_id", F.expr(f"block * {block_stride(templates)} AS block_start"), ordered.alias("tokens"))
+        .select("row", "doc_id", "stride", F.expr("block * stride AS block_start"), ordered.alias("tokens"))
     )
     prefix = F.slice("tokens", 1, F.size("tokens") - min(needed) + 1)
     candidates = (
         blocks.select("*", F.posexplode(prefix).alias("position", "token"))
-        .join(F.broadcast(index), "token")
+        .join(F.broadcast(index), ["stride", "token"])
         .where("size(tokens) >= needed AND position <= size(tokens) - needed")
         .groupBy(*blocks.columns, "template", "needed")
         .agg(F.expr("count(*) + min(least(template_rest, size(tokens) - 1 - position)) AS attainable"))
