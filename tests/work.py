@@ -17,6 +17,7 @@ class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
     rows_written: int = 0
+    most_rows_received: int = 0
     operators: set[str] = field(default_factory=set)
 
 
@@ -44,6 +45,8 @@ def recorded_work(spark: SparkSession, folder: Path) -> Iterator[Work]:
                 work.rows_read += metrics["Input Metrics"]["Records Read"]
                 work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 work.rows_written += metrics["Output Metrics"]["Records Written"]
+                received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+                work.most_rows_received = max(work.most_rows_received, received)
             nodes = [event["sparkPlanInfo"]] if "sparkPlanInfo" in event else []
             for node in nodes:
                 work.operators.add(node["nodeName"])

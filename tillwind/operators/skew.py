@@ -98,23 +98,33 @@ def find_hot_keys_of_each(frame: DataFrame, *key_sets: Sequence[str]) -> list[Ho
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `lookup` with few rows for each key.
 
     Hot keys are split over several tasks and only their lookup rows are copied; without hot keys
     this is a plain join. Pass `hot`, found on some of the join columns in a cheaper frame with the
-    same keys, to spare computing `rows` an extra time.
+    same keys, to spare computing `rows` an extra time. `tasks` overrides the width of the shuffle.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join can't be salted: it would return the copied lookup rows")
     hot = find_hot_keys(rows, on) if hot is None else hot
-    if not hot:
-        return rows.join(lookup, list(on), how)
-    return hot.scatter(rows, "_salt").join(hot.replicate(lookup, "_salt"), [*on, "_salt"], how).drop("_salt")
+    if hot:
+        rows, lookup, on = hot.scatter(rows, "_salt"), hot.replicate(lookup, "_salt"), [*on, "_salt"]
+    if tasks:
+        rows, lookup = rows.repartition(tasks, *on), lookup.repartition(tasks, *on)
+    joined = rows.join(lookup, list(on), how)
+    return joined.drop("_salt") if hot else joined
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", tasks: int | None = None
+) -> DataFrame:
     """Join `rows` to a checkpointed `lookup` that should be small: broadcast if it measures so, else salted.
 
     Left alone, Spark learns the size of an aggregate only after it has shuffled all of `rows`.
@@ -122,7 +132,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
     if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
+    return salted_join(rows, lookup, on, how, tasks=tasks)
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwind.functions.amounts import total
@@ -13,9 +13,10 @@ from tillwind.operators.running import preceding_max, running_sum
 from tillwind.operators.series import steps
 from tillwind.operators.skew import find_hot_keys, lookup_join, salted_join
 from tillwind.operators.stack import stack
+from tillwind.session import tasks_for
 from tillwind.sinks.table import Partitioning, Table
 from tillwind.sinks.views import publish_view
-from tillwind.workspace import cached, checkpoint, run_together
+from tillwind.workspace import cached, checkpoint, run_together, stored
 
 LINE_COLUMNS = ["sale_datetime", "sale_date", "sale_time", "ticket_number", "article", "quantity", "unit_price"]
 
@@ -27,6 +28,18 @@ BY_SALE_MONTH = Partitioning("sale_month", "date_format(sale_date, 'yyyy-MM')")
 # What a refund has in common with its sale.
 _DEAL = ["article", "unit_price", "units"]
 _HOUR_BIT = "shiftleft(1, hour(sale_datetime))"
+_DAY = "unix_date(CAST(sale_datetime AS DATE))"
+_DAYS_PER_PERIOD = 32
+
+# A sale's moment and ticket as one number in their order, and back. Spark keeps the greatest number of a group
+# in a hash table, but sorts all rows to find the greatest struct.
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROS = f"(sale_datetime - {_EPOCH}) DIV INTERVAL 1 MICROSECOND"
+_SALE_NUMBER = f"CAST({_MICROS} AS DECIMAL(19, 0)) * {2**64} + ticket_number + {2**63}"
+_NUMBERED_SALE = [
+    f"{_EPOCH} + INTERVAL 1 MICROSECOND * ((number - pmod(number, {2**64})) DIV {2**64}) AS sale_datetime",
+    f"CAST(pmod(number, {2**64}) - {2**63} AS BIGINT) AS ticket_number",
+]
 
 
 class Findings:
@@ -110,11 +123,12 @@ def match_refunds(sales: DataFrame, within_days: int = 7) -> DataFrame:
     """
     line = ["ticket_number", "sale_datetime", "article", "quantity", "unit_price"]
     lines = sales.selectExpr(*line, "abs(CAST(quantity AS BIGINT)) AS units")
-    refunds = checkpoint(lines.where("quantity < 0"))
-    days, hot = run_together(
-        sales.sparkSession, partial(_days_in_reach, refunds, within_days), partial(find_hot_keys, refunds, _DEAL)
+    spark, refunds = sales.sparkSession, checkpoint(lines.where("quantity < 0"))
+    matchable = refunds.select(*_DEAL, "sale_datetime").dropna()
+    days, hot, size = run_together(
+        spark, partial(_days_in_reach, matchable, within_days), partial(find_hot_keys, refunds, _DEAL), sales.count
     )
-    candidates = _refundable_sales(lines.where("quantity > 0").dropna(), days)
+    candidates = _refundable_sales(lines.where("quantity > 0").dropna(), matchable, days, tasks_for(spark, size))
     looked_back = preceding_max(
         stack([checkpoint(candidates) if hot else candidates, refunds]),
         "sale",
@@ -132,23 +146,59 @@ def match_refunds(sales: DataFrame, within_days: int = 7) -> DataFrame:
 
 
 def _days_in_reach(refunds: DataFrame, within_days: int) -> DataFrame:
-    """Each deal and `day` that a refund looks back on, with a bit for each hour of that day that has refunds."""
+    """For each deal and `period`, a map from the days that a refund looks back on to a bit for each hour with refunds.
+
+    The price list and the calendar bound its size, however many refunds there are.
+    """
     return checkpoint(
-        refunds.dropna(subset=[*_DEAL, "sale_datetime"]).withColumn("back", steps(0, within_days))
-        .groupBy(*_DEAL, F.expr("date_sub(sale_datetime, back) AS day"))
-        .agg(F.expr(f"bit_or(IF(back = 0, {_HOUR_BIT}, 0)) AS refund_hours"))
+        refunds.groupBy(*_DEAL, F.expr(f"{_DAY} AS refund_day")).agg(F.expr(f"bit_or({_HOUR_BIT}) AS hours"))
+        .repartition(*_DEAL)
+        .withColumn("back", steps(0, within_days))
+        .groupBy(*_DEAL, *_period_and_day("refund_day - back"))
+        .agg(F.expr("bit_or(IF(back = 0, hours, 0)) AS refund_hours"))
+        .groupBy(*_DEAL, "period")
+        .agg(F.expr("map_from_entries(collect_list(struct(day, refund_hours))) AS days"))
+    )
+
+
+def _period_and_day(day: str) -> list[Column]:
+    return [
+        F.expr(f"floor(({day}) / {_DAYS_PER_PERIOD}) AS period"),
+        F.expr(f"pmod({day}, {_DAYS_PER_PERIOD}) AS day"),
+    ]
+
+
+def _refundable_sales(sales: DataFrame, refunds: DataFrame, days: DataFrame, tasks: int) -> DataFrame:
+    """Of the sales on the days in reach, those that are the last before a refund, an hour with refunds or midnight."""
+    in_reach = (
+        lookup_join(sales.select("*", *_period_and_day(_DAY)), days, [*_DEAL, "period"], tasks=tasks)
+        .withColumn("refund_hours", F.expr("days[day]"))
+    )
+    last_in_quiet_hours = (
+        in_reach.where(f"refund_hours & {_HOUR_BIT} = 0")
+        .groupBy(*_DEAL, "period", "day", F.expr(f"bit_count(refund_hours & ({_HOUR_BIT} - 1))"))
+        .agg(F.expr(f"max({_SALE_NUMBER}) AS number"))
+        .selectExpr(*_DEAL, *_NUMBERED_SALE)
+    )
+    among_refunds = in_reach.where(f"refund_hours & {_HOUR_BIT} != 0").select(*last_in_quiet_hours.columns)
+    return stack([last_in_quiet_hours, _last_before_refunds(among_refunds, refunds)]).selectExpr(
+        *_DEAL, "sale_datetime", "struct(sale_datetime, ticket_number) AS sold"
     )
 
 
-def _refundable_sales(sales: DataFrame, days: DataFrame) -> DataFrame:
-    """The sales on the days in reach; of those between two hours with refunds, only the last."""
-    in_reach = lookup_join(sales.withColumn("day", F.col("sale_datetime").cast("date")), days, [*_DEAL, "day"])
-    hours_passed = F.expr(f"bit_count(refund_hours & ({_HOUR_BIT} - 1))")
-    moment_among_refunds = F.expr(f"IF(refund_hours & {_HOUR_BIT} != 0, sale_datetime, NULL)")
+def _last_before_refunds(sales: DataFrame, refunds: DataFrame) -> DataFrame:
+    """The sales that a refund of their deal or the end of the hour follows. More sales get more tasks."""
+    slot, hour = ["hour", *_DEAL], F.expr(f"24L * {_DAY} + hour(sale_datetime) AS hour")
+    sold, refunds = stored(sales.select("*", hour), "sales-among-refunds"), refunds.select("*", hour)
+    hot, size = run_together(sales.sparkSession, partial(find_hot_keys, sold, slot), sold.count)
+    if hot:
+        sold, refunds, slot = hot.scatter(sold, "salt"), hot.replicate(refunds, "salt"), [*slot, "salt"]
+    timeline = Window.partitionBy(*slot).orderBy("sale_datetime", F.asc_nulls_last("ticket_number"))
     return (
-        in_reach.groupBy(*_DEAL, "day", hours_passed, moment_among_refunds)
-        .agg(F.expr("max(struct(sale_datetime, ticket_number)) AS sold"))
-        .select(*_DEAL, "sold.sale_datetime", "sold")
+        stack([sold, refunds]).repartition(tasks_for(sales.sparkSession, size), *slot)
+        .withColumn("next_ticket", F.lead("ticket_number").over(timeline))
+        .where("ticket_number IS NOT NULL AND next_ticket IS NULL")
+        .select(*sales.columns)
     )
 
 

@@ -3,10 +3,14 @@
 The jobs accept any session: none of them depends on its time zone or on a setting made here.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+ROWS_PER_TASK_SETTING = "spark.tillwind.rowsPerTask"
+ROWS_PER_TASK = 500_000
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -32,3 +36,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that share the rows of a shuffle."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The `shuffle_width`, or more where `rows` would give a task over `spark.tillwind.rowsPerTask` of them."""
+    return max(shuffle_width(spark), math.ceil(rows / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))))
