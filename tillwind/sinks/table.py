@@ -223,9 +223,15 @@ class Table:
         """`frame` shuffled so that each partition gets few files, and a large one still many tasks."""
         if self.partitioning is None:
             return frame.hint("rebalance")
-        frame, (column, _, small, sort_by) = self._with_partition(frame), self.partitioning
+        frame, (column, _, small, _) = self._with_partition(frame), self.partitioning
         frame = frame.repartition(shuffle_width(self.spark), column) if small else frame.hint("rebalance", column)
-        return frame.sortWithinPartitions(column, sort_by) if sort_by else frame
+        return self.in_file_order(frame)
+
+    def in_file_order(self, frame: DataFrame) -> DataFrame:
+        """`frame` unshuffled, with each task's rows in the order in which the table keeps its files."""
+        if self.partitioning is None or not self.partitioning.sort_by:
+            return frame
+        return self._with_partition(frame).sortWithinPartitions(self.partitioning.column, self.partitioning.sort_by)
 
     def replace_folders(self, frame: DataFrame, replaced: Collection[str], batch: Batch = None) -> None:
         """Commit `frame`, in the files that its tasks write, in the place of some of the table's `folders`."""

@@ -1,19 +1,26 @@
 """Live figures from a stream of till lines."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillwind.functions.amounts import total
 from tillwind.operators.ranking import top_with_ties
 from tillwind.operators.skew import rows_with_keys
 from tillwind.operators.stack import stack
 from tillwind.plans.bakery.audit import BY_SALE_MONTH, LINE_COLUMNS, LINE_RULES
 from tillwind.plans.bakery.reports import named_article_sales
+from tillwind.session import tasks_for
 from tillwind.sinks.table import Partitioning, Table
 from tillwind.streaming.runner import Running, start
-from tillwind.workspace import cached
+from tillwind.workspace import cached, checkpoint
 
 BY_SALE_YEAR = Partitioning("sale_year", "year(sale_date)")
-BY_SALE_DAY = Partitioning("sale_day", "sale_date")
+BY_MONTH_AND_TICKET = BY_SALE_MONTH._replace(sort_by="ticket_number")
+
+# A micro-batch's tickets are gathered into about so many runs at most, few enough to be broadcast.
+TICKET_RUNS = 200_000
 
 
 def start_top_articles(sales: DataFrame, output: str, places: int = 3, every: str | None = None) -> Running:
@@ -36,18 +43,19 @@ def start_top_articles(sales: DataFrame, output: str, places: int = 3, every: st
 def start_quality_counters(sales: DataFrame, output: str, every: str | None = None) -> Running:
     """Keep the table `counters` of all, bad and repeated lines for each sale day.
 
-    The distinct lines `seen` so far are stored by day, so a copy is known however late it comes. A
-    micro-batch scans its own days and shuffles only the stored lines that hash as one of its own.
+    The distinct lines `seen` so far are stored by month and ticket, so a copy is known however late
+    it comes. A micro-batch is shuffled once, with the stored lines near its own, into ranges of days
+    and tickets; these serve both to compare whole lines and to write few files.
     """
-    fingerprint = F.xxhash64(*LINE_COLUMNS).alias("fingerprint")
+    order = dict.fromkeys(["sale_date", "ticket_number", *LINE_COLUMNS])
 
     def handle(lines: DataFrame, batch: int) -> None:
         counters = Table(lines.sparkSession, f"{output}/counters", BY_SALE_MONTH)
-        seen = Table(lines.sparkSession, f"{output}/seen", BY_SALE_DAY)
-        same_days = seen.rows_like(lines, seen.partitions_of(lines)).select("*", fingerprint)
-        earlier = rows_with_keys(same_days, lines.select(fingerprint).distinct())
+        seen = Table(lines.sparkSession, f"{output}/seen", BY_MONTH_AND_TICKET)
+        extent = _extent(seen, lines)
         compared = (
-            stack([lines.withColumn("arrived", F.lit(1)), earlier])
+            stack([lines.withColumn("arrived", F.lit(1)), _stored_near(seen, lines, extent)])
+            .repartitionByRange(tasks_for(lines.sparkSession, extent.size), *order)
             .groupBy(*LINE_COLUMNS)
             .agg(F.expr("count(arrived) AS copies"), F.expr("count(arrived) = count(*) AS is_new"))
             .where("copies > 0")
@@ -60,6 +68,31 @@ def start_quality_counters(sales: DataFrame, output: str, every: str | None = No
             )
             # The counters go first: until they are committed, `seen` must not hold this batch.
             counters.accumulate(changes, ["sale_date"], batch)
-            seen.append(seen.clustered(compared.where("is_new").select(*LINE_COLUMNS)), batch)
+            seen.append(seen.in_file_order(compared.where("is_new").select(*LINE_COLUMNS)), batch)
 
     return start(sales.select(*LINE_COLUMNS), handle, f"{output}/progress", every)
+
+
+def _extent(seen: Table, lines: DataFrame) -> Row:
+    """How many `lines` there are, between which tickets they lie, and in which partitions of `seen`."""
+    tickets = ["min(ticket_number) AS low", "max(ticket_number) AS high"]
+    days = lines.groupBy("sale_date").agg(F.expr("count(*) AS size"), *map(F.expr, tickets))
+    return days.agg(
+        total("size").alias("size"),
+        F.expr("min(low) AS low"),
+        F.expr("max(high) AS high"),
+        F.collect_set(seen.partition_name()).alias("partitions"),
+    ).first()
+
+
+def _stored_near(seen: Table, lines: DataFrame, extent: Row) -> DataFrame:
+    """The stored lines that share a day and a run of neighbouring tickets with one of `lines`, as every copy does.
+
+    In a small batch each ticket is a run of its own. The scan skips what lies outside the batch's `extent`.
+    """
+    if not seen.folders(extent.partitions):
+        return lines.limit(0)
+    ticket, span = F.col("ticket_number"), math.ceil(extent.size / TICKET_RUNS)
+    run = F.expr(f"xxhash64(sale_date, ticket_number DIV {span}) AS run")
+    inside = seen.rows_like(lines, extent.partitions).where(ticket.between(extent.low, extent.high) | ticket.isNull())
+    return rows_with_keys(inside.select("*", run), checkpoint(lines.select(run).distinct())).drop("run")
