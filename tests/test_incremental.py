@@ -7,6 +7,7 @@ from json import dumps
 
 import pytest
 
+from tests.compare import rows
 from tests.odd_tables import frame_of, reading, write_table
 from tests.work import recorded_work
 from tillwind.plans.customers.refresh import ConversionWeeks
@@ -91,3 +92,23 @@ def test_a_refreshs_work_stays_level_when_its_table_grows_tenfold(spark, tmp_pat
         works.append(work)
     assert_level(*works)
     assert works[1].rows_written == 20 * (2 + 2 * 6)
+
+
+def test_a_refresh_of_most_customers_shuffles_each_weekly_row_once(spark, tmp_path):
+    def frames(tables, *names):
+        return [frame_of(spark, tables[name], SCHEMAS[name]) for name in names]
+
+    calendar = [(week, START + timedelta(weeks=week), f"W{week:04d}") for week in range(1000)]
+    dates = frame_of(spark, calendar, SCHEMAS["date_dimension"])
+    star = Star(None, None, *frames(DIMENSIONS, "customer_dimension", "product_dimension"), dates)
+    table = ConversionWeeks(star, str(tmp_path / "output"), closing_week=None, buckets=2)
+    table.refresh(*frames(facts(range(21), [0]), "conversions", "order_facts"), "old")
+    with recorded_work(spark, tmp_path) as work:
+        table.refresh(*frames(facts(range(20), [9, 9]), "conversions", "order_facts"), "late")
+        found = rows(table.read().select("conversion_id", "order_week"))
+    assert sorted(found) == [
+        (100 * number + (9 if number < 20 and week >= 9 else 0), label)
+        for number in range(21)
+        for week, _, label in calendar
+    ]
+    assert work.rows_shuffled < 1.2 * len(found)

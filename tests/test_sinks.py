@@ -116,6 +116,18 @@ def test_a_keyed_table_follows_inserts_updates_and_deletions(spark, tmp_path, mo
         assert rows(keyed.read()) == sorted(expected)
 
 
+def test_small_and_large_changes_to_a_keyed_table_leave_other_owners_alone(spark, tmp_path):
+    dice, expected = random.Random(2), []
+    for batch, owners in enumerate([range(10), [0, 1], range(1, 12), [5], []]):
+        fresh = [(owner, part, dice.choice([1, None])) for owner in owners for part in range(4) if dice.random() < 0.6]
+        expected = [row for row in expected if row[0] not in owners] + fresh
+        keyed = KeyedTable(spark, str(tmp_path), ["owner", "part"], buckets=1)
+        touched = frame_of(spark, [(owner,) for owner in owners], "owner bigint")
+        keyed.replace_owners(touched, frame_of(spark, fresh, "owner bigint, part int, value int"), batch)
+        assert sorted(rows(keyed.read())) == sorted(expected)
+    assert len(keyed.table.folders()) == 2
+
+
 def test_compaction_keeps_every_row_and_leaves_compact_partitions_alone(spark, frame, tmp_path, stop_before):
     def table():
         return Table(spark, f"{tmp_path}/sums", BY_TENS)

@@ -21,8 +21,8 @@ class ConversionWeeks:
 
     Beside it, `received` holds the conversions and the weekly payments so far, also in `buckets` of
     customers. A batch recomputes only the customers that it touches, from these and never from
-    earlier order lines, and writes only the weeks that change. The result is committed last: after
-    a stop, deliver the batch again.
+    earlier order lines. It writes only the weeks that change, or whole buckets if it touches most of
+    their customers. The result is committed last: after a stop, deliver the batch again.
     """
 
     def __init__(self, star: Star, output: str, closing_week: str | None = CLOSING_WEEK, buckets: int | None = None):
@@ -42,10 +42,9 @@ class ConversionWeeks:
         conversions = conversions.select("conversion_id", "fk_customer", "fk_conversion_date", "conversion_date")
         arrived = checkpoint(stack([conversions, payments]).where("fk_customer IS NOT NULL"))
         touched = checkpoint(arrived.select("fk_customer").distinct())
-        buckets, versions, accounts, _ = run_together(
+        buckets, accounts, _ = run_together(
             arrived.sparkSession,
             partial(self.received.partitions_of, touched),
-            partial(self.weeks.versions_of, touched),
             partial(rows_with_keys, self.star.accounts.selectExpr("sk_customer AS fk_customer"), touched),
             partial(self.received.append, self.received.clustered(arrived), batch),
         )
@@ -53,7 +52,7 @@ class ConversionWeeks:
         conversions = received.where("conversion_id IS NOT NULL").select(*conversions.columns)
         hot = find_hot_keys(conversions, ["fk_customer"])
         fresh = self._weeks(accounts, conversions, received.where("conversion_id IS NULL"), hot)
-        self.weeks.revise(versions, fresh, batch)
+        self.weeks.replace_owners(touched, fresh, batch)
 
     def read(self) -> DataFrame:
         """The table after the last finished batch."""
@@ -67,8 +66,14 @@ class ConversionWeeks:
         conversions = with_week(conversions, star.dates, "fk_conversion_date", "conversion_week")
         spans = with_span(with_next_conversion(conversions, star.dates, hot), star, self.closing_week)
         stretches = stretches_of(payments, accounts, star, money_total("paid").alias(paid))
-        so_far = F.sum(paid).over(Window.partitionBy("fk_customer", "conversion_id").orderBy("week"))
-        covered = within_spans(spans, stretches, [paid], hot).withColumn("conversion_cumulative_revenue", so_far)
+        series = Window.partitionBy("fk_customer", "conversion_id").orderBy("week")
+        covered = within_spans(spans, stretches, [paid], hot).withColumns(
+            {
+                "conversion_cumulative_revenue": F.sum(paid).over(series),
+                # A conversion that was received twice still has each week once.
+                "until": F.least("until", F.lead("week").over(series) - 1),
+            }
+        )
         return unfold(covered, star, [paid]).selectExpr(
             "conversion_id", "order_week", "fk_customer",
             "week - first_week + 1 AS week_counter", paid, "conversion_cumulative_revenue",

@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwind.operators.ranking import winners
 from tillwind.operators.skew import rows_with_keys
 from tillwind.sinks.table import Batch, Table, by_bucket
+from tillwind.workspace import checkpoint
 
 
 class KeyedTable:
     """One row for each value of `keys`, in buckets of the first key, the row's *owner*.
 
     A change appends new versions of the rows that differ, and marks those that are gone. Reading takes each key's
-    latest version. Older ones drop out as the table merges its small changes.
+    latest version. Older ones drop out as the table merges its small changes. A change to most owners writes their
+    buckets anew instead. The rows given to a change have an owner, and no key twice.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None):
@@ -22,8 +24,11 @@ class KeyedTable:
         self.table = Table(spark, path, by_bucket(spark, self.owner, buckets))
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self.current(self.table.read())
+        """The current rows. A bucket of one folder holds no key twice, so it is read without a shuffle."""
+        table = self.table
+        revised = {bucket for bucket in table.partitions if len(table.folders({bucket})) > 1}
+        settled = self._standing(table.read(set(table.partitions) - revised))
+        return settled.union(self.current(table.read(revised))) if revised else settled
 
     def versions_of(self, owners: DataFrame) -> DataFrame | None:
         """All that is stored for the distinct `owners`, found without shuffling anyone else's; None for a new table."""
@@ -33,21 +38,46 @@ class KeyedTable:
 
     def current(self, versions: DataFrame) -> DataFrame:
         """The rows that stored `versions` come to."""
-        return self._latest(versions).where("row IS NOT NULL").select(*self.keys, "row.*")
+        return self._standing(self._latest(versions))
+
+    def replace_owners(self, owners: DataFrame, rows: DataFrame, batch: Batch) -> None:
+        """Make `rows` all the rows of the distinct `owners`.
+
+        If they are at least half as many as their buckets hold, carrying the others over costs less than comparing.
+        """
+        buckets = self.table.partitions_of(owners) if self.table.exists else set()
+        if not self.table.folders(buckets):
+            self.revise(None, rows, batch)
+            return
+        stored = self.table.read(buckets)
+        if 2 * owners.count() < stored.agg(F.approx_count_distinct(self.owner)).first()[0]:
+            self.revise(rows_with_keys(stored, owners), rows, batch)
+            return
+        others = checkpoint(stored.select(self.owner).distinct().exceptAll(owners))
+        carried = self.current(rows_with_keys(stored, others))
+        self.table.replace_partitions(self._as_version(rows.unionByName(carried)), buckets, batch)
 
     def revise(self, versions: DataFrame | None, rows: DataFrame, batch: Batch) -> None:
         """Make `rows` all the rows of the owners whose `versions_of` are given."""
-        values = [column for column in rows.columns if column not in self.keys]
-        version = F.lit(self.table.version + 1).alias("version")
-        changes = rows.select(*self.keys, F.struct(*values).alias("row"), version)
+        changes = self._as_version(rows)
         if versions is not None:
             is_new = F.col("version") > self.table.version
             compared = changes.unionByName(versions.select(*changes.columns)).groupBy(*self.keys).agg(
                 F.max(F.when(is_new, F.col("row"))).alias("row"),
                 F.max_by("row", F.when(~is_new, F.col("version"))).alias("before"),
             )
-            changes = compared.where("row IS DISTINCT FROM before").select(*self.keys, "row", version)
+            changes = compared.where("row IS DISTINCT FROM before").select(*self.keys, "row", self._next_version())
         self.table.append(self.table.clustered(changes), batch, combine=self._latest)
 
+    def _next_version(self) -> Column:
+        return F.lit(self.table.version + 1).alias("version")
+
+    def _as_version(self, rows: DataFrame) -> DataFrame:
+        values = [column for column in rows.columns if column not in self.keys]
+        return rows.select(*self.keys, F.struct(*values).alias("row"), self._next_version())
+
+    def _standing(self, latest: DataFrame) -> DataFrame:
+        return latest.where("row IS NOT NULL").select(*self.keys, "row.*")
+
     def _latest(self, versions: DataFrame) -> DataFrame:
         return winners(versions, self.keys, ["version"])

@@ -49,7 +49,7 @@ def start_conversion_orders(
 def start_week_totals(orders: DataFrame, dates: DataFrame, output: str, every: str | None = None) -> Running:
     """Keep `customer_weeks`: weekly spend and revenue so far, which a late line corrects in all later weeks.
 
-    A micro-batch works on its own customers only and writes just the weeks that change. Lines
+    A small micro-batch works on its own customers only and writes just the weeks that change. Lines
     without a customer or a known week go to `set_aside`.
     """
     week = ["fk_customer", "order_week"]
@@ -98,9 +98,10 @@ def _fold_in(stored: KeyedTable, changes: DataFrame, combine: Combine, batch: in
     if stored.table.holds(batch):
         return
     with cached(changes):
-        versions = stored.versions_of(changes.select("fk_customer").distinct())
+        customers = changes.select("fk_customer").distinct()
+        versions = stored.versions_of(customers)
         rows = changes if versions is None else changes.union(stored.current(versions).select(*changes.columns))
-        stored.revise(versions, combine(rows), batch)
+        stored.replace_owners(customers, combine(rows), batch)
 
 
 def _merge_streaks(streaks: DataFrame, max_pause_days: int) -> DataFrame:
